@@ -1,7 +1,6 @@
 """Declared schemas.  Raw data is always read with these, never inferred."""
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     IntegerType,
     LongType,
@@ -177,14 +176,19 @@ MERGE_RUNS = StructType(
     ]
 )
 
+# One entry per commit of a versioned table (see sources.snapshots).  ``location`` is
+# 'full:<folder>' or 'segments:<folder>'; an 'expire' entry lists dropped snapshots in
+# ``dropped`` as comma-separated numbers.
 LOAD_LOG = StructType(
     [
         StructField("snapshot_id", IntegerType()),
         StructField("committed_at", TimestampNTZType()),
         StructField("operation", StringType()),
-        StructField("batch_key", StringType()),
+        StructField("day_key", StringType()),
         StructField("rows", LongType()),
-        StructField("expired", BooleanType()),
+        StructField("location", StringType()),
+        StructField("note", StringType()),
+        StructField("dropped", StringType()),
     ]
 )
 
