@@ -18,9 +18,9 @@ _OP_ROW_ORDER = """cdc_timestamp DESC NULLS LAST, op DESC NULLS LAST, sport_type
   start_date_time DESC NULLS LAST, start_date DESC NULLS LAST, sold_out DESC NULLS LAST,
   year DESC NULLS LAST, month DESC NULLS LAST, day DESC NULLS LAST"""
 
-# One merge of op-feed day {y}-{m}-{d} into the curated table.
-MERGE_OP_DAY = f"""
-WITH target AS ({CURATED_TABLE}),
+# One merge of op-feed day {y}-{m}-{d} into the table that {target} selects.
+MERGE_OP_DAY_INTO = f"""
+WITH target AS ({{target}}),
 src AS (
   SELECT * FROM op_changes
   WHERE TRY_CAST(year AS INT) = {{y}} AND TRY_CAST(month AS INT) = {{m}} AND TRY_CAST(day AS INT) = {{d}}
@@ -48,6 +48,9 @@ SELECT k.id, k.sport_type_name, k.home_team_id, k.away_team_id, k.location_id, k
 FROM kept k WHERE NOT EXISTS (SELECT 1 FROM target t WHERE t.id = k.id)
 """
 
+# One merge of op-feed day {y}-{m}-{d} into the curated table.
+MERGE_OP_DAY = MERGE_OP_DAY_INTO.replace("{target}", CURATED_TABLE)
+
 # The whole op feed collapsed to the newest change per non-null id.
 COMPACT_CHANGE_LOG = f"""
 WITH keyed AS (

@@ -25,3 +25,30 @@ def test_merge_op_day_matches_sql(spark, which, day, request):
 def test_compact_change_log_matches_sql(spark, which, request):
     tables = request.getfixturevalue(which)
     assert_same_rows(curated.compact_change_log(spark, tables), tables, COMPACT_CHANGE_LOG)
+
+
+def brute_force_replay(tables: str) -> list[tuple]:
+    """Merge every op-feed day in ascending order, one statement per day, in DuckDB."""
+    from conftest import _norm, duck
+    from lakesync.plans.expected_sql import MERGE_OP_DAY_INTO
+
+    con = duck(tables)
+    days = con.execute(
+        "SELECT DISTINCT TRY_CAST(year AS INT), TRY_CAST(month AS INT), TRY_CAST(day AS INT) FROM op_changes ORDER BY 1, 2, 3"
+    ).fetchall()
+    con.execute(f"CREATE TABLE cur0 AS {CURATED_TABLE}")
+    for i, (y, m, d) in enumerate(days):
+        sql = MERGE_OP_DAY_INTO.replace("{target}", f"SELECT * FROM cur{i}").format(y=y, m=m, d=d)
+        con.execute(f"CREATE TABLE cur{i + 1} AS {sql}")
+    rows = con.execute(f"SELECT * FROM cur{len(days)}").fetchall()
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_replay_equals_day_by_day_merges(spark, which, request):
+    from conftest import rows_of
+
+    tables = request.getfixturevalue(which)
+    want = brute_force_replay(tables)
+    assert rows_of(curated.replay_op_feed(spark, tables)) == want
+    assert rows_of(curated.final_curated(spark, tables)) == want
