@@ -10,26 +10,30 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+def _configured_root(spark: SparkSession) -> str | None:
+    root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
+    return root or None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write snapshots, logs and stream checkpoints under it, so every executor can
     read what another one wrote.  The setting must be present; tests set their own.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    root = _configured_root(spark)
     if not root:
         raise RuntimeError(f"{CHECKPOINT_KEY} is not set; the jobs need a shared folder to write to")
     return root.rstrip("/")
 
 
 def ensure_shared_root(spark: SparkSession, default: str) -> str:
-    """Set ``spark.checkpoint.dir`` to ``default`` only when the session has none."""
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        spark.conf.set(CHECKPOINT_KEY, default)
+    """Use ``default`` as the checkpoint folder only when the session names none."""
+    if not _configured_root(spark):
         spark.sparkContext.setCheckpointDir(default)
-        root = default
-    return root.rstrip("/")
+    return shared_root(spark)
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
