@@ -2,6 +2,8 @@
 
 from lakesync.functions.expressions import (
     DAY_KEY_PATTERN,
+    change_time,
+    epoch_millis,
     clean_text_line,
     day_key_from_parts,
     day_key_from_string_parts,
@@ -16,6 +18,8 @@ from lakesync.functions.expressions import (
 
 __all__ = [
     "DAY_KEY_PATTERN",
+    "change_time",
+    "epoch_millis",
     "clean_text_line",
     "day_key_from_parts",
     "day_key_from_string_parts",

@@ -15,6 +15,9 @@ DAY_KEY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 # ISO-8601 calendar date and time, 'T' separated, optional fraction and offset.
 ISO8601_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 
+# A date and time written with 'T' or a space, optional fraction, no offset.
+CHANGE_TIME_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
+
 # Text that reads as a decimal or scientific number once surrounding space is removed.
 NUMBER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
@@ -84,6 +87,20 @@ def iso8601_wall_clock(text) -> Column:
     return F.when(t.rlike(ISO8601_DATETIME), wall.try_cast("timestamp_ntz"))
 
 
+def change_time(text) -> Column:
+    """A capture time written as text ('T' or space, optional fraction); NULL if it does not
+    read as a real date and time."""
+    t = _col(text)
+    return F.when(t.rlike(CHANGE_TIME_TEXT), F.regexp_replace(t, "T", " ").try_cast("timestamp_ntz"))
+
+
+def epoch_millis(ts) -> Column:
+    """Milliseconds since 1970-01-01 00:00:00 of a wall-clock timestamp, floored."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, _col(ts).cast("timestamp_ntz"))
+    return F.floor(micros / F.lit(1000)).cast("long")
+
+
 def reads_as_number(text) -> Column:
     """True when text, surrounding white space ignored, reads as a decimal or scientific
     number; empty text and NULL read as no number."""
