@@ -66,3 +66,206 @@ SELECT id, op, cdc_timestamp, sport_type_name, home_team_id, away_team_id, locat
        start_date, sold_out, day_key
 FROM ranked WHERE rn = 1
 """
+
+# One op-feed day {y}-{m}-{d} by integer partition values, every row as stored.
+OP_FEED_DAY = """
+SELECT * FROM op_changes
+WHERE TRY_CAST(year AS INT) = {y} AND TRY_CAST(month AS INT) = {m} AND TRY_CAST(day AS INT) = {d}
+"""
+
+# One envelope-feed day by its exact zero-padded partition strings '{y}', '{m}', '{d}'.
+ENVELOPE_FEED_DAY = """
+SELECT * FROM envelope_changes WHERE year = '{y}' AND month = '{m}' AND day = '{d}'
+"""
+
+# The dump's distinct rows, NULLs equal.
+DISTINCT_DUMP_ROWS = "SELECT DISTINCT * FROM event_dump"
+
+# Failed dump rules per id with their row counts.
+DUMP_RULE_FAILURES = """
+WITH broken AS (
+  SELECT 'null_id' AS rule, id FROM event_dump WHERE id IS NULL
+  UNION ALL
+  SELECT 'date_mismatch', id FROM event_dump
+  WHERE start_date IS NOT NULL AND start_date_time IS NOT NULL AND start_date <> CAST(start_date_time AS DATE)
+  UNION ALL
+  SELECT 'bad_op', id FROM event_dump WHERE op IS NULL OR op <> 'I'
+  UNION ALL
+  SELECT 'bad_sold_out', id FROM event_dump WHERE sold_out IS NOT NULL AND sold_out NOT IN (0, 1)
+),
+per_id_values AS (
+  SELECT id, count(*) AS n FROM (SELECT DISTINCT * FROM event_dump WHERE id IS NOT NULL) GROUP BY id
+)
+SELECT rule, id, count(*) AS rows FROM broken GROUP BY rule, id
+UNION ALL
+SELECT 'duplicate_id', e.id, count(*) FROM event_dump e JOIN per_id_values v ON e.id = v.id
+WHERE v.n >= 2 GROUP BY e.id
+"""
+
+# Text change lines cleaned, split and typed by the positional layout; {select} picks the
+# output from the typed lines (see PARSED_LINES and REJECTED_LINES).
+_TYPED_LINES = r"""
+WITH cleaned AS (
+  SELECT file_name, line_no, partition_date, line,
+         regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '\r+$', '') AS cl
+  FROM change_lines
+),
+split AS (
+  SELECT *, string_split(cl, ',') AS f FROM cleaned
+  WHERE NOT regexp_matches(cl, '^\s*$')
+    AND cl <> 'op,cdc_timestamp,id,sport_type_name,home_team_id,away_team_id,location_id,start_date_time,start_date,sold_out'
+),
+typed AS (
+  SELECT file_name, line_no, partition_date, line, len(f) AS n, f,
+    NULLIF(f[1], '') AS op,
+    CASE WHEN regexp_matches(f[2], '^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$')
+         THEN TRY_CAST(replace(f[2], 'T', ' ') AS TIMESTAMP) END AS cdc_timestamp,
+    CASE WHEN regexp_matches(f[3], '^[+-]?\d+$') THEN TRY_CAST(f[3] AS BIGINT) END AS id,
+    NULLIF(f[4], '') AS sport_type_name,
+    CASE WHEN regexp_matches(f[5], '^[+-]?\d+$') THEN TRY_CAST(f[5] AS INTEGER) END AS home_team_id,
+    CASE WHEN regexp_matches(f[6], '^[+-]?\d+$') THEN TRY_CAST(f[6] AS INTEGER) END AS away_team_id,
+    CASE WHEN regexp_matches(f[7], '^[+-]?\d+$') THEN TRY_CAST(f[7] AS SMALLINT) END AS location_id,
+    CASE WHEN regexp_matches(f[8], '^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$')
+         THEN TRY_CAST(replace(f[8], 'T', ' ') AS TIMESTAMP) END AS start_date_time,
+    CASE WHEN regexp_matches(f[9], '^\d{4}-\d{2}-\d{2}$') THEN TRY_CAST(f[9] AS DATE) END AS start_date,
+    CASE WHEN regexp_matches(f[10], '^[+-]?\d+$') THEN TRY_CAST(f[10] AS SMALLINT) END AS sold_out
+  FROM split
+),
+judged AS (
+  SELECT *,
+    (f[2] <> '' AND cdc_timestamp IS NULL) OR (f[3] <> '' AND id IS NULL)
+    OR (f[5] <> '' AND home_team_id IS NULL) OR (f[6] <> '' AND away_team_id IS NULL)
+    OR (f[7] <> '' AND location_id IS NULL) OR (f[8] <> '' AND start_date_time IS NULL)
+    OR (f[9] <> '' AND start_date IS NULL) OR (f[10] <> '' AND sold_out IS NULL) AS bad
+  FROM typed
+)
+{select}
+"""
+
+# Typed rows of every text line with exactly ten fields.
+PARSED_LINES = _TYPED_LINES.replace("{select}", """
+SELECT file_name, line_no, partition_date, op, cdc_timestamp, id, sport_type_name, home_team_id, away_team_id,
+       location_id, start_date_time, start_date, sold_out
+FROM judged WHERE n = 10
+""")
+
+# Text lines that cannot be loaded cleanly, with the reason.
+REJECTED_LINES = _TYPED_LINES.replace("{select}", """
+SELECT file_name, line_no, partition_date, line, CASE WHEN n <> 10 THEN 'field_count' ELSE 'bad_value' END AS reason
+FROM judged WHERE n <> 10 OR bad
+""")
+
+_OP_DAY_KEY = "printf('%04d-%02d-%02d', TRY_CAST(year AS INT), TRY_CAST(month AS INT), TRY_CAST(day AS INT))"
+
+# Late op-feed rows per partition day and days of lateness.
+LATE_CHANGE_COUNTS = f"""
+WITH k AS (
+  SELECT id, {_OP_DAY_KEY} AS day_key, CAST(cdc_timestamp AS DATE) AS change_day FROM op_changes
+)
+SELECT day_key, CAST(CAST(day_key AS DATE) - change_day AS INTEGER) AS days_late, count(*) AS rows,
+       count(DISTINCT id) AS ids
+FROM k WHERE change_day < CAST(day_key AS DATE) GROUP BY 1, 2
+"""
+
+# Ids changed two or more times in one op-feed day, with ties at the newest change time.
+REPEATED_KEYS_PER_DAY = f"""
+WITH k AS (SELECT *, {_OP_DAY_KEY} AS day_key FROM op_changes WHERE id IS NOT NULL),
+counted AS (SELECT day_key, id, count(*) AS rows FROM k GROUP BY 1, 2 HAVING count(*) >= 2),
+d AS (SELECT DISTINCT * FROM k),
+per_key AS (SELECT day_key, id, count(*) AS distinct_rows, max(cdc_timestamp) AS newest FROM d GROUP BY 1, 2),
+at_newest AS (
+  SELECT d.day_key, d.id, count(*) AS n FROM d JOIN per_key p ON d.day_key = p.day_key AND d.id = p.id
+  WHERE d.cdc_timestamp = p.newest OR (p.newest IS NULL AND d.cdc_timestamp IS NULL)
+  GROUP BY 1, 2
+)
+SELECT c.day_key, c.id, c.rows, p.distinct_rows, a.n >= 2 AS tied
+FROM counted c JOIN per_key p ON c.day_key = p.day_key AND c.id = p.id
+JOIN at_newest a ON c.day_key = a.day_key AND c.id = a.id
+"""
+
+# The ten ids with most op-feed rows, ties by smaller id.
+TOP_CHANGED_IDS = f"""
+SELECT CAST(row_number() OVER (ORDER BY changes DESC, id) AS INTEGER) AS rank, id, changes, days
+FROM (SELECT id, count(*) AS changes, count(DISTINCT {_OP_DAY_KEY}) AS days
+      FROM op_changes WHERE id IS NOT NULL GROUP BY id)
+ORDER BY changes DESC, id LIMIT 10
+"""
+
+# Envelope rows whose ticket status contradicts sold_out or __op.
+STATUS_CONTRADICTIONS = """
+WITH s AS (SELECT *, lower(trim(ticket_status)) AS st FROM envelope_changes)
+SELECT id, __op, sold_out, ticket_status, year, month, day FROM s
+WHERE (st = 'sold_out' AND (sold_out IS NULL OR sold_out <> 1))
+   OR (st = 'on_sale' AND (sold_out IS NULL OR sold_out <> 0))
+   OR (st = 'cancelled' AND (__op IS NULL OR __op <> 'd'))
+   OR (__op = 'd' AND (st IS NULL OR st <> 'cancelled'))
+"""
+
+# Rows and distinct ids breaking each envelope rule.
+ENVELOPE_RULE_COUNTS = r"""
+WITH checked AS (
+  SELECT id,
+    id IS NULL AS null_id,
+    __op IS NULL OR __op NOT IN ('c', 'u', 'd', 'r') AS bad_op,
+    __deleted IS NULL OR ((__deleted = 'true') <> COALESCE(__op = 'd', false)) AS deleted_mismatch,
+    NOT COALESCE(regexp_matches(start_date_time, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$')
+      AND TRY_CAST(regexp_replace(start_date_time, '(Z|[+-]\d{2}:\d{2})$', '') AS TIMESTAMP) IS NOT NULL, false)
+      AS bad_start_time,
+    NOT COALESCE(regexp_matches(cdc_timestamp, '^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$')
+      AND TRY_CAST(replace(cdc_timestamp, 'T', ' ') AS TIMESTAMP) IS NOT NULL, false) AS bad_change_time,
+    NOT (regexp_matches(month, '^\d{2}$') AND regexp_matches(day, '^\d{2}$')) AS unpadded_partition
+  FROM envelope_changes
+),
+broken AS (
+  SELECT id, 'null_id' AS rule FROM checked WHERE null_id
+  UNION ALL SELECT id, 'bad_op' FROM checked WHERE bad_op
+  UNION ALL SELECT id, 'deleted_mismatch' FROM checked WHERE deleted_mismatch
+  UNION ALL SELECT id, 'bad_start_time' FROM checked WHERE bad_start_time
+  UNION ALL SELECT id, 'bad_change_time' FROM checked WHERE bad_change_time
+  UNION ALL SELECT id, 'unpadded_partition' FROM checked WHERE unpadded_partition
+)
+SELECT rule, count(*) AS rows, count(DISTINCT id) AS ids FROM broken GROUP BY rule
+"""
+
+# Feed days holding a non-empty data file, with file count and bytes.
+FEED_DAYS_IN_LISTING = r"""
+WITH f AS (
+  SELECT key, size, regexp_extract(key, '^topics/tix\.events\.ticket_event/year=(\d+)/month=(\d+)/day=(\d+)/',
+                                   ['y', 'm', 'd']) AS p
+  FROM object_listing
+  WHERE starts_with(key, 'topics/tix.events.ticket_event/') AND suffix(key, '.parquet')
+    AND regexp_matches(key, '^topics/tix\.events\.ticket_event/year=\d+/month=\d+/day=\d+/')
+)
+SELECT printf('%04d-%02d-%02d', CAST(p.y AS INT), CAST(p.m AS INT), CAST(p.d AS INT)) AS day_key,
+       count(*) AS files, sum(size) AS bytes
+FROM f WHERE size > 0 GROUP BY 1
+"""
+
+# Versions of the manifest with a body, newest first, and their distinct days.
+_MANIFEST_DAYS = """
+WITH v AS (
+  SELECT version_id, last_modified,
+         list_distinct(CAST(json_extract(body, '$.Partitions') AS VARCHAR[])) AS days,
+         row_number() OVER (ORDER BY last_modified DESC, version_id DESC) AS age
+  FROM manifest_versions WHERE body IS NOT NULL
+)
+"""
+
+# Day keys of the newest manifest version.
+CURRENT_MANIFEST_DAYS = _MANIFEST_DAYS + "SELECT DISTINCT unnest(days) AS day_key FROM v WHERE age = 1"
+
+# Day keys of the second-newest manifest version.
+PREVIOUS_MANIFEST_DAYS = _MANIFEST_DAYS + "SELECT DISTINCT unnest(days) AS day_key FROM v WHERE age = 2"
+
+# Keep, delete and add actions of the catalog against the manifest versions.
+RECONCILE_ACTIONS = _MANIFEST_DAYS + """,
+k AS (SELECT DISTINCT replace(partition_values, '/', '-') AS day_key FROM catalog_partitions
+      WHERE table_name = 'ticket_changes'),
+m AS (SELECT DISTINCT unnest(days) AS day_key FROM v WHERE age = 1),
+p AS (SELECT DISTINCT unnest(days) AS day_key FROM v WHERE age = 2)
+SELECT day_key, 'keep' AS action FROM k WHERE day_key IN (SELECT day_key FROM m)
+UNION ALL
+SELECT day_key, 'delete' FROM k WHERE day_key NOT IN (SELECT day_key FROM m)
+UNION ALL
+SELECT day_key, 'add' FROM m WHERE day_key NOT IN (SELECT day_key FROM p)
+"""

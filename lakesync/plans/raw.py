@@ -223,3 +223,27 @@ __all__ = [
     "parse_change_lines", "quarantine_bad_lines", "read_text_changes_day", "describe_raw_tables",
     "ENVELOPE_FEED", "FULL_LOAD",
 ]
+
+
+# Storage profile.
+
+
+def profile_files(df: DataFrame) -> DataFrame:
+    """Files, bytes, rows and bytes per row of the files behind a file-based DataFrame.
+
+    File paths and sizes come from Spark's hidden ``_metadata`` column, read by the tasks
+    that scan the files, so nothing is listed on the driver."""
+    per_file = df.select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s")).groupBy(
+        "f"
+    ).agg(F.count(F.lit(1)).alias("rows"), F.max("s").alias("bytes"))
+    return per_file.agg(
+        F.count(F.lit(1)).cast("long").alias("files"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"),
+    ).withColumn("bytes_per_row", F.when(F.col("rows") > 0, F.col("bytes") / F.col("rows")))
+
+
+def table_profile(spark: SparkSession, tables_dir: str, table: str = "envelope_changes") -> DataFrame:
+    """Storage profile of an input table: files, bytes, rows and bytes per row."""
+    profile = profile_files(read_table(spark, tables_dir, table))
+    return profile.select(F.lit(table).alias("table_name"), "files", "bytes", "rows", "bytes_per_row")
