@@ -50,6 +50,7 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/log"
+        self._log_rows: list | None = None
 
     # Log.
 
@@ -63,11 +64,11 @@ class SnapshotStore:
 
     def commits(self, include_expired: bool = False) -> list[Commit]:
         """Committed snapshots in snapshot order.  The log has one row per commit, so it is
-        small metadata and is read on the driver."""
-        log = self._log_frame()
-        if log is None:
-            return []
-        rows = log.collect()
+        small metadata and is read on the driver, once per store object until it commits."""
+        if self._log_rows is None:
+            log = self._log_frame()
+            self._log_rows = [] if log is None else log.collect()
+        rows = self._log_rows
         expired: set[int] = set()
         for r in rows:
             if r["operation"] == "expire" and r["dropped"]:
@@ -95,6 +96,7 @@ class SnapshotStore:
     def _append_log(self, entries: list[tuple]) -> None:
         frame = self.spark.createDataFrame(entries, LOAD_LOG)
         frame.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._log_rows = None
 
     # Commits.
 
