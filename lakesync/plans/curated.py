@@ -375,7 +375,9 @@ def expire_old_snapshots(spark: SparkSession, tables_dir: str, keep: int = 3, st
     listing = spark.createDataFrame(rows, "snapshot int, committed_at timestamp_ntz, day_key string")
     segments = spark.read.parquet(kept[-1].location) if kept and kept[-1].kind == "segments" else None
     if segments is not None and all(c.location == kept[-1].location for c in kept):
-        counts = snapshot_counts(segments, listing.select(F.col("snapshot").alias("snap")))
+        # Counts accumulate deltas over every snapshot, expired ones included.
+        every = spark.range(0, kept[-1].snapshot + 1).select(F.col("id").cast("int").alias("snap"))
+        counts = snapshot_counts(segments, every)
         return listing.join(counts.select(F.col("snap").alias("snapshot"), "rows"), "snapshot")
     counted = [(c.snapshot, store.read(c.snapshot).count()) for c in kept]
     return listing.join(spark.createDataFrame(counted, "snapshot int, rows bigint"), "snapshot")

@@ -88,3 +88,40 @@ def assert_same_rows(df, tables_dir: str, sql: str) -> None:
     want = sql_rows(tables_dir, sql)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     assert got == want
+
+
+def run_history_days(tables_dir: str) -> tuple[object, list[tuple[object, str]]]:
+    """Load time and (commit time, day) of each merge in commit order, from the run history."""
+    con = duck(tables_dir)
+    try:
+        load = con.execute(
+            "SELECT finished_at FROM merge_runs WHERE kind = 'full_load' AND finished_at IS NOT NULL "
+            "ORDER BY (state = 'SUCCEEDED') DESC, finished_at DESC LIMIT 1"
+        ).fetchone()[0]
+        merges = con.execute(
+            "SELECT min(finished_at) AS c, day_key FROM merge_runs WHERE kind = 'merge' AND state = 'SUCCEEDED' "
+            "AND day_key IS NOT NULL GROUP BY day_key HAVING min(finished_at) IS NOT NULL ORDER BY c, day_key"
+        ).fetchall()
+    finally:
+        con.close()
+    return load, [(c, d) for c, d in merges]
+
+
+def snapshots_by_sql(tables_dir: str, days: list[str]) -> list[list[tuple]]:
+    """The curated table after 0, 1, ... len(days) op-feed day merges in the given order,
+    one SQL statement per merge."""
+    from lakesync.plans.expected_sql import CURATED_TABLE, MERGE_OP_DAY_INTO
+
+    con = duck(tables_dir)
+    try:
+        con.execute(f"CREATE TABLE cur0 AS {CURATED_TABLE}")
+        for i, day in enumerate(days):
+            y, m, d = (int(x) for x in day.split("-"))
+            sql = MERGE_OP_DAY_INTO.replace("{target}", f"SELECT * FROM cur{i}").format(y=y, m=m, d=d)
+            con.execute(f"CREATE TABLE cur{i + 1} AS {sql}")
+        return [
+            sorted((tuple(_norm(v) for v in r) for r in con.execute(f"SELECT * FROM cur{i}").fetchall()), key=repr)
+            for i in range(len(days) + 1)
+        ]
+    finally:
+        con.close()
