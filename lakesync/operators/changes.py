@@ -90,7 +90,8 @@ def parse_envelope(envelope: DataFrame) -> DataFrame:
     """Envelope rows with ``start_date_time`` parsed from ISO-8601 text (wall clock, offset
     ignored, NULL if unparseable) and ``start_date`` derived from it."""
     parsed = iso8601_wall_clock(F.col("start_date_time"))
-    return envelope.withColumn("start_date_time", parsed).withColumn("start_date", parsed.cast("date"))
+    # Both columns are computed from the stored text in one projection.
+    return envelope.withColumns({"start_date_time": parsed, "start_date": parsed.cast("date")})
 
 
 def envelope_day_source(envelope: DataFrame, day_key: str) -> DataFrame:

@@ -269,3 +269,139 @@ SELECT day_key, 'delete' FROM k WHERE day_key NOT IN (SELECT day_key FROM m)
 UNION ALL
 SELECT day_key, 'add' FROM m WHERE day_key NOT IN (SELECT day_key FROM p)
 """
+
+# One merge of envelope-feed day '{y}-{m}-{d}' (zero-padded strings) into the table that
+# {target} selects.
+MERGE_ENVELOPE_DAY_INTO = r"""
+WITH target AS ({target}),
+src AS (SELECT * FROM envelope_changes WHERE year = '{y}' AND month = '{m}' AND day = '{d}'),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY __source_ts_ms DESC NULLS LAST, op DESC NULLS LAST,
+    cdc_timestamp DESC NULLS LAST, sport_type_name DESC NULLS LAST, home_team_id DESC NULLS LAST,
+    away_team_id DESC NULLS LAST, location_id DESC NULLS LAST, start_date_time DESC NULLS LAST,
+    start_date DESC NULLS LAST, sold_out DESC NULLS LAST, __deleted DESC NULLS LAST, __op DESC NULLS LAST,
+    ticket_status DESC NULLS LAST, year DESC NULLS LAST, month DESC NULLS LAST, day DESC NULLS LAST) AS rn
+  FROM src WHERE id IS NOT NULL
+),
+chosen AS (SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1 UNION ALL SELECT * FROM src WHERE id IS NULL),
+kept AS (
+  SELECT __op, id, sport_type_name, home_team_id, away_team_id, location_id, sold_out,
+    CASE WHEN regexp_matches(start_date_time, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$')
+         THEN TRY_CAST(regexp_replace(start_date_time, '(Z|[+-]\d{2}:\d{2})$', '') AS TIMESTAMP) END AS sdt
+  FROM chosen
+)
+SELECT t.* FROM target t WHERE NOT EXISTS (SELECT 1 FROM kept k WHERE k.id = t.id)
+UNION ALL
+SELECT t.id, k.sport_type_name, k.home_team_id, t.away_team_id, k.location_id, k.sdt, CAST(k.sdt AS DATE), k.sold_out
+FROM target t JOIN kept k ON t.id = k.id WHERE k.__op IS NULL OR k.__op <> 'd'
+UNION ALL
+SELECT k.id, k.sport_type_name, k.home_team_id, k.away_team_id, k.location_id, k.sdt, CAST(k.sdt AS DATE), CAST(NULL AS INT)
+FROM kept k WHERE k.__op = 'c' AND NOT EXISTS (SELECT 1 FROM target t WHERE t.id = k.id)
+"""
+
+# One merge of envelope-feed day '{y}-{m}-{d}' into the curated table.
+MERGE_ENVELOPE_DAY = MERGE_ENVELOPE_DAY_INTO.replace("{target}", CURATED_TABLE)
+
+# Curated rows whose sport name does not read as a number.
+ROWS_WITHOUT_NUMERIC_SPORT = r"""
+SELECT * FROM (""" + CURATED_TABLE + r""")
+WHERE sport_type_name IS NULL
+   OR NOT regexp_matches(sport_type_name, '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$')
+"""
+
+# Each job run's duration and attempt number.
+RUN_DURATIONS = """
+SELECT r.run_id, r.kind, r.day_key, r.state,
+       (epoch_us(r.finished_at) - epoch_us(r.submitted_at)) / 1e6 AS seconds,
+       CAST(1 + (SELECT count(*) FROM merge_runs o WHERE o.kind = r.kind
+                 AND o.day_key IS NOT DISTINCT FROM r.day_key AND o.submitted_at < r.submitted_at) AS INTEGER) AS attempt
+FROM merge_runs r
+"""
+
+# Op-feed days without a successful merge run.
+DAYS_NEVER_MERGED = """
+WITH days AS (
+  SELECT DISTINCT printf('%04d-%02d-%02d', TRY_CAST(year AS INT), TRY_CAST(month AS INT), TRY_CAST(day AS INT)) AS day_key
+  FROM op_changes
+),
+m AS (SELECT * FROM merge_runs WHERE kind = 'merge')
+SELECT d.day_key,
+       (SELECT count(*) FROM m WHERE m.day_key = d.day_key) AS attempts,
+       (SELECT state FROM m WHERE m.day_key = d.day_key ORDER BY submitted_at DESC LIMIT 1) AS last_state
+FROM days d
+WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.day_key = d.day_key AND m.state = 'SUCCEEDED')
+"""
+
+# Days merged successfully twice or more, or whose first success came after a later day's.
+REPEATED_OR_REORDERED_DAYS = """
+WITH per_day AS (
+  SELECT day_key, count(*) FILTER (WHERE state = 'SUCCEEDED') AS successes,
+         min(finished_at) FILTER (WHERE state = 'SUCCEEDED') AS first_success
+  FROM merge_runs WHERE kind = 'merge' GROUP BY day_key
+),
+flagged AS (
+  SELECT p.*, EXISTS (SELECT 1 FROM per_day o WHERE o.day_key > p.day_key AND o.first_success < p.first_success)
+         AS out_of_order
+  FROM per_day p
+)
+SELECT day_key, successes, first_success, out_of_order FROM flagged WHERE successes > 1 OR out_of_order
+"""
+
+# Every catalog row's location against the one its values imply.
+CATALOG_LOCATIONS = r"""
+WITH v AS (SELECT *, string_split(partition_values, '/') AS p FROM catalog_partitions)
+SELECT table_name, partition_values, location,
+  COALESCE(location = CASE
+    WHEN table_name = 'ticket_changes' AND len(p) = 3
+      THEN 'objstore://cdc-landing/topics/tix.events.ticket_event/year=' || p[1] || '/month=' || p[2] || '/day=' || p[3] || '/'
+    WHEN table_name = 'ticket_changes_text' AND len(p) = 1 THEN 'objstore://cdc-landing/cdc/' || p[1] || '/'
+  END, false) AS location_ok,
+  CASE WHEN len(p) = 3 THEN regexp_matches(p[1], '^\d{4}$') AND regexp_matches(p[2], '^\d{2}$')
+                            AND regexp_matches(p[3], '^\d{2}$')
+       WHEN len(p) = 1 THEN regexp_matches(p[1], '^\d{4}-\d{2}-\d{2}$')
+       ELSE false END AS padded
+FROM v
+"""
+
+_LISTED_FEED_FILES = r"""
+WITH listed AS (
+  SELECT key, size,
+    CASE WHEN starts_with(key, 'topics/tix.events.ticket_event/') AND suffix(key, '.parquet')
+          AND regexp_matches(key, '^topics/tix\.events\.ticket_event/year=\d+/month=\d+/day=\d+/')
+    THEN printf('%04d-%02d-%02d',
+      CAST(regexp_extract(key, '^topics/tix\.events\.ticket_event/year=(\d+)/', 1) AS INT),
+      CAST(regexp_extract(key, '^topics/tix\.events\.ticket_event/year=\d+/month=(\d+)/', 1) AS INT),
+      CAST(regexp_extract(key, '^topics/tix\.events\.ticket_event/year=\d+/month=\d+/day=(\d+)/', 1) AS INT))
+    END AS day_key
+  FROM object_listing
+)
+"""
+
+# Every listed object, marked feed file or not, data or not, with its feed day.
+LISTED_FEED_FILES = _LISTED_FEED_FILES + """
+SELECT key, size, day_key IS NOT NULL AS is_feed, day_key IS NOT NULL AND size > 0 AS is_data, day_key FROM listed
+"""
+
+# Feed files and catalog registrations per day, with the audit status.
+FEED_DAY_AUDIT = _LISTED_FEED_FILES + """,
+files AS (
+  SELECT day_key, count(*) AS files, count(*) FILTER (WHERE size = 0) AS empty_files,
+         count(*) FILTER (WHERE size > 0) AS data_files
+  FROM listed WHERE day_key IS NOT NULL GROUP BY day_key
+),
+reg AS (
+  SELECT printf('%04d-%02d-%02d', TRY_CAST(p[1] AS INT), TRY_CAST(p[2] AS INT), TRY_CAST(p[3] AS INT)) AS day_key,
+         count(*) AS registrations
+  FROM (SELECT string_split(partition_values, '/') AS p FROM catalog_partitions WHERE table_name = 'ticket_changes')
+  WHERE len(p) = 3 AND TRY_CAST(p[1] AS INT) IS NOT NULL AND TRY_CAST(p[2] AS INT) IS NOT NULL
+    AND TRY_CAST(p[3] AS INT) IS NOT NULL
+  GROUP BY 1
+)
+SELECT COALESCE(f.day_key, r.day_key) AS day_key, COALESCE(f.files, 0) AS files,
+       COALESCE(f.empty_files, 0) AS empty_files, COALESCE(r.registrations, 0) AS registrations,
+       CASE WHEN COALESCE(r.registrations, 0) > 0 AND COALESCE(f.data_files, 0) = 0 THEN 'missing_files'
+            WHEN COALESCE(f.data_files, 0) > 0 AND COALESCE(r.registrations, 0) = 0 THEN 'unregistered'
+            WHEN r.registrations >= 2 THEN 'duplicate_registration'
+            ELSE 'ok' END AS status
+FROM files f FULL OUTER JOIN reg r ON f.day_key = r.day_key
+"""

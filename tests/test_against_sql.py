@@ -5,7 +5,7 @@ import pytest
 
 from conftest import assert_same_rows, rows_of, sql_rows
 from lakesync.plans import expected_sql as q
-from lakesync.plans import partitions, raw, reports
+from lakesync.plans import curated, partitions, raw, reports, runs
 
 CASES = [
     ("read_op_day", lambda s, t: raw.read_op_day(s, t, "2022-09-05"), q.OP_FEED_DAY.format(y=2022, m=9, d=5)),
@@ -25,6 +25,17 @@ CASES = [
     ("read_current_manifest", partitions.read_current_manifest, q.CURRENT_MANIFEST_DAYS),
     ("read_previous_manifest", partitions.read_previous_manifest, q.PREVIOUS_MANIFEST_DAYS),
     ("reconcile_partitions", partitions.reconcile_partitions, q.RECONCILE_ACTIONS),
+    ("merge_envelope_day", lambda s, t: curated.merge_envelope_day(s, t, "2022-09-01"),
+     q.MERGE_ENVELOPE_DAY.replace("{y}", "2022").replace("{m}", "09").replace("{d}", "01")),
+    ("merge_envelope_day_late", lambda s, t: curated.merge_envelope_day(s, t, "2022-09-18"),
+     q.MERGE_ENVELOPE_DAY.replace("{y}", "2022").replace("{m}", "09").replace("{d}", "18")),
+    ("delete_numeric_values", curated.delete_numeric_values, q.ROWS_WITHOUT_NUMERIC_SPORT),
+    ("merge_run_durations", runs.merge_run_durations, q.RUN_DURATIONS),
+    ("resume_unfinished_merges", runs.resume_unfinished_merges, q.DAYS_NEVER_MERGED),
+    ("replayed_days", runs.replayed_days, q.REPEATED_OR_REORDERED_DAYS),
+    ("catalog_location_check", partitions.catalog_location_check, q.CATALOG_LOCATIONS),
+    ("list_feed_files", partitions.list_feed_files, q.LISTED_FEED_FILES),
+    ("partition_file_audit", partitions.partition_file_audit, q.FEED_DAY_AUDIT),
 ]
 
 

@@ -52,3 +52,30 @@ def test_replay_equals_day_by_day_merges(spark, which, request):
     want = brute_force_replay(tables)
     assert rows_of(curated.replay_op_feed(spark, tables)) == want
     assert rows_of(curated.final_curated(spark, tables)) == want
+
+
+def brute_force_envelope_replay(tables: str) -> list[tuple]:
+    """Merge every zero-padded envelope day in ascending order, one statement per day."""
+    from conftest import _norm, duck
+    from lakesync.plans.expected_sql import CURATED_TABLE, MERGE_ENVELOPE_DAY_INTO
+
+    con = duck(tables)
+    days = con.execute(
+        "SELECT DISTINCT year, month, day FROM envelope_changes WHERE regexp_matches(year, '^\\d{4}$') "
+        "AND regexp_matches(month, '^\\d{2}$') AND regexp_matches(day, '^\\d{2}$') ORDER BY 1, 2, 3"
+    ).fetchall()
+    con.execute(f"CREATE TABLE cur0 AS {CURATED_TABLE}")
+    for i, (y, m, d) in enumerate(days):
+        sql = MERGE_ENVELOPE_DAY_INTO.replace("{target}", f"SELECT * FROM cur{i}")
+        sql = sql.replace("{y}", y).replace("{m}", m).replace("{d}", d)
+        con.execute(f"CREATE TABLE cur{i + 1} AS {sql}")
+    rows = con.execute(f"SELECT * FROM cur{len(days)}").fetchall()
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_envelope_replay_equals_day_by_day_merges(spark, which, request):
+    from conftest import rows_of
+
+    tables = request.getfixturevalue(which)
+    assert rows_of(curated.replay_envelope_feed(spark, tables)) == brute_force_envelope_replay(tables)
