@@ -405,3 +405,33 @@ SELECT COALESCE(f.day_key, r.day_key) AS day_key, COALESCE(f.files, 0) AS files,
             ELSE 'ok' END AS status
 FROM files f FULL OUTER JOIN reg r ON f.day_key = r.day_key
 """
+
+# The rows one merge of op-feed day {y}-{m}-{d} keeps, matched against the table {target}
+# selects: target rows per id and what the merge does with each kept row.
+MATCH_OP_DAY_INTO = f"""
+WITH target AS ({{target}}),
+src AS (
+  SELECT * FROM op_changes
+  WHERE TRY_CAST(year AS INT) = {{y}} AND TRY_CAST(month AS INT) = {{m}} AND TRY_CAST(day AS INT) = {{d}}
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_OP_ROW_ORDER}) AS rn
+  FROM src WHERE id IS NOT NULL
+),
+kept AS (
+  SELECT id, op, cdc_timestamp FROM ranked WHERE rn = 1
+  UNION ALL
+  SELECT id, op, cdc_timestamp FROM src WHERE id IS NULL
+),
+counted AS (
+  SELECT k.id, k.op, k.cdc_timestamp,
+         (SELECT count(*) FROM target t WHERE t.id = k.id) AS target_rows
+  FROM kept k
+)
+SELECT id, op, cdc_timestamp, target_rows,
+       CASE WHEN target_rows = 0 THEN 'inserted' WHEN op = 'D' THEN 'deleted' ELSE 'updated' END AS outcome
+FROM counted
+"""
+
+# Kept rows of op-feed day {y}-{m}-{d} matched against the curated table.
+MATCH_OP_DAY = MATCH_OP_DAY_INTO.replace("{target}", CURATED_TABLE)
