@@ -435,3 +435,19 @@ FROM counted
 
 # Kept rows of op-feed day {y}-{m}-{d} matched against the curated table.
 MATCH_OP_DAY = MATCH_OP_DAY_INTO.replace("{target}", CURATED_TABLE)
+
+# Register, unregister and merge actions of one incremental sync.
+SYNC_ACTIONS = "WITH feed AS (SELECT day_key FROM (" + FEED_DAYS_IN_LISTING + """)),
+registered AS (
+  SELECT DISTINCT printf('%04d-%02d-%02d', TRY_CAST(p[1] AS INT), TRY_CAST(p[2] AS INT), TRY_CAST(p[3] AS INT)) AS day_key
+  FROM (SELECT string_split(partition_values, '/') AS p FROM catalog_partitions WHERE table_name = 'ticket_changes')
+  WHERE len(p) = 3 AND TRY_CAST(p[1] AS INT) IS NOT NULL AND TRY_CAST(p[2] AS INT) IS NOT NULL
+    AND TRY_CAST(p[3] AS INT) IS NOT NULL
+),
+merged AS (SELECT DISTINCT day_key FROM merge_runs WHERE kind = 'merge' AND state = 'SUCCEEDED' AND day_key IS NOT NULL)
+SELECT day_key, 'register' AS action FROM feed WHERE day_key NOT IN (SELECT day_key FROM registered)
+UNION ALL
+SELECT day_key, 'unregister' FROM registered WHERE day_key NOT IN (SELECT day_key FROM feed)
+UNION ALL
+SELECT day_key, 'merge' FROM feed WHERE day_key NOT IN (SELECT day_key FROM merged)
+"""

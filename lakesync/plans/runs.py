@@ -109,7 +109,12 @@ def _merge_days(spark, tables_dir, store, days: list[str]):
     if not days:
         return store.read()
     kept = op_changes_by_day(read_table(spark, tables_dir, "op_changes")).where(F.col("day_key").isin(days))
-    return _replay(spark, tables_dir, store, kept, op_feed_conditions())
+    _replay(spark, tables_dir, store, kept, op_feed_conditions())
+    # Days without any change are merged too: their commit records them as done.
+    logged = store.logged_days()
+    for day in sorted(d for d in days if d not in logged):
+        store.commit_unchanged("merge", day)
+    return store.read()
 
 
 def manifest_days_as_of(versions: DataFrame, instant: dt.datetime) -> DataFrame:

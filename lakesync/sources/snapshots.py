@@ -139,6 +139,16 @@ class SnapshotStore:
         self._append_log(entries)
         return [first + i for i in range(len(commits))]
 
+    def commit_unchanged(self, operation: str, day_key: str | None = None,
+                         committed_at: dt.datetime | None = None) -> int:
+        """Log a commit that changed no row (a merge of a day without changes): the new
+        snapshot reuses the latest snapshot's data, so nothing is rewritten."""
+        latest = self.commits()[-1]
+        snap = self.next_snapshot()
+        when = committed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        self._append_log([(snap, when, operation, day_key, latest.rows, f"{latest.kind}:{latest.location}", None, None)])
+        return snap
+
     def expire(self, keep: int) -> list[int]:
         """Drop all but the ``keep`` latest snapshots; returns the dropped snapshot numbers.
 

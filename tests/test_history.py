@@ -80,3 +80,41 @@ def test_key_state_history_covers_every_snapshot(spark, tiny, history):
         at = times[k]
         live = {tuple(r[:8]) for r in intervals if r["valid_from"] <= at and (r["valid_to"] is None or r["valid_to"] > at)}
         assert live == set(snaps[k]), k
+
+
+def test_snapshot_diff(spark, tiny, history):
+    from collections import Counter
+
+    a = Counter(expected_at(history, dt.datetime(2022, 9, 5, 12)))
+    b = Counter(expected_at(history, dt.datetime(2022, 9, 12, 12)))
+    want = sorted(((r + ("added" if b[r] > a[r] else "removed", abs(b[r] - a[r]))) for r in set(a) | set(b)
+                   if a[r] != b[r]), key=repr)
+    got = rows_of(curated.snapshot_diff(spark, tiny, "2022-09-05 12:00:00", "2022-09-12 12:00:00"))
+    assert got == want
+
+
+def _round_millis(t: dt.datetime | None) -> dt.datetime | None:
+    if t is None:
+        return None
+    micros = (t - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+    return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=(micros + 500) // 1000)
+
+
+@pytest.mark.parametrize("now", ["2022-09-21 05:00:00", "2022-09-11 00:30:00"])
+def test_view_previous_state(spark, tiny, history, now):
+    got = rows_of(curated.view_previous_state(spark, tiny, 55, now))
+    want = [r[:5] + (_round_millis(r[5]),) + r[6:]
+            for r in expected_at(history, dt.datetime.fromisoformat(now) - dt.timedelta(minutes=55))]
+    assert got == sorted(want, key=repr)
+    assert rows_of(spark.table(curated.PREVIOUS_STATE_VIEW)) == got
+
+
+def test_view_before_load_is_empty(spark, tiny):
+    assert curated.view_previous_state(spark, tiny, 55, "2000-01-01 00:00:00").count() == 0
+
+
+def test_lookup_current_ids(spark, tiny, history):
+    last = history[2][-1]
+    ids = [r[0] for r in last if r[0] is not None][:3] + [1, None]
+    got = rows_of(curated.lookup_current_ids(spark, tiny, ids))
+    assert got == sorted((r for r in last if r[0] in ids[:3]), key=repr)
