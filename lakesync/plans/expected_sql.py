@@ -451,3 +451,65 @@ SELECT day_key, 'unregister' FROM registered WHERE day_key NOT IN (SELECT day_ke
 UNION ALL
 SELECT day_key, 'merge' FROM feed WHERE day_key NOT IN (SELECT day_key FROM merged)
 """
+
+# Files, bytes and sizes per top-level area and feed day.
+STORAGE_PROFILE = _LISTED_FEED_FILES + """
+SELECT CASE WHEN starts_with(key, 'topics/') THEN split_part(key, '/', 1) || '/' || split_part(key, '/', 2)
+            ELSE split_part(key, '/', 1) END AS area,
+       day_key, count(*) AS files, sum(size) AS bytes, count(*) FILTER (WHERE size = 0) AS zero_byte,
+       sum(size) / count(*) AS mean_bytes
+FROM listed GROUP BY 1, 2
+"""
+
+# Non-empty feed files last written more than {hours} hours after their day began.
+LATE_FEED_FILES = _LISTED_FEED_FILES.replace("SELECT key, size,", "SELECT key, size, last_modified,") + """
+SELECT key, day_key, last_modified,
+       (epoch_us(last_modified) - epoch_us(CAST(day_key AS TIMESTAMP))) / 3600e6 AS hours_late
+FROM listed
+WHERE day_key IS NOT NULL AND size > 0
+  AND (epoch_us(last_modified) - epoch_us(CAST(day_key AS TIMESTAMP))) / 3600e6 > {hours}
+"""
+
+# Manifest versions with their day counts and the days added, dropped and malformed.
+MANIFEST_CHANGES = r"""
+WITH v AS (
+  SELECT version_id, last_modified,
+         list_distinct(COALESCE(CAST(json_extract(body, '$.Partitions') AS VARCHAR[]), [])) AS days
+  FROM manifest_versions WHERE body IS NOT NULL
+),
+s AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY last_modified, version_id) AS INTEGER) AS seq,
+         COALESCE(lag(days) OVER (ORDER BY last_modified, version_id), CAST([] AS VARCHAR[])) AS prev
+  FROM v
+)
+SELECT version_id, last_modified, seq, CAST(len(days) AS INTEGER) AS days,
+       list_sort(list_filter(days, lambda x: NOT list_contains(prev, x))) AS added,
+       list_sort(list_filter(prev, lambda x: NOT list_contains(days, x))) AS dropped,
+       list_sort(list_filter(days, lambda x: NOT (regexp_matches(x, '^\d{4}-\d{2}-\d{2}$')
+                                            AND TRY_CAST(x AS DATE) IS NOT NULL))) AS malformed
+FROM s
+"""
+
+# Feed partitions of the catalog after registering every uncovered feed day.
+REGISTERED_AFTER = "WITH feed AS (SELECT day_key FROM (" + FEED_DAYS_IN_LISTING + """)),
+rows AS (SELECT partition_values, location, string_split(partition_values, '/') AS p
+         FROM catalog_partitions WHERE table_name = 'ticket_changes'),
+covered AS (
+  SELECT printf('%04d-%02d-%02d', TRY_CAST(p[1] AS INT), TRY_CAST(p[2] AS INT), TRY_CAST(p[3] AS INT)) AS day_key
+  FROM rows WHERE len(p) = 3 AND TRY_CAST(p[1] AS INT) IS NOT NULL AND TRY_CAST(p[2] AS INT) IS NOT NULL
+    AND TRY_CAST(p[3] AS INT) IS NOT NULL
+)
+SELECT DISTINCT partition_values, location, false AS added FROM rows
+UNION ALL
+SELECT replace(day_key, '-', '/'),
+       'objstore://cdc-landing/topics/tix.events.ticket_event/year=' || split_part(day_key, '-', 1)
+         || '/month=' || split_part(day_key, '-', 2) || '/day=' || split_part(day_key, '-', 3) || '/', true
+FROM feed WHERE day_key NOT IN (SELECT day_key FROM covered)
+"""
+
+# Feed partitions of the catalog left after dropping the days the current manifest lacks.
+UNREGISTERED_AFTER = _MANIFEST_DAYS + """,
+m AS (SELECT DISTINCT unnest(days) AS day_key FROM v WHERE age = 1)
+SELECT DISTINCT partition_values, location FROM catalog_partitions
+WHERE table_name = 'ticket_changes' AND replace(partition_values, '/', '-') IN (SELECT day_key FROM m)
+"""
