@@ -513,3 +513,19 @@ m AS (SELECT DISTINCT unnest(days) AS day_key FROM v WHERE age = 1)
 SELECT DISTINCT partition_values, location FROM catalog_partitions
 WHERE table_name = 'ticket_changes' AND replace(partition_values, '/', '-') IN (SELECT day_key FROM m)
 """
+
+# Op-feed day {y}-{m}-{d} merged under caller clauses: delete on 'D' or 'd'; update the
+# start columns when the start differs; else update sold_out; insert 'I' and 'U' changes.
+CUSTOM_CLAUSE_MERGE = MERGE_OP_DAY_INTO.replace("{target}", CURATED_TABLE).split("SELECT t.* FROM target t")[0] + """
+SELECT t.* FROM target t WHERE NOT EXISTS (SELECT 1 FROM kept k WHERE k.id = t.id)
+UNION ALL
+SELECT t.id, t.sport_type_name, t.home_team_id, t.away_team_id, t.location_id,
+       CASE WHEN k.start_date_time IS DISTINCT FROM t.start_date_time THEN k.start_date_time ELSE t.start_date_time END,
+       CASE WHEN k.start_date_time IS DISTINCT FROM t.start_date_time THEN k.start_date ELSE t.start_date END,
+       CASE WHEN k.start_date_time IS DISTINCT FROM t.start_date_time THEN t.sold_out ELSE k.sold_out END
+FROM target t JOIN kept k ON t.id = k.id WHERE k.op IS NULL OR k.op NOT IN ('D', 'd')
+UNION ALL
+SELECT k.id, k.sport_type_name, k.home_team_id, k.away_team_id, k.location_id, k.start_date_time, k.start_date,
+       k.sold_out
+FROM kept k WHERE k.op IN ('I', 'U') AND NOT EXISTS (SELECT 1 FROM target t WHERE t.id = k.id)
+"""

@@ -22,7 +22,8 @@ POSITIONAL_CSV = {
     "nullValue": "",
     "emptyValue": "",
     "mode": "PERMISSIVE",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    # Seconds, with an optional fraction so that written sub-second times read back.
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -37,7 +38,8 @@ def read_full_load_csv(spark: SparkSession, path: str) -> DataFrame:
 def write_full_load_csv(df: DataFrame, path: str) -> None:
     """Write rows of the full-load schema in the same positional layout."""
     out = df.select(*[F.col(f.name) for f in FULL_LOAD.fields])
-    out.write.mode("errorifexists").options(**POSITIONAL_CSV).csv(path)
+    options = dict(POSITIONAL_CSV, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
+    out.write.mode("errorifexists").options(**options).csv(path)
 
 
 def read_text_change_files(spark: SparkSession, path: str, partition_date: str) -> DataFrame:
@@ -47,7 +49,7 @@ def read_text_change_files(spark: SparkSession, path: str, partition_date: str)
     Each file is read whole and split into lines, so line numbers are exact; change files
     are small objects, one per capture batch, so a file always fits one task.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value")
     )
     # A final line ending ends the last line; it does not start an empty one.
