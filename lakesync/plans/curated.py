@@ -279,16 +279,17 @@ def view_previous_state(spark: SparkSession, tables_dir: str, minutes: int = 55,
         "::timestamp_ntz AS start_date_time" if c == "start_date_time" else f"s.{c}"
         for c in CURATED_COLUMNS
     )
+    # The snapshot current N minutes before the query: a scalar subquery over the small
+    # commit log, evaluated at each query of the view.
+    current = (f"SELECT max(snapshot) FROM curated_log WHERE NOT expired "
+               f"AND committed_at <= {instant} - make_dt_interval(0, 0, {int(minutes)}, 0)")
     spark.sql(f"""
         CREATE OR REPLACE TEMP VIEW {PREVIOUS_STATE_VIEW} AS
-        WITH current_snapshot AS (
-          SELECT max(snapshot) AS k FROM curated_log
-          WHERE NOT expired AND committed_at <= {instant} - make_dt_interval(0, 0, {int(minutes)}, 0)
-        )
         SELECT {columns}
-        FROM curated_segments s JOIN current_snapshot c
-          ON s.from_snap <= c.k AND (s.to_snap IS NULL OR s.to_snap > c.k)
+        FROM curated_segments s
         LATERAL VIEW explode(sequence(1, CAST(s.copies AS int))) copies AS copy
+        WHERE s.from_snap <= ({current})
+          AND (s.to_snap IS NULL OR s.to_snap > ({current}))
     """)
     return spark.table(PREVIOUS_STATE_VIEW)
 

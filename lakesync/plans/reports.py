@@ -187,7 +187,9 @@ def change_dashboard_rows(raw: DataFrame, current: DataFrame) -> DataFrame:
 
 def change_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The change dashboard of the full-load dump against the table after the op replay."""
-    return change_dashboard_rows(read_table(spark, tables_dir, "event_dump"), final_curated(spark, tables_dir))
+    # The replayed table feeds three branches; it is computed once and checkpointed.
+    current = final_curated(spark, tables_dir).checkpoint()
+    return change_dashboard_rows(read_table(spark, tables_dir, "event_dump"), current)
 
 
 def dashboard_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,7 +241,7 @@ def column_set_diff(before: DataFrame, after: DataFrame, key: str = "id") -> Dat
 
 def change_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each id labelled by how the op replay changed it, with the columns that changed."""
-    return column_set_diff(curated_table(spark, tables_dir), final_curated(spark, tables_dir))
+    return column_set_diff(curated_table(spark, tables_dir), final_curated(spark, tables_dir).checkpoint())
 
 
 # Estimates.

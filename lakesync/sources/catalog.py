@@ -16,6 +16,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -152,23 +153,18 @@ def manifest_days(versions: DataFrame) -> DataFrame:
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:
-    """One row with ``current`` and ``previous``: the latest and second-latest version
-    (by last_modified, then version_id) as structs, NULL when missing.  Two global
-    aggregates, each computed map-side first."""
-    parsed = manifest_days(versions)
-    order = F.struct("last_modified", "version_id", "days")
-    current = parsed.agg(F.max(order).alias("current"))
-    older = parsed.crossJoin(F.broadcast(current)).where(
-        F.struct("last_modified", "version_id") < F.struct("current.last_modified", "current.version_id")
-    )
-    previous = older.agg(F.max(order).alias("previous"))
-    return current.crossJoin(previous)
+    """The two newest versions (by last_modified, then version_id) with ``age`` 1 for the
+    current and 2 for the previous one.  ``orderBy`` + ``limit`` plans as a distributed
+    top-k (two rows per partition, then one merge), so no task sees every version."""
+    order = [F.col("last_modified").desc(), F.col("version_id").desc()]
+    top = manifest_days(versions).orderBy(*order).limit(2)
+    return top.withColumn("age", F.row_number().over(Window.orderBy(*order)))
 
 
 def version_days(versions: DataFrame, which: str) -> DataFrame:
     """Day keys (as stored) of the ``which`` ('current' or 'previous') manifest version."""
-    picked = newest_versions(versions).select(F.col(f"{which}.days").alias("days"))
-    return picked.select(F.explode("days").alias("day_key"))
+    age = {"current": 1, "previous": 2}[which]
+    return newest_versions(versions).where(F.col("age") == age).select(F.explode("days").alias("day_key"))
 
 
 class ManifestStore:
