@@ -19,9 +19,9 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from lakesync.functions.expressions import day_key_from_parts
+from lakesync.functions.expressions import day_key_from_parts, day_key_from_string_parts
 from lakesync.operators.changes import compact_changes, latest_per_key
 from lakesync.operators.history import build_segments
 from lakesync.operators.replay import envelope_feed_conditions, op_feed_conditions
@@ -90,12 +90,13 @@ def _now() -> dt.datetime:
 class StreamingMerge:
     """The merge of a change stream into a snapshot store, one snapshot per change day."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, root: str, kept_by_day, conditions: tuple[Column, Column],
-                 feed_schema: StructType):
+    def __init__(self, spark: SparkSession, tables_dir: str, root: str, kept_by_day, day_of: Column,
+                 conditions: tuple[Column, Column], feed_schema: StructType):
         self.spark = spark
         self.tables_dir = tables_dir
         self.root = root.rstrip("/")
         self.kept_by_day = kept_by_day
+        self.day_of = day_of
         self.conditions = conditions
         self.feed_schema = feed_schema
         self.store = SnapshotStore(spark, f"{self.root}/curated")
@@ -112,11 +113,18 @@ class StreamingMerge:
                 days[c.day_key] = max(days.get(c.day_key, -1), c.snapshot)
         return load, days
 
+    def _landed(self, path: str) -> DataFrame:
+        """Landed rows under ``path``; ``_day`` and ``batch`` are partition directories."""
+        schema = StructType(self.feed_schema.fields + [StructField("_day", StringType()),
+                                                       StructField("batch", StringType())])
+        return self.spark.read.schema(schema).option("basePath", self.landed).parquet(path)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         raw_cols = [f.name for f in self.feed_schema.fields]
-        write_batch(batch.select(*raw_cols), self.landed, batch_id)
-        landed = read_batches(self.spark, self.landed, self.feed_schema)
-        batch_days = self.kept_by_day(self.spark.read.parquet(batch_folder(self.landed, batch_id)))
+        # Landed rows are partitioned by day, so a re-fold reads only the days it re-merges.
+        batch.select(*raw_cols, self.day_of.alias("_day")).write.mode("overwrite").partitionBy("_day").parquet(
+            batch_folder(self.landed, batch_id))
+        batch_days = self.kept_by_day(self._landed(batch_folder(self.landed, batch_id)).select(*raw_cols))
         # A batch holds rows of a few days; their keys are all the driver needs.
         counts = batch_days.groupBy("day_key").count().collect()
         days_in_batch = sorted(r["day_key"] for r in counts)
@@ -129,6 +137,7 @@ class StreamingMerge:
         load, merged = self._day_snapshots()
         earlier = [d for d in merged if d < first]
         base = self.store.read(merged[max(earlier)] if earlier else load)
+        landed = self._landed(self.landed).where(F.col("_day") >= F.lit(first)).select(*raw_cols)
         kept = self.kept_by_day(landed).where(F.col("day_key") >= F.lit(first))
         days = sorted(r[0] for r in kept.select("day_key").distinct().collect())
         numbered = _number_days(kept, days)
@@ -157,7 +166,8 @@ def stream_apply_op_changes(spark: SparkSession, tables_dir: str, source: str |
     ``pattern`` (default: the table's own file), into the curated table;
     returns the table once every available file is processed."""
     root = state_root or new_work_dir(spark, "stream-op")
-    job = StreamingMerge(spark, tables_dir, root, op_changes_by_day, op_feed_conditions(), OP_FEED)
+    day = day_key_from_parts("year", "month", "day")
+    job = StreamingMerge(spark, tables_dir, root, op_changes_by_day, day, op_feed_conditions(), OP_FEED)
     return job.run(*_source(tables_dir, source, pattern, "op_changes"), files_per_batch)
 
 
@@ -167,7 +177,9 @@ def stream_apply_envelope_changes(spark: SparkSession, tables_dir: str, source:
     """Merge the envelope feed, read as a file stream, into the curated table; rows of
     unpadded partition days are not merged."""
     root = state_root or new_work_dir(spark, "stream-envelope")
-    job = StreamingMerge(spark, tables_dir, root, envelope_changes_by_day, envelope_feed_conditions(), ENVELOPE_FEED)
+    day = day_key_from_string_parts("year", "month", "day")
+    job = StreamingMerge(spark, tables_dir, root, envelope_changes_by_day, day, envelope_feed_conditions(),
+                         ENVELOPE_FEED)
     return job.run(*_source(tables_dir, source, pattern, "envelope_changes"), files_per_batch)
 
 
