@@ -213,7 +213,14 @@ def column_set_diff(before: DataFrame, after: DataFrame, key: str = "id") -> Dat
     a = after.where(F.col(key).isNotNull()).select(key, *cols, F.lit(0).alias("_b"), F.lit(1).alias("_a"))
     both = b.unionByName(a)
     rows = both.groupBy(key, *cols).agg(F.max("_b").alias("_b"), F.max("_a").alias("_a"))
-    cells = rows.select(
+    per_key = rows.groupBy(key).agg(
+        F.max("_b").alias("_in_b"), F.max("_a").alias("_in_a"),
+        F.min(F.col("_b") * F.col("_a")).alias("_all_shared"),
+    )
+    # Only keys on both sides whose row sets differ need the per-column comparison; most
+    # keys of a replay are unchanged, so far fewer rows are exploded into cells.
+    differing = per_key.where((F.col("_in_b") == 1) & (F.col("_in_a") == 1) & (F.col("_all_shared") == 0)).select(key)
+    cells = rows.join(differing, key, "left_semi").select(
         key, "_b", "_a",
         F.explode(F.array(*[
             F.struct(F.lit(i).alias("pos"), F.col(c).cast("string").alias("v")) for i, c in enumerate(cols)
@@ -223,10 +230,6 @@ def column_set_diff(before: DataFrame, after: DataFrame, key: str = "id") -> Dat
     changed_pos = per_cell.where(F.col("_b") != F.col("_a")).groupBy(key).agg(
         F.array_sort(F.collect_set("pos")).alias("_pos")
     )
-    per_key = rows.groupBy(key).agg(
-        F.max("_b").alias("_in_b"), F.max("_a").alias("_in_a"),
-        F.min(F.col("_b") * F.col("_a")).alias("_all_shared"),
-    )
     names = F.array(*[F.lit(c) for c in cols])
     changed = F.transform(F.coalesce(F.col("_pos"), F.array().cast("array<int>")), lambda p: F.element_at(names, p + 1))
     change = (
