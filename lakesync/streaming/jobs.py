@@ -19,7 +19,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from lakesync.functions.expressions import day_key_from_parts, day_key_from_string_parts
 from lakesync.operators.changes import compact_changes, latest_per_key
@@ -185,9 +185,6 @@ def stream_apply_envelope_changes(spark: SparkSession, tables_dir: str, source:
 
 # Running counts.
 
-COUNT_STATE = "day_key string, op string, id bigint, rows bigint, last_change timestamp_ntz"
-
-
 def _counts(state: DataFrame) -> DataFrame:
     return state.groupBy("day_key", "op").agg(
         F.sum("rows").cast("long").alias("rows"),
@@ -207,20 +204,35 @@ def stream_change_counts(spark: SparkSession, tables_dir: str, source: str | Non
     root = (state_root or new_work_dir(spark, "stream-counts")).rstrip("/")
     apply_job_settings(spark)
 
+    state_schema = StructType([StructField("op", StringType()), StructField("id", LongType()),
+                               StructField("rows", LongType()), StructField("last_change", TimestampNTZType()),
+                               StructField("day_key", StringType()), StructField("batch", StringType())])
+
+    def read_state(days: list[str] | None = None) -> DataFrame:
+        try:
+            state = spark.read.schema(state_schema).option("basePath", f"{root}/state").parquet(f"{root}/state")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+                return spark.createDataFrame([], state_schema)
+            raise
+        return state if days is None else state.where(F.col("day_key").isin(days))
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.withColumn("day_key", day_key_from_parts("year", "month", "day"))
         partial = keyed.groupBy("day_key", "op", "id").agg(
             F.count(F.lit(1)).alias("rows"), F.max("cdc_timestamp").alias("last_change")
         )
-        write_batch(partial, f"{root}/state", batch_id)
-        touched = spark.read.parquet(batch_folder(f"{root}/state", batch_id)).select("day_key").distinct()
-        state = read_batches(spark, f"{root}/state", COUNT_STATE)
-        write_batch(_counts(state.join(touched, "day_key", "left_semi")), f"{root}/updates", batch_id)
+        # The state is partitioned by day, so the update of the touched days reads only them.
+        target = batch_folder(f"{root}/state", batch_id)
+        partial.write.mode("overwrite").partitionBy("day_key").parquet(target)
+        touched = [r[0] for r in spark.read.schema(state_schema).option("basePath", f"{root}/state")
+                   .parquet(target).select("day_key").distinct().collect()]
+        write_batch(_counts(read_state(touched)), f"{root}/updates", batch_id)
 
     folder, glob = _source(tables_dir, source, pattern, "op_changes")
     stream = file_stream(spark, folder, OP_FEED, files_per_batch, glob)
     run_to_end(stream.writeStream.foreachBatch(apply), f"{root}/checkpoint")
-    return _counts(read_batches(spark, f"{root}/state", COUNT_STATE))
+    return _counts(read_state())
 
 
 # Feed files seen in the landing listing.
