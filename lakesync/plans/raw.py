@@ -212,7 +212,7 @@ def describe_raw_tables(spark: SparkSession, tables_dir: str, warehouse: str | N
     out = []
     for ns, table, cols, parts, props, comment in declared:
         declare_table(spark, ns, table, cols, parts, f"{warehouse}/{ns}/{table}", props, comment)
-        for pos, c in enumerate(spark.catalog.listColumns(table, ns), start=1):
+        for pos, c in enumerate(spark.catalog.listColumns(f"{ns}.{table}"), start=1):
             out.append((table, pos, c.name, c.dataType, bool(c.isPartition)))
     schema = "table_name string, position int, col_name string, data_type string, is_partition boolean"
     return spark.createDataFrame(out, schema)
