@@ -529,3 +529,26 @@ SELECT k.id, k.sport_type_name, k.home_team_id, k.away_team_id, k.location_id, k
        k.sold_out
 FROM kept k WHERE k.op IN ('I', 'U') AND NOT EXISTS (SELECT 1 FROM target t WHERE t.id = k.id)
 """
+
+# Op-feed rows, distinct ids and newest change time per partition day and op.
+CHANGE_COUNTS_PER_DAY_AND_OP = f"""
+SELECT {_OP_DAY_KEY} AS day_key, op, count(*) AS rows, count(DISTINCT id) AS ids, max(cdc_timestamp) AS last_change
+FROM op_changes GROUP BY 1, 2
+"""
+
+# Feed days with non-empty data files, their bytes and first and last write.
+FEED_FILE_DAYS_WRITTEN = _LISTED_FEED_FILES.replace("SELECT key, size,", "SELECT key, size, last_modified,") + """
+SELECT day_key, count(*) AS files, sum(size) AS bytes, min(last_modified) AS first_written,
+       max(last_modified) AS last_written
+FROM listed WHERE day_key IS NOT NULL AND size > 0 GROUP BY day_key
+"""
+
+# Parsed lines of the text partition '{day}', read from the files under its catalog location.
+TEXT_PARTITION_ROWS = PARSED_LINES.replace(
+    "FROM change_lines\n),",
+    """FROM change_lines
+  WHERE EXISTS (SELECT 1 FROM catalog_partitions c
+                WHERE c.table_name = 'ticket_changes_text' AND c.partition_values = '{day}'
+                  AND starts_with(c.location, 'objstore://cdc-landing/')
+                  AND starts_with(change_lines.file_name, substr(c.location, length('objstore://cdc-landing/') + 1)))
+),""", 1).replace("SELECT file_name, line_no, partition_date, op,", "SELECT file_name, line_no, '{day}' AS partition_date, op,", 1)

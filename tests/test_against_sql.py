@@ -36,6 +36,10 @@ CASES = [
     ("catalog_location_check", partitions.catalog_location_check, q.CATALOG_LOCATIONS),
     ("list_feed_files", partitions.list_feed_files, q.LISTED_FEED_FILES),
     ("partition_file_audit", partitions.partition_file_audit, q.FEED_DAY_AUDIT),
+    ("read_text_changes_day", lambda s, t: raw.read_text_changes_day(s, t, "2022-09-22"),
+     q.TEXT_PARTITION_ROWS.replace("{day}", "2022-09-22")),
+    ("read_text_changes_day_plain", lambda s, t: raw.read_text_changes_day(s, t, "2022-09-05"),
+     q.TEXT_PARTITION_ROWS.replace("{day}", "2022-09-05")),
 ]
 
 
