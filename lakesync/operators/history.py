@@ -30,6 +30,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakesync.session import materialize
+
 from lakesync.operators.replay import classify_changes
 from lakesync.schemas import INSERTED_COLUMNS, UPDATED_COLUMNS
 
@@ -71,6 +73,8 @@ def build_segments(
         F.lead(order, 1).over(w_ord).alias("_next"),
         F.min(order).over(Window.partitionBy(key)).alias("_first"),
     )
+    # The states feed three branches below; they are computed once and written.
+    states = materialize(states, "key-states")
     present = states.where(F.col("present_after"))
 
     # Rows of keys never (re-)inserted: the original rows with the last update applied.

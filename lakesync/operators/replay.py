@@ -27,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakesync.session import materialize
+
 from lakesync.schemas import CURATED_COLUMNS, INSERTED_COLUMNS, UPDATED_COLUMNS
 
 
@@ -112,7 +114,8 @@ def fold_replay(
     payload = [c for c in kept.columns if c in cols]
     last = F.max(F.struct(F.col(order), F.col("present_after"), F.col("outcome"), *[F.col(c) for c in payload]))
     last_insert = F.max(F.when(F.col("outcome") == "inserted", F.struct(F.col(order), *[F.col(c) for c in inserted])))
-    summary = classified.groupBy(key).agg(last.alias("_last"), last_insert.alias("_ins"))
+    # One row per changed key, read by two branches below: computed once and written.
+    summary = materialize(classified.groupBy(key).agg(last.alias("_last"), last_insert.alias("_ins")), "key-summary")
 
     # Keys whose original rows survive: every change was an update.  Their rows take the
     # last change's values; keys a change re-created become one row built from the last insert.

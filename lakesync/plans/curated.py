@@ -28,7 +28,7 @@ from lakesync.operators.history import build_segments, row_value_intervals, snap
 from lakesync.operators.merge import merge_envelope_changes, merge_op_changes
 from lakesync.operators.replay import classify_changes, envelope_feed_conditions, op_feed_conditions
 from lakesync.schemas import CURATED_COLUMNS
-from lakesync.session import apply_job_settings, new_work_dir
+from lakesync.session import apply_job_settings, materialize, new_work_dir
 from lakesync.sources.snapshots import SnapshotStore
 from lakesync.sources.tables import read_table
 
@@ -156,8 +156,8 @@ def _replay(spark, tables_dir, store, kept, conditions) -> DataFrame:
     logged = store.logged_days()
     kept = kept.where(~F.col("day_key").isin(sorted(logged))) if logged else kept
     # The kept changes feed the day list and several branches of the fold; they are
-    # computed once and checkpointed to the shared folder.
-    kept = kept.checkpoint()
+    # computed once and written to the shared folder.
+    kept = materialize(kept, "kept-changes")
     days = _feed_days(kept)
     if not days:
         return store.read()
@@ -194,7 +194,7 @@ def replay_envelope_feed(spark: SparkSession, tables_dir: str, store_root: str |
 def final_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The curated table after replaying the whole op feed, computed without a store."""
     target = curated_table(spark, tables_dir)
-    kept = op_changes_by_day(read_table(spark, tables_dir, "op_changes")).checkpoint()
+    kept = materialize(op_changes_by_day(read_table(spark, tables_dir, "op_changes")), "kept-changes")
     from lakesync.operators.replay import fold_replay
 
     d, i = op_feed_conditions()
@@ -238,8 +238,8 @@ def run_history_segments(spark: SparkSession, tables_dir: str, commits=None) ->
     """Segments of the run history, the classified kept changes, and the commit list."""
     commits = commits or run_commits(spark, tables_dir)
     order = spark.createDataFrame([(c[3], c[0]) for c in commits[1:]], "day_key string, snap int")
-    kept = op_changes_by_day(read_table(spark, tables_dir, "op_changes")).join(
-        F.broadcast(order), "day_key", "inner").checkpoint()
+    kept = materialize(op_changes_by_day(read_table(spark, tables_dir, "op_changes")).join(
+        F.broadcast(order), "day_key", "inner"), "kept-changes")
     target = curated_table(spark, tables_dir)
     d, i = op_feed_conditions()
     classified = classify_changes(target, kept, d, i, order="snap")

@@ -23,7 +23,7 @@ from lakesync.operators.merge import MatchedDelete, MatchedUpdate, NotMatchedIns
 from lakesync.operators.changes import day_filter_int, latest_per_key
 from lakesync.plans.curated import curated_table, final_curated
 from lakesync.schemas import CURATED_COLUMNS, ENVELOPE_FEED, FULL_LOAD_COLUMNS, OP_FEED
-from lakesync.session import apply_job_settings, new_work_dir
+from lakesync.session import apply_job_settings, materialize, new_work_dir
 from lakesync.sources.tables import read_table
 
 ENVELOPE_OPS = ["c", "u", "d", "r"]
@@ -187,8 +187,8 @@ def change_dashboard_rows(raw: DataFrame, current: DataFrame) -> DataFrame:
 
 def change_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The change dashboard of the full-load dump against the table after the op replay."""
-    # The replayed table feeds three branches; it is computed once and checkpointed.
-    current = final_curated(spark, tables_dir).checkpoint()
+    # The replayed table feeds three branches; it is computed once and written.
+    current = materialize(final_curated(spark, tables_dir), "replayed")
     return change_dashboard_rows(read_table(spark, tables_dir, "event_dump"), current)
 
 
@@ -244,7 +244,7 @@ def column_set_diff(before: DataFrame, after: DataFrame, key: str = "id") -> Dat
 
 def change_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each id labelled by how the op replay changed it, with the columns that changed."""
-    return column_set_diff(curated_table(spark, tables_dir), final_curated(spark, tables_dir).checkpoint())
+    return column_set_diff(curated_table(spark, tables_dir), materialize(final_curated(spark, tables_dir), "replayed"))
 
 
 # Estimates.
