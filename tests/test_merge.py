@@ -79,3 +79,32 @@ def test_envelope_replay_equals_day_by_day_merges(spark, which, request):
 
     tables = request.getfixturevalue(which)
     assert rows_of(curated.replay_envelope_feed(spark, tables)) == brute_force_envelope_replay(tables)
+
+
+def brute_force_merge(target: list[tuple], source: list[tuple]) -> list[tuple]:
+    """Delete on 'D', else update v, for every matching pair; insert unmatched non-'D' rows."""
+    out = []
+    for tid, tv in target:
+        matches = [s for s in source if tid is not None and s[0] == tid]
+        if not matches:
+            out.append((tid, tv))
+        out.extend((tid, sv) for _, sv, op in matches if op != "D")
+    target_ids = {tid for tid, _ in target if tid is not None}
+    out.extend((sid, sv) for sid, sv, op in source if op != "D" and (sid is None or sid not in target_ids))
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_merge_with_a_hot_key_in_the_table(spark, limit):
+    from lakesync.operators.merge import MatchedDelete, MatchedUpdate, NotMatchedInsert, merge, s
+
+    # Made-up rows: id 7 holds a third of the table, plus NULL ids on both sides and
+    # batch keys that match nothing.
+    target = [(7 if i % 3 == 0 else i, f"t{i}") for i in range(60)] + [(None, "tn")]
+    source = [(7, "s7", "U"), (8, "s8", "D"), (10, "s10", "U"), (100, "s100", "U"), (101, "s101", "D"),
+              (None, "sn", "U")]
+    t_df = spark.createDataFrame(target, "id int, v string")
+    s_df = spark.createDataFrame(source, "id int, v string, op string")
+    out = merge(t_df, s_df, ["id"], [MatchedDelete(s("op") == "D"), MatchedUpdate({"v": s("v")})],
+                [NotMatchedInsert({"id": s("id"), "v": s("v")}, s("op") != "D")], broadcast_keys_limit=limit)
+    assert sorted((tuple(r) for r in out.collect()), key=repr) == brute_force_merge(target, source)
