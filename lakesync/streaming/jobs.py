@@ -137,9 +137,12 @@ class StreamingMerge:
         load, merged = self._day_snapshots()
         earlier = [d for d in merged if d < first]
         base = self.store.read(merged[max(earlier)] if earlier else load)
-        landed = self._landed(self.landed).where(F.col("_day") >= F.lit(first)).select(*raw_cols)
-        kept = self.kept_by_day(landed).where(F.col("day_key") >= F.lit(first))
-        days = sorted(r[0] for r in kept.select("day_key").distinct().collect())
+        landed_since = self._landed(self.landed).where(F.col("_day") >= F.lit(first))
+        kept = self.kept_by_day(landed_since.select(*raw_cols)).where(F.col("day_key") >= F.lit(first))
+        # The days to re-merge are the landed day partitions from the first one on (the kept
+        # changes hold a row for every day that has a landed row); reading the partition
+        # column alone reads no column data.
+        days = sorted(r[0] for r in landed_since.select("_day").distinct().collect())
         numbered = _number_days(kept, days)
         delete_cond, insert_cond = self.conditions
         segments = build_segments(base, numbered, delete_cond, insert_cond, order="snap")
