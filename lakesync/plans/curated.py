@@ -339,6 +339,40 @@ def snapshot_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def curated_table_profile(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Storage behind each live snapshot of the curated table: the kind of data folder it
+    reads ('full' or 'segments'), and that folder's files, bytes and stored rows.
+
+    A segments folder holds many snapshots, so they report the same storage.  The data
+    folders are few (one per commit that wrote data); they are scanned in one job through
+    Spark's hidden ``_metadata`` column, so file sizes come from the tasks, not the driver."""
+    store = run_history(spark, tables_dir, store_root)
+    commits = store.commits()
+    locations = sorted({c.location for c in commits})
+    scans = [spark.read.parquet(loc).select(F.lit(loc).alias("location"),
+                                            F.col("_metadata.file_path").alias("file"),
+                                            F.col("_metadata.file_size").alias("size")) for loc in locations]
+    files = scans[0]
+    for scan in scans[1:]:
+        files = files.unionByName(scan)
+    per_file = files.groupBy("location", "file").agg(F.count(F.lit(1)).alias("rows"), F.max("size").alias("bytes"))
+    per_folder = per_file.groupBy("location").agg(
+        F.count(F.lit(1)).cast("long").alias("files"),
+        F.sum("bytes").cast("long").alias("bytes"),
+        F.sum("rows").cast("long").alias("stored_rows"),
+    )
+    log = spark.createDataFrame([(c.snapshot, c.committed_at, c.operation, c.day_key, c.kind, c.location) for c in commits],
+                                "snapshot int, committed_at timestamp_ntz, operation string, day_key string, "
+                                "storage_kind string, location string")
+    # A folder whose files hold no rows yields nothing in the scan and reports zeros.
+    return log.join(per_folder, "location", "left").select(
+        "snapshot", "committed_at", "operation", "day_key", "storage_kind",
+        F.coalesce("files", F.lit(0)).cast("long").alias("files"),
+        F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes"),
+        F.coalesce("stored_rows", F.lit(0)).cast("long").alias("stored_rows"),
+    )
+
+
 def multiset_difference(a: DataFrame, b: DataFrame, a_label: str, b_label: str) -> DataFrame:
     """Rows whose multiplicity differs between ``a`` and ``b`` (NULLs equal), with ``side``
     (``a_label`` when ``a`` holds more copies) and ``copies`` (the absolute difference).
