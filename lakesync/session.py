@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+_written: dict[str, list[str]] = {}
 
 
 def _configured_root(spark: SparkSession) -> str | None:
@@ -21,21 +24,18 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write snapshots, logs and stream checkpoints under it, so every executor can
-    read what another one wrote.  The setting must be present; tests set their own.
+    read what another one wrote.  Only a local session, whose tasks all run on this
+    machine, gets a temporary folder when the setting is absent; any other raises.
     """
     root = _configured_root(spark)
     if not root:
-        raise RuntimeError(f"{CHECKPOINT_KEY} is not set; the jobs need a shared folder to write to")
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError(f"{CHECKPOINT_KEY} is not set; the jobs need a shared folder to write to")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lakesync-"))
+        root = _configured_root(spark)
     return root.rstrip("/")
 
 
-def ensure_shared_root(spark: SparkSession, default: str) -> str:
-    """Use ``default`` as the checkpoint folder only when the session names none."""
-    if not _configured_root(spark):
-        spark.sparkContext.setCheckpointDir(default)
-    return shared_root(spark)
-
-
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/lakesync/{purpose}-{uuid.uuid4().hex[:12]}"
@@ -65,4 +65,18 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    _written.setdefault(spark.sparkContext.applicationId, []).append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_intermediates(spark: SparkSession) -> int:
+    """Delete every table that ``materialize`` wrote in this application; returns how many.
+
+    Call it once the results that were built on them have been read or written.
+    """
+    paths = _written.pop(spark.sparkContext.applicationId, [])
+    jvm = spark.sparkContext._jvm
+    for path in paths:
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    return len(paths)
