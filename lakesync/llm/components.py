@@ -48,6 +48,42 @@ def star_components(links: DataFrame) -> DataFrame:
     return stars.union(stars.select("component", "component").distinct())
 
 
+def union_find(links: DataFrame) -> DataFrame:
+    """``(id, component)`` for every id in ``links(a, b)``: the smallest id it can reach.
+
+    A union-find forest kept as a table: each round hooks every root onto its smallest
+    linked root, halves all paths until they end at a root, and puts the roots in place of
+    the links' ends.  At least half of the linked roots vanish in a round.
+    """
+    links = links.where("a <> b")
+    left = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    parents = None
+    while not left.isEmpty():
+        hooks = materialize(left.groupBy("a").agg(F.min("b").alias("root")), "hooks")
+        while True:
+            above = hooks.select(F.col("a").alias("root"), F.col("root").alias("next"))
+            jumped = hooks.join(above, "root", "left")
+            hooks = materialize(jumped.select("a", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "hooks")
+            if hooks.where("moved").isEmpty():
+                break
+            hooks = hooks.select("a", "root")
+        hooks = hooks.select("a", "root")
+        if parents is None:
+            parents = hooks
+        else:
+            above = hooks.select(F.col("a").alias("root"), F.col("root").alias("next"))
+            parents = parents.join(above, "root", "left").select("a", F.coalesce("next", "root").alias("root")).union(hooks)
+        parents = materialize(parents.distinct(), "parents")
+        for end in ("a", "b"):
+            left = left.join(hooks.toDF(end, "root"), end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+        left = left.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+        left = materialize(left, "links")
+    if parents is None:
+        return left.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    found = parents.toDF("id", "component")
+    return found.union(found.select("component", "component").distinct())
+
+
 def link_buckets(
     buckets: DataFrame,
     confirm: Callable[[DataFrame], DataFrame],
