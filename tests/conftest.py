@@ -13,8 +13,6 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from lakesync.session import ensure_shared_root
-
 TABLES = [
     "event_dump", "op_changes", "envelope_changes", "change_lines", "object_listing",
     "catalog_partitions", "manifest_versions", "merge_runs",
@@ -37,7 +35,7 @@ def spark():
         .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
-    ensure_shared_root(session, tempfile.mkdtemp(prefix="lakesync-tests-"))
+    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lakesync-tests-"))
     yield session
     session.stop()
 
