@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.llm.batches import map_batches
+from lakesync.llm.labelled import held_out
 from lakesync.llm.text import Block, blocks, mix, span_hashes, words
-from lakesync.llm.toxicity import held_out
 from lakesync.session import materialize, table_path
 
 #: Counts up to here are discounted by Good-Turing estimates; higher ones are taken as they are.

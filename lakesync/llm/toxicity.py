@@ -10,10 +10,11 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.llm.batches import map_batches
+from lakesync.llm.labelled import held_out, labelled_texts
 from lakesync.session import table_path
 
 #: Look-alikes of Latin letters: digits and signs, Cyrillic, Greek. "l" is folded like "1".
@@ -92,17 +93,15 @@ def text_weight(text: str | None, lexicon: Lexicon) -> float:
     return float(np.log1p(1000 * total / (folded.count(" ") + 100))) if total else 0.0
 
 
-def _weighted(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Append ``weight double`` in place of ``text``."""
-    at = docs.columns.index("text")
+def _weights(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """``(weight, toxic)`` of ``docs(text, toxic)``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            weights = pa.array([text_weight(t.as_py(), lexicon) for t in batch.column(at)], pa.float64())
-            yield batch.set_column(at, "weight", weights)
+            weights = pa.array([text_weight(t.as_py(), lexicon) for t in batch.column(0)], pa.float64())
+            yield pa.RecordBatch.from_arrays([weights, batch.column(1)], ["weight", "toxic"])
 
-    schema = docs.select(*(F.lit(0.0).alias("weight") if c == "text" else c for c in docs.columns)).schema
-    return map_batches(docs, run, schema)
+    return map_batches(docs.select("text", "toxic"), run, "weight double, toxic int")
 
 
 def _stem_counts(docs: DataFrame) -> DataFrame:
@@ -130,11 +129,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: Sequence[str]
     chance gains no trust.  Rows with a NULL label or doc_id are left out.  Without toxic
     examples the lexicon is empty and every score is 0.
     """
-    labels = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    share = min(1.0, MOST_DOCUMENTS / max(1, labels.count()))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    picked = docs.select("doc_id", "text").join(labels.where(draw < share), "doc_id")
-    picked = picked.dropDuplicates(["text"]).select("text", "toxic", (F.pmod(F.xxhash64("text"), F.lit(4)) == 0).alias("fits"))
+    picked = labelled_texts(docs, labels, "toxic", MOST_DOCUMENTS)
+    picked = picked.select("text", "toxic", (F.pmod(F.xxhash64("text"), F.lit(4)) == 0).alias("fits"))
     picked = picked.persist()
     known = {r.toxic: r.n for r in picked.where("not fits").groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     toxic, clean = known.get(1, 0), known.get(0, 0)
@@ -149,7 +145,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: Sequence[str]
     stems = stems.where((share > chance) & (F.col("evidence") > EVIDENCE)).select("stem", odds.alias("weight"), "evidence")
     stems = stems.orderBy(F.desc("evidence"), F.desc(F.length("stem")), "stem").limit(MOST_STEMS).collect()
     lexicon = Lexicon(tuple((r.stem, r.weight) for r in stems), exceptions=tuple(exceptions))
-    fitted = _weighted(picked.where("fits").select("text", "toxic"), lexicon).collect()
+    fitted = _weights(picked.where("fits"), lexicon).collect()
     picked.unpersist()
     return Lexicon(lexicon.stems, *_fit_line([r.weight for r in fitted], [r.toxic for r in fitted]), tuple(exceptions))
 
@@ -166,22 +162,21 @@ def _fit_line(weights: list[float], toxic: list[int]) -> tuple[float, float]:
     return max(float(line[0]), 0.0), float(line[1])
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``docs`` with ``text`` replaced by ``score`` (0 to 1); NULL and empty texts hold no toxic word."""
-    docs = docs.drop("score", "weight")
-    weighted = _weighted(docs, lexicon)
-    return weighted.select(*(_score(lexicon).alias("score") if c == "weight" else c for c in weighted.columns))
-
+def with_toxicity(docs: DataFrame, lexicon: Lexicon, column: str = "score") -> DataFrame:
+    """``docs(text, ...)`` with a ``column`` from 0 to 1 appended; NULL and empty texts hold no toxic word.
 
-def _score(lexicon: Lexicon) -> Column:
-    if not lexicon.stems:
-        return F.lit(0.0)
-    return 1 / (1 + F.exp(-(F.lit(lexicon.slope) * F.col("weight") + F.lit(lexicon.intercept))))
+    A column of that name is replaced.
+    """
+    docs = docs.drop(column)
+    at = docs.columns.index("text")
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            weights = np.array([text_weight(t.as_py(), lexicon) for t in batch.column(at)], dtype=float)
+            scores = 1 / (1 + np.exp(-np.clip(lexicon.slope * weights + lexicon.intercept, -500, 500)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, column])
 
-def held_out(folds: int, fold_number: int) -> Column:
-    """Whether a document's fold, the CRC-32 of its id as text, is the one kept from learning."""
-    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds)) == fold_number, F.lit(False))
+    return map_batches(docs, run, docs.select("*", F.lit(0.0).alias(column)).schema)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,5 +184,5 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
     lexicon = learn_lexicon(docs, labels.where(~held_out(5, 0)))
-    scored = score_toxicity(docs, lexicon)
+    scored = with_toxicity(docs, lexicon)
     return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
