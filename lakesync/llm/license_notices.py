@@ -29,6 +29,8 @@ WINDOW_WORDS, STEP, PIECE_WORDS = 8, 4, 5
 #: Bands of one minimum each.  A piece of three words in a window shares two of seven shingles
 #: with it, which 32 bands miss once in 47,000 times; longer pieces are missed more rarely.
 BANDS = 32
+#: Characters of notices up to which their bands, about 400 bytes a character, go to every task whole.
+MOST_SENT_WHOLE = 100_000
 _NOT_WORDS = r"[^\p{L}\p{N}]+"
 
 
@@ -88,6 +90,8 @@ def find_notices(docs: DataFrame, notices: Mapping[str, str], percent: int = 80)
     # Every run of five words of a notice is a piece; its bands retrieve the windows that may hold it.
     pieces = _banded(_windows(rows, PIECE_WORDS, 1, "license"), PIECE_WORDS)
     pieces = pieces.select("band", "license", F.array_distinct("shingles").alias("piece"))
+    if sum(map(len, notices.values())) <= MOST_SENT_WHOLE:
+        pieces = F.broadcast(pieces)
     texts = docs.select("doc_id", _words(F.col("text")).alias("words")).where(F.size("words") > 1)
     windows = _banded(_windows(texts, WINDOW_WORDS, STEP, "doc_id"), WINDOW_WORDS)
     found = windows.join(pieces, "band").withColumn("shared", F.array_intersect("piece", "shingles"))
