@@ -101,10 +101,15 @@ def epoch_millis(ts) -> Column:
     return F.floor(micros / F.lit(1000)).cast("long")
 
 
+def strip(text) -> Column:
+    """Text without white space at its ends: spaces, tabs and line ends."""
+    return F.btrim(_col(text), F.lit(" \t\n\x0b\f\r"))
+
+
 def reads_as_number(text) -> Column:
     """True when text, surrounding white space ignored, reads as a decimal or scientific
     number; empty text and NULL read as no number."""
-    t = F.trim(_col(text))
+    t = strip(text)
     return F.coalesce(t.rlike(NUMBER_TEXT), F.lit(False))
 
 

@@ -151,14 +151,25 @@ def _feed_days(kept: DataFrame) -> list[str]:
     return sorted(r[0] for r in kept.select("day_key").distinct().collect())
 
 
-def _replay(spark, tables_dir, store, kept, conditions) -> DataFrame:
+def _replay(spark, tables_dir, store, feed, day_of, kept_by_day, conditions, days=None) -> DataFrame:
+    """Merge the days of ``feed`` (only ``days`` if given) not yet in ``store``, ascending.
+
+    Days are chosen on the feed itself, before the newest change per key is kept, so a feed
+    partitioned by day is read only for them.  A given day without changes is committed too."""
     _ensure_loaded(spark, tables_dir, store)
     logged = store.logged_days()
-    kept = kept.where(~F.col("day_key").isin(sorted(logged))) if logged else kept
+    if days is not None:
+        days = sorted(set(days) - logged)
+        if not days:
+            return store.read()
+        feed = feed.where(day_of.isin(days))
+    elif logged:
+        feed = feed.where(~day_of.isin(sorted(logged)))
+    kept = kept_by_day(feed)
     # The kept changes feed the day list and several branches of the fold; they are
     # computed once and written to the shared folder.
     kept = materialize(kept, "kept-changes")
-    days = _feed_days(kept)
+    days = days or _feed_days(kept)
     if not days:
         return store.read()
     numbered = _number_days(kept, days)
@@ -173,6 +184,12 @@ def _replay(spark, tables_dir, store, kept, conditions) -> DataFrame:
     return store.read()
 
 
+def merge_op_days(spark: SparkSession, tables_dir: str, store: SnapshotStore, days=None) -> DataFrame:
+    """Merge op-feed days (all, or the given ones) that ``store`` lacks, in ascending order."""
+    feed, day = read_table(spark, tables_dir, "op_changes"), day_key_from_parts("year", "month", "day")
+    return _replay(spark, tables_dir, store, feed, day, op_changes_by_day, op_feed_conditions(), days)
+
+
 def replay_op_feed(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Rebuild the curated table by merging every op-feed day in ascending order.
 
@@ -180,15 +197,14 @@ def replay_op_feed(spark: SparkSession, tables_dir: str, store_root: str | None
     are folded per key in a single plan rather than merged one table rewrite at a time.
     """
     store = open_store(spark, store_root)
-    kept = op_changes_by_day(read_table(spark, tables_dir, "op_changes"))
-    return _replay(spark, tables_dir, store, kept, op_feed_conditions())
+    return merge_op_days(spark, tables_dir, store)
 
 
 def replay_envelope_feed(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Rebuild the curated table by merging every zero-padded envelope-feed day in order."""
     store = open_store(spark, store_root)
-    kept = envelope_changes_by_day(read_table(spark, tables_dir, "envelope_changes"))
-    return _replay(spark, tables_dir, store, kept, envelope_feed_conditions())
+    feed, day = read_table(spark, tables_dir, "envelope_changes"), day_key_from_string_parts("year", "month", "day")
+    return _replay(spark, tables_dir, store, feed, day, envelope_changes_by_day, envelope_feed_conditions())
 
 
 def final_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -401,7 +417,8 @@ def restore_snapshot(spark: SparkSession, tables_dir: str, instant: str = "2022-
     """Commit the table as of ``instant`` as a new snapshot marked 'restore'; earlier
     snapshots stay readable."""
     store = run_history(spark, tables_dir, store_root)
-    store.commit(store.read_as_of(_ts(instant)), "restore", committed_at=_now())
+    restored = store.snapshot_as_of(_ts(instant)).snapshot
+    store.commit(store.read(restored), "restore", committed_at=_now(), restored=restored)
     return store.read()
 
 

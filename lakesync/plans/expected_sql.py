@@ -192,8 +192,8 @@ ORDER BY changes DESC, id LIMIT 10
 """
 
 # Envelope rows whose ticket status contradicts sold_out or __op.
-STATUS_CONTRADICTIONS = """
-WITH s AS (SELECT *, lower(trim(ticket_status)) AS st FROM envelope_changes)
+STATUS_CONTRADICTIONS = r"""
+WITH s AS (SELECT *, lower(regexp_replace(ticket_status, '^\s+|\s+$', '', 'g')) AS st FROM envelope_changes)
 SELECT id, __op, sold_out, ticket_status, year, month, day FROM s
 WHERE (st = 'sold_out' AND (sold_out IS NULL OR sold_out <> 1))
    OR (st = 'on_sale' AND (sold_out IS NULL OR sold_out <> 0))
@@ -224,7 +224,10 @@ broken AS (
   UNION ALL SELECT id, 'bad_change_time' FROM checked WHERE bad_change_time
   UNION ALL SELECT id, 'unpadded_partition' FROM checked WHERE unpadded_partition
 )
-SELECT rule, count(*) AS rows, count(DISTINCT id) AS ids FROM broken GROUP BY rule
+SELECT r.rule, count(b.rule) AS rows, count(DISTINCT b.id) AS ids
+FROM (VALUES ('null_id'), ('bad_op'), ('deleted_mismatch'), ('bad_start_time'), ('bad_change_time'),
+             ('unpadded_partition')) r(rule)
+LEFT JOIN broken b ON b.rule = r.rule GROUP BY r.rule
 """
 
 # Feed days holding a non-empty data file, with file count and bytes.

@@ -75,7 +75,7 @@ def feed_storage_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def detect_late_files(spark: SparkSession, tables_dir: str, grace_hours: float = 30) -> DataFrame:
     """Non-empty feed files last written more than ``grace_hours`` after their day began."""
     files = classify_objects(_listing(spark, tables_dir)).where(F.col("is_data"))
-    day_start = F.to_timestamp_ntz(F.col("day_key"), F.lit("yyyy-MM-dd"))
+    day_start = F.col("day_key").try_cast("date").cast("timestamp_ntz")
     hours = F.timestamp_diff("MICROSECOND", day_start, F.col("last_modified")) / F.lit(3_600_000_000.0)
     return files.select("key", "day_key", "last_modified", hours.alias("hours_late")).where(
         F.col("hours_late") > F.lit(float(grace_hours))

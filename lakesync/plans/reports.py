@@ -18,6 +18,7 @@ from lakesync.functions.expressions import (
     day_key_from_parts,
     epoch_millis,
     is_iso8601_datetime,
+    strip,
 )
 from lakesync.operators.merge import MatchedDelete, MatchedUpdate, NotMatchedInsert, merge, s, t
 from lakesync.operators.changes import day_filter_int, latest_per_key
@@ -55,7 +56,7 @@ def envelope_rules() -> list[tuple[str, Column]]:
 
 
 def validate_envelope_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per envelope rule: rows breaking it and their distinct non-null ids.  Rows breaking
+    """Per envelope rule: rows breaking it (0 if none does) and their distinct non-null ids.  Rows breaking
     any rule are written, with the list of their rules, to a quarantine table first."""
     apply_job_settings(spark)
     out_dir = out_dir or new_work_dir(spark, "envelope-quarantine")
@@ -63,15 +64,17 @@ def validate_envelope_changes(spark: SparkSession, tables_dir: str, out_dir: str
     checked = envelope.withColumn("broken_rules", _rules_array(envelope_rules()))
     checked.where(F.size("broken_rules") > 0).write.mode("errorifexists").parquet(out_dir)
     quarantined = spark.read.parquet(out_dir)
-    per_rule = quarantined.select("id", F.explode("broken_rules").alias("rule"))
-    return per_rule.groupBy("rule").agg(
-        F.count(F.lit(1)).cast("long").alias("rows"), F.countDistinct("id").cast("long").alias("ids")
+    per_rule = quarantined.select("id", F.explode("broken_rules").alias("rule")).groupBy("rule").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("id").alias("ids")
     )
+    rules = spark.createDataFrame([(name,) for name, _ in envelope_rules()], "rule string")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "ids")]
+    return rules.join(per_rule, "rule", "left").select("rule", *counts)
 
 
 def ticket_status_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Envelope rows whose trimmed, lower-cased ticket status contradicts sold_out or __op."""
-    status = F.lower(F.trim(F.col("ticket_status")))
+    status = F.lower(strip("ticket_status"))
     op = F.col("__op")
     sold = F.col("sold_out")
 
@@ -97,7 +100,7 @@ def late_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     day_key = day_key_from_parts("year", "month", "day")
     late = feed.select(
         "id", day_key.alias("day_key"),
-        F.datediff(day_key.cast("date"), F.to_date("cdc_timestamp")).alias("days_late"),
+        F.datediff(day_key.try_cast("date"), F.to_date("cdc_timestamp")).alias("days_late"),
     ).where(F.col("days_late") > 0)
     return late.groupBy("day_key", F.col("days_late").cast("int").alias("days_late")).agg(
         F.count(F.lit(1)).cast("long").alias("rows"), F.countDistinct("id").cast("long").alias("ids")

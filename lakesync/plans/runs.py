@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakesync.functions.expressions import day_key_from_parts
-from lakesync.plans.curated import _ensure_loaded, _replay, curated_table, op_changes_by_day, open_store
+from lakesync.plans.curated import _ensure_loaded, curated_table, merge_op_days, op_changes_by_day, open_store, run_history
 from lakesync.plans.partitions import discover_feed_days
 from lakesync.operators.replay import fold_replay, op_feed_conditions
 from lakesync.session import apply_job_settings, new_work_dir
@@ -104,19 +104,6 @@ def resume_unfinished_merges(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Syncs.
 
 
-def _merge_days(spark, tables_dir, store, days: list[str]):
-    """Merge the op-feed days ``days`` into ``store`` ascending, one snapshot per day."""
-    if not days:
-        return store.read()
-    kept = op_changes_by_day(read_table(spark, tables_dir, "op_changes")).where(F.col("day_key").isin(days))
-    _replay(spark, tables_dir, store, kept, op_feed_conditions())
-    # Days without any change are merged too: their commit records them as done.
-    logged = store.logged_days()
-    for day in sorted(d for d in days if d not in logged):
-        store.commit_unchanged("merge", day)
-    return store.read()
-
-
 def manifest_days_as_of(versions: DataFrame, instant: dt.datetime) -> DataFrame:
     """Days of the newest version with a body published at or before ``instant``."""
     parsed = manifest_days(versions).where(F.col("last_modified") <= F.lit(instant).cast("timestamp_ntz"))
@@ -134,8 +121,9 @@ def sync_new_days(spark: SparkSession, tables_dir: str, instant: str = "2022-09-
     _ensure_loaded(spark, tables_dir, store)
     listed = manifest_days_as_of(read_table(spark, tables_dir, "manifest_versions"), at)
     new = discover_feed_days(spark, tables_dir).select("day_key").join(listed, "day_key", "left_anti")
-    kept = op_changes_by_day(read_table(spark, tables_dir, "op_changes")).join(new, "day_key", "left_semi")
-    return _replay(spark, tables_dir, store, kept, op_feed_conditions())
+    # A row per day: the list prunes the feed's partitions.
+    changed = read_table(spark, tables_dir, "op_changes").select(day_key_from_parts("year", "month", "day").alias("day_key")).distinct()
+    return merge_op_days(spark, tables_dir, store, [r.day_key for r in new.join(changed, "day_key", "left_semi").collect()])
 
 
 def sync_new_days_table(spark: SparkSession, tables_dir: str, instant: str = "2022-09-15 00:00:00") -> DataFrame:
@@ -198,6 +186,7 @@ def sync_plan(spark: SparkSession, tables_dir: str, state_root: str | None = Non
     if unregister:
         doomed = catalog_rows(catalog.partitions()).where(integer_day().isin(unregister))
         catalog.unregister(doomed)
-    _ensure_loaded(spark, tables_dir, store)
-    _merge_days(spark, tables_dir, store, sorted(d for a, d in steps if a == "merge"))
+    # The table starts as the successful runs left it.
+    store = run_history(spark, tables_dir, store.root)
+    merge_op_days(spark, tables_dir, store, [d for a, d in steps if a == "merge"])
     return fixed

@@ -108,8 +108,8 @@ class PartitionCatalog:
         batch.coalesce(1).write.mode("append").parquet(self.events_path)
 
     def partitions(self) -> DataFrame:
-        """Current rows: the seed rows plus every later add, less later drops.  Seed rows keep
-        their copies; a logged event acts on all rows of its (table, values)."""
+        """Current rows: the seed rows plus every later add, less later drops.  The newest
+        event of a (table, values) decides, so adding a partition again corrects its location."""
         events = self._events()
         seed = self.seed.select("table_name", "partition_values", "location", "created_at")
         if events is None:
@@ -122,10 +122,7 @@ class PartitionCatalog:
         added = latest.where(F.col("_e.event") == "add").select(
             *keys, F.col("_e.location").alias("location"), F.col("_e.created_at").alias("created_at")
         )
-        # A seeded partition re-added keeps its seeded rows; an added one is a single row.
-        readded_seed = seed.join(added.select(*keys), keys, "left_semi")
-        new_only = added.join(seed.select(*keys).distinct(), keys, "left_anti")
-        return untouched.unionByName(readded_seed).unionByName(new_only)
+        return untouched.unionByName(added)
 
     def register(self, rows: DataFrame) -> None:
         """Add partitions (table_name, partition_values, location)."""

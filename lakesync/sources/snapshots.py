@@ -41,6 +41,7 @@ class Commit:
     kind: str
     location: str
     expired: bool
+    restored: int | None = None
 
 
 class SnapshotStore:
@@ -79,7 +80,7 @@ class SnapshotStore:
                 continue
             kind, location = r["location"].split(":", 1)
             c = Commit(r["snapshot_id"], r["committed_at"], r["operation"], r["day_key"], r["rows"], kind, location,
-                       r["snapshot_id"] in expired)
+                       r["snapshot_id"] in expired, int(r["note"]) if r["operation"] == "restore" else None)
             if include_expired or not c.expired:
                 out.append(c)
         return sorted(out, key=lambda c: c.snapshot)
@@ -91,7 +92,16 @@ class SnapshotStore:
         return self.spark.createDataFrame(rows, schema)
 
     def logged_days(self) -> set[str]:
-        return {c.day_key for c in self.commits(True) if c.day_key is not None and c.operation == "merge"}
+        """Days merged into the latest snapshot; a restore takes back those merged after what it restored."""
+        days: set[str] = set()
+        at: dict[int, set[str]] = {}
+        for c in self.commits(True):
+            if c.restored is not None:
+                days = at[c.restored]
+            elif c.operation == "merge" and c.day_key is not None:
+                days = days | {c.day_key}
+            at[c.snapshot] = days
+        return days
 
     def _append_log(self, entries: list[tuple]) -> None:
         frame = self.spark.createDataFrame(entries, LOAD_LOG)
@@ -111,14 +121,18 @@ class SnapshotStore:
         day_key: str | None = None,
         committed_at: dt.datetime | None = None,
         count_rows: bool = True,
+        restored: int | None = None,
     ) -> int:
-        """Write ``rows`` as the next snapshot and log it; returns the snapshot number."""
+        """Write ``rows`` as the next snapshot and log it; returns the snapshot number.
+
+        ``restored`` names the snapshot whose rows a 'restore' brings back."""
         snap = self.next_snapshot()
         location = f"{self.root}/data/{snap:06d}-{uuid.uuid4().hex[:8]}"
         rows.write.mode("errorifexists").parquet(location)
         n = self.spark.read.parquet(location).count() if count_rows else None
         when = committed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        self._append_log([(snap, when, operation, day_key, n, f"full:{location}", None, None)])
+        note = None if restored is None else str(restored)
+        self._append_log([(snap, when, operation, day_key, n, f"full:{location}", note, None)])
         return snap
 
     def commit_history(self, segments: DataFrame, commits: list[tuple[dt.datetime, str, str | None]],

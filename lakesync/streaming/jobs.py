@@ -28,7 +28,7 @@ from lakesync.operators.replay import envelope_feed_conditions, op_feed_conditio
 from lakesync.operators.text_lines import classify_lines, parsed_rows, rejected_lines
 from lakesync.plans.curated import _ensure_loaded, _number_days, envelope_changes_by_day, op_changes_by_day
 from lakesync.schemas import CHANGE_LINES, ENVELOPE_FEED, OBJECT_LISTING, OP_FEED
-from lakesync.session import apply_job_settings, new_work_dir
+from lakesync.session import apply_job_settings, is_folder, new_work_dir, table_path
 from lakesync.sources.listing import classify_objects
 from lakesync.sources.snapshots import SnapshotStore
 
@@ -45,12 +45,14 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_
     return reader.parquet(folder)
 
 
-def _source(tables_dir: str, source: str | None, pattern: str | None, table: str) -> tuple[str, str | None]:
-    """The folder and file pattern to stream: ``source`` when given, else the table's file
-    inside the tables folder."""
+def _source(spark: SparkSession, tables_dir: str, source: str | None, pattern: str | None,
+            table: str) -> tuple[str, str | None]:
+    """The folder and file pattern to stream: ``source`` when given, else the table's own
+    folder, or its single file inside the tables folder."""
     if source is not None:
         return source, pattern
-    return tables_dir, f"{table}.parquet"
+    path = table_path(tables_dir, table)
+    return (path, pattern) if is_folder(spark, path) else (tables_dir, f"{table}.parquet")
 
 
 def batch_folder(folder: str, batch_id: int) -> str:
@@ -171,7 +173,7 @@ def stream_apply_op_changes(spark: SparkSession, tables_dir: str, source: str |
     root = state_root or new_work_dir(spark, "stream-op")
     day = day_key_from_parts("year", "month", "day")
     job = StreamingMerge(spark, tables_dir, root, op_changes_by_day, day, op_feed_conditions(), OP_FEED)
-    return job.run(*_source(tables_dir, source, pattern, "op_changes"), files_per_batch)
+    return job.run(*_source(spark, tables_dir, source, pattern, "op_changes"), files_per_batch)
 
 
 def stream_apply_envelope_changes(spark: SparkSession, tables_dir: str, source: str | None = None, pattern: str | None = None,
@@ -183,7 +185,7 @@ def stream_apply_envelope_changes(spark: SparkSession, tables_dir: str, source:
     day = day_key_from_string_parts("year", "month", "day")
     job = StreamingMerge(spark, tables_dir, root, envelope_changes_by_day, day, envelope_feed_conditions(),
                          ENVELOPE_FEED)
-    return job.run(*_source(tables_dir, source, pattern, "envelope_changes"), files_per_batch)
+    return job.run(*_source(spark, tables_dir, source, pattern, "envelope_changes"), files_per_batch)
 
 
 # Running counts.
@@ -232,7 +234,7 @@ def stream_change_counts(spark: SparkSession, tables_dir: str, source: str | Non
                    .parquet(target).select("day_key").distinct().collect()]
         write_batch(_counts(read_state(touched)), f"{root}/updates", batch_id)
 
-    folder, glob = _source(tables_dir, source, pattern, "op_changes")
+    folder, glob = _source(spark, tables_dir, source, pattern, "op_changes")
     stream = file_stream(spark, folder, OP_FEED, files_per_batch, glob)
     run_to_end(stream.writeStream.foreachBatch(apply), f"{root}/checkpoint")
     return _counts(read_state())
@@ -251,7 +253,7 @@ def stream_new_feed_files(spark: SparkSession, tables_dir: str, source: str | No
     batch emits the days it changed, and the newest emission of a day is its value."""
     root = (state_root or new_work_dir(spark, "stream-files")).rstrip("/")
     apply_job_settings(spark)
-    folder, glob = _source(tables_dir, source, pattern, "object_listing")
+    folder, glob = _source(spark, tables_dir, source, pattern, "object_listing")
     listing = file_stream(spark, folder, OBJECT_LISTING, files_per_batch, glob)
     per_day = classify_objects(listing).where(F.col("is_data")).groupBy("day_key").agg(
         F.count(F.lit(1)).cast("long").alias("files"),
@@ -291,7 +293,7 @@ def stream_quarantine_bad_lines(spark: SparkSession, tables_dir: str, source: st
         write_batch(parsed_rows(lines), f"{root}/changes", batch_id)
         write_batch(rejected_lines(lines), f"{root}/quarantine", batch_id)
 
-    folder, glob = _source(tables_dir, source, pattern, "change_lines")
+    folder, glob = _source(spark, tables_dir, source, pattern, "change_lines")
     stream = file_stream(spark, folder, CHANGE_LINES, files_per_batch, glob)
     run_to_end(stream.writeStream.foreachBatch(apply), f"{root}/checkpoint")
     return read_batches(spark, f"{root}/quarantine", QUARANTINE)
@@ -317,7 +319,7 @@ def stream_latest_change_per_key(spark: SparkSession, tables_dir: str, source: s
     change moved.  The newest emission per id, by the same ordering, is the answer."""
     root = (state_root or new_work_dir(spark, "stream-latest")).rstrip("/")
     apply_job_settings(spark)
-    folder, glob = _source(tables_dir, source, pattern, "op_changes")
+    folder, glob = _source(spark, tables_dir, source, pattern, "op_changes")
     stream = file_stream(spark, folder, OP_FEED, files_per_batch, glob)
     newest = compact_changes(stream)
 

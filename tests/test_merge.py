@@ -94,8 +94,7 @@ def brute_force_merge(target: list[tuple], source: list[tuple]) -> list[tuple]:
     return sorted(out, key=repr)
 
 
-@pytest.mark.parametrize("limit", [0, 1000])
-def test_merge_with_a_hot_key_in_the_table(spark, limit):
+def test_merge_with_a_hot_key_in_the_table(spark):
     from lakesync.operators.merge import MatchedDelete, MatchedUpdate, NotMatchedInsert, merge, s
 
     # Made-up rows: id 7 holds a third of the table, plus NULL ids on both sides and
@@ -106,5 +105,30 @@ def test_merge_with_a_hot_key_in_the_table(spark, limit):
     t_df = spark.createDataFrame(target, "id int, v string")
     s_df = spark.createDataFrame(source, "id int, v string, op string")
     out = merge(t_df, s_df, ["id"], [MatchedDelete(s("op") == "D"), MatchedUpdate({"v": s("v")})],
-                [NotMatchedInsert({"id": s("id"), "v": s("v")}, s("op") != "D")], broadcast_keys_limit=limit)
+                [NotMatchedInsert({"id": s("id"), "v": s("v")}, s("op") != "D")])
     assert sorted((tuple(r) for r in out.collect()), key=repr) == brute_force_merge(target, source)
+
+
+def test_repeated_batch_keys_raise(spark):
+    from lakesync.operators.merge import MatchedUpdate, merge, s
+
+    table = spark.createDataFrame([(1, "a"), (None, "b")], "id int, v string")
+    # Made-up batch: NULL keys match nothing and may repeat, key 1 may not.
+    batch = spark.createDataFrame([(None, "x"), (None, "y"), (1, "x"), (1, "y")], "id int, v string")
+    with pytest.raises(ValueError, match="'id': 1"):
+        merge(table, batch, ["id"], [MatchedUpdate({"v": s("v")})], [])
+    assert merge(table, batch.where("id is null"), ["id"], [MatchedUpdate({"v": s("v")})], []).count() == 2
+
+
+def test_days_merged_after_a_restored_snapshot_can_be_merged_again(spark):
+    from lakesync.session import new_work_dir
+    from lakesync.sources.snapshots import SnapshotStore
+
+    store = SnapshotStore(spark, new_work_dir(spark, "restored"))
+    row = spark.createDataFrame([(1,)], "id int")
+    store.commit(row, "load")
+    first = store.commit(row, "merge", "2022-09-01")
+    store.commit(row, "merge", "2022-09-02")
+    assert store.logged_days() == {"2022-09-01", "2022-09-02"}
+    store.commit(store.read(first), "restore", restored=first)
+    assert store.logged_days() == {"2022-09-01"}

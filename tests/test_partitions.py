@@ -6,6 +6,8 @@ import tempfile
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from conftest import assert_same_rows, rows_of, sql_rows
 from lakesync.plans import expected_sql as q
 from lakesync.plans import partitions
@@ -48,3 +50,24 @@ def test_publish_manifest(spark, which, request):
 def test_listing_reports(spark, which, name, job, sql, request):
     tables = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables), tables, sql)
+
+
+def test_a_partition_added_again_takes_its_new_location(spark):
+    from lakesync.session import new_work_dir
+    from lakesync.sources.catalog import PartitionCatalog
+
+    # Made-up catalog: one partition points at the wrong folder.
+    seed = spark.sql("SELECT 't' AS table_name, '2022-09-22' AS partition_values, 'wrong' AS location, "
+                     "TIMESTAMP_NTZ '2022-09-22 00:00:00' AS created_at")
+    catalog = PartitionCatalog(spark, new_work_dir(spark, "catalog"), seed)
+    catalog.unregister(seed)
+    assert catalog.partitions().count() == 0
+    catalog.register(seed.withColumn("location", F.lit("right")).drop("created_at"))
+    assert [r.location for r in catalog.partitions().collect()] == ["right"]
+
+
+def test_white_space_around_numbers_is_ignored(spark):
+    from lakesync.functions.expressions import reads_as_number
+
+    texts = spark.createDataFrame([("\t12.5\r\n", True), (" 7 ", True), ("1 2", False), ("", False), (None, False)], "x string, n boolean")
+    assert texts.where(reads_as_number("x") != F.col("n")).count() == 0

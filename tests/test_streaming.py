@@ -119,3 +119,14 @@ def test_stream_new_feed_files_equals_discovery(spark, tiny):
                                          "count(*) AS files, sum(size) AS bytes, min(last_modified), max(last_modified)")
     sql = sql.replace("SELECT key, size,", "SELECT key, size, last_modified,")
     assert_same_rows(got, tiny, sql)
+
+
+@pytest.mark.parametrize("days", [(), ("year", "month", "day")])
+def test_streams_read_tables_stored_as_folders(spark, tiny, days):
+    """A table of part files, also in folders by day, streams like the single file."""
+    from lakesync.plans.curated import compact_change_log
+
+    root = tempfile.mkdtemp(prefix="folders-")
+    feed = spark.read.parquet(f"{tiny}/op_changes.parquet")
+    feed.repartition(5).write.partitionBy(*days).parquet(f"{root}/op_changes.parquet")
+    assert rows_of(jobs.stream_latest_change_per_key(spark, root)) == rows_of(compact_change_log(spark, tiny))
