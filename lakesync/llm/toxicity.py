@@ -127,7 +127,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: Sequence[str]
     Equal texts count once.  Three quarters of at most ``MOST_DOCUMENTS`` labelled documents, picked by
     a hash, give the stems; the last quarter fits the score, so that a stem which is toxic by
     chance gains no trust.  Rows with a NULL label or doc_id are left out.  Without toxic
-    examples the lexicon is empty and every score is 0.
+    examples the lexicon is empty and every score practically 0.
     """
     picked = labelled_texts(docs, labels, "toxic", MOST_DOCUMENTS)
     picked = picked.select("text", "toxic", (F.pmod(F.xxhash64("text"), F.lit(4)) == 0).alias("fits"))
