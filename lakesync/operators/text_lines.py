@@ -46,8 +46,10 @@ def _typed(text: Column, data_type: DataType) -> Column:
     raise ValueError(f"no text reading for {name}")
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every stored line with ``status`` and the ten typed fields (NULL unless parsed)."""
+def classify_lines(lines: DataFrame, header: str | None = HEADER) -> DataFrame:
+    """Every stored line with ``status`` and the ten typed fields (NULL unless parsed).
+
+    Blank lines and those equal to ``header``, if there is one, are skipped."""
     cleaned = clean_text_line(F.col("line"))
     fields = F.split(cleaned, ",", -1)
     staged = lines.select(*LINE_COLUMNS, "line", cleaned.alias("_clean"), fields.alias("_f"))
@@ -57,7 +59,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         value = _typed(text, field.dataType)
         typed.append((field.name, value))
         bad = bad | ((text != "") & value.isNull())
-    skip = F.col("_clean").rlike(r"^\s*$") | (F.col("_clean") == F.lit(HEADER))
+    skip = F.col("_clean").rlike(r"^\s*$")
+    if header is not None:
+        skip = skip | (F.col("_clean") == F.lit(header))
     ten = F.size("_f") == 10
     status = (
         F.when(skip, "skip").when(~ten, "field_count").when(bad, "bad_value").otherwise("ok")

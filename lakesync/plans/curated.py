@@ -27,6 +27,7 @@ from lakesync.operators.changes import (
 from lakesync.operators.history import build_segments, row_value_intervals, snapshot_counts
 from lakesync.operators.merge import merge_envelope_changes, merge_op_changes
 from lakesync.operators.replay import classify_changes, envelope_feed_conditions, op_feed_conditions
+from lakesync.operators.text_lines import classify_lines, parsed_rows
 from lakesync.schemas import CURATED_COLUMNS
 from lakesync.session import apply_job_settings, materialize, new_work_dir
 from lakesync.sources.snapshots import SnapshotStore
@@ -73,6 +74,22 @@ def load_full_dump(spark: SparkSession, tables_dir: str, store_root: str | None
     return store.read()
 
 
+def load_full_dump_csv(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load the full-load dump from its headerless text lines as the curated table's first snapshot.
+
+    Every line with ten fields is a row, fields that cannot be read being NULL.  Other lines
+    are set aside, as stored, in the store's ``rejected-lines`` folder.
+    """
+    store = open_store(spark, store_root)
+    if not store.commits(include_expired=True):
+        lines = read_table(spark, tables_dir, "dump_lines").withColumn("partition_date", F.lit(None).cast("string"))
+        staged = classify_lines(lines, header=None)
+        rejected = staged.where(F.col("status") == "field_count").select("file_name", "line_no", "line")
+        rejected.write.mode("append").parquet(f"{store.root}/rejected-lines")
+        store.commit(curate(parsed_rows(staged)), "load")
+    return store.read()
+
+
 def merge_op_day(
     spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, store_root: str | None = None
 ) -> DataFrame:

@@ -555,3 +555,10 @@ TEXT_PARTITION_ROWS = PARSED_LINES.replace(
                   AND starts_with(c.location, 'objstore://cdc-landing/')
                   AND starts_with(change_lines.file_name, substr(c.location, length('objstore://cdc-landing/') + 1)))
 ),""", 1).replace("SELECT file_name, line_no, partition_date, op,", "SELECT file_name, line_no, '{day}' AS partition_date, op,", 1)
+
+# The curated table as loaded from the dump's text lines.
+CURATED_FROM_LINES = f"""
+SELECT id, sport_type_name, home_team_id, away_team_id, CAST(location_id AS INT) AS location_id, start_date_time,
+       start_date, CAST(sold_out AS INT) AS sold_out
+FROM ({PARSED_LINES.replace("FROM change_lines", "FROM (SELECT *, NULL AS partition_date FROM dump_lines)")})
+"""

@@ -192,7 +192,10 @@ LOAD_LOG = StructType(
     ]
 )
 
+DUMP_LINES = StructType([StructField("file_name", StringType()), StructField("line_no", LongType()), StructField("line", StringType())])
+
 TABLE_SCHEMAS = {
+    "dump_lines": DUMP_LINES,
     "event_dump": FULL_LOAD,
     "op_changes": OP_FEED,
     "envelope_changes": ENVELOPE_FEED,

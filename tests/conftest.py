@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = [
-    "event_dump", "op_changes", "envelope_changes", "change_lines", "object_listing",
+    "event_dump", "op_changes", "envelope_changes", "change_lines", "dump_lines", "object_listing",
     "catalog_partitions", "manifest_versions", "merge_runs",
 ]
 

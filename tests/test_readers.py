@@ -94,3 +94,15 @@ def test_merge_with_custom_clauses(spark, which, request):
     tables = request.getfixturevalue(which)
     assert_same_rows(reports.merge_with_custom_clauses(spark, tables, "2022-09-05"), tables,
                      q.CUSTOM_CLAUSE_MERGE.format(y=2022, m=9, d=5))
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_dump_loads_from_its_text_lines(spark, which, request):
+    from lakesync.plans import curated, expected_sql
+    from lakesync.session import new_work_dir
+
+    tables, root = request.getfixturevalue(which), new_work_dir(spark, "from-lines")
+    assert_same_rows(curated.load_full_dump_csv(spark, tables, root), tables, expected_sql.CURATED_FROM_LINES)
+    (short,) = sql_rows(tables, "SELECT count(*) FROM dump_lines WHERE trim(line, chr(13) || ' ' || chr(65279)) <> '' "
+                                "AND len(string_split(line, ',')) <> 10")
+    assert spark.read.parquet(f"{root}/rejected-lines").count() == short[0]
