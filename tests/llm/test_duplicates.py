@@ -64,7 +64,7 @@ def test_line_groups_keep_their_first_line(spark):
     docs += [(104, docs[-1][1] + " tail")]
 
     def shingles(line):
-        return {line[i : i + 10] for i in range(max(1, len(line) - 9))}
+        return {line[i : i + 5] for i in range(len(line) - 4)} if len(line) >= 10 else {line}
 
     places = [(i if i is not None else 10**6, n, x.strip(" \t\r").lower()) for i, t in docs if t for n, x in enumerate(t.split("\n"))]
     sets = {x: shingles(x) for _, _, x in places if x}
@@ -89,6 +89,17 @@ def test_line_groups_keep_their_first_line(spark):
     assert remove_repeated_lines(table.limit(0)).count() == 0
 
 
+def test_one_changed_character_links_short_lines(spark):
+    rng = random.Random(4)
+    lines = [made_up_text(rng, 30)[:n].replace(" ", "_") for n in range(50, 91) for _ in range(5)]
+    docs = list(enumerate(lines))
+    for i, line in docs[: len(lines)]:
+        at = rng.randrange(10, len(line) - 10)
+        docs.append((1000 + i, f"{line[:at]}#{line[at + 1 :]}"))
+    found = {r.doc_id: r.n_removed for r in remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert found == {i: int(i >= 1000) for i, _ in docs}
+
+
 def test_near_copies_agree_with_brute_force(spark):
     rng = random.Random(2)
     base = [made_up_text(rng, rng.randint(1, 80)) for _ in range(25)]
