@@ -100,6 +100,18 @@ def test_one_changed_character_links_short_lines(spark):
     assert found == {i: int(i >= 1000) for i, _ in docs}
 
 
+def test_rows_without_their_own_doc_id_keep_unique_lines(spark):
+    docs = [(1, "shared line"), (None, "shared line\nfirst"), (None, "only here\nsecond"), (None, "only here\nthird")]
+    docs += [(2, "shared line\nfourth"), (2, "fifth\nsixth"), (2, "fifth\nsixth"), (-3, "seventh"), (None, None)]
+    found = remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    lines = sorted((r.doc_id or 0, line) for r in found for line in (r.text or "").split("\n") if line)
+    assert lines == [
+        (-3, "seventh"), (0, "first"), (0, "only here"), (0, "second"), (0, "third"),
+        (1, "shared line"), (2, "fifth"), (2, "fourth"), (2, "sixth"),
+    ]
+    assert sum(r.n_lines - r.n_removed for r in found) == len(lines)
+
+
 def test_near_copies_agree_with_brute_force(spark):
     rng = random.Random(2)
     base = [made_up_text(rng, rng.randint(1, 80)) for _ in range(25)]
