@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 
 from lakesync.session import table_path
 
-#: Opening words of widespread license notices.
+#: Opening words of widespread license notices; in brackets the words that tell a license from similar ones.
 NOTICES = {
     "All rights reserved": "All rights reserved.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
+    "Apache-2.0": "Licensed under the [Apache License, Version 2].0",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL-3.0": "licensed under the GNU General Public License, version 3",
-    "GPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
-    "MIT": "Released under the MIT License",
+    "CC-BY-4.0": "Licensed under [CC BY 4].0",
+    "CC-BY-NC-4.0": "Licensed under [CC BY-NC 4].0",
+    "CC-BY-SA-4.0": "Licensed under [CC BY-SA 4].0",
+    "GPL-3.0": "licensed under the [GNU General Public License, version 3]",
+    "GPL": "This program is free software: you can redistribute it and/or modify it under the terms of the [GNU General Public License]",
+    "ISC": "Permission to use, copy, modify, and/or distribute [this software for any purpose] with or without fee is hereby granted",
+    "MIT": "Released under the [MIT License]",
     "MIT (full text)": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the [Mozilla Public License], v. [2.0]",
 }
 #: Windows of 8 words every 4 words hold every run of 5 words whole; notices are cut into such runs.
 WINDOW_WORDS, STEP, PIECE_WORDS = 8, 4, 5
@@ -80,28 +80,39 @@ def find_notices(docs: DataFrame, notices: Mapping[str, str], percent: int = 80)
     """Which of the ``notices`` (name: text, two words at least) occur in ``docs(doc_id, text)``.
 
     Returns ``doc_id, license, containment, first_word``: the share of the notice's distinct
-    two-word shingles found, at least ``percent`` hundredths, and about where it begins.  Case,
-    punctuation and line ends do not matter.  Shingles count where at least half of those of
-    five consecutive words of the notice stand together.  Texts that are NULL or hold no two
+    two-word shingles found close together, at least ``percent`` hundredths, and about where it
+    begins.  Phrases that a notice has in [brackets] must be there whole.  Case, punctuation and
+    line ends do not matter.  Shingles count where at least half of those of five consecutive
+    words of the notice stand together.  Texts that are NULL or hold no two
     words have no notices; rows that repeat a doc_id are one document, as are those without.
     """
     spark = docs.sparkSession
-    rows = spark.createDataFrame(list(notices.items()), "license string, text string").select("license", _words(F.col("text")).alias("words"))
+    given = spark.createDataFrame(list(notices.items()), "license string, text string")
+    phrases = given.select("license", F.explode(F.expr(r"regexp_extract_all(text, '\\[([^\\]]+)\\]', 1)")).alias("text"))
+    phrases = _windows(phrases.select("license", _words(F.col("text")).alias("words")), 2, 1, "license")
+    telling = phrases.groupBy("license").agg(F.collect_set("s0").alias("telling"))
+    rows = given.select("license", _words(F.col("text")).alias("words")).join(telling, "license", "left")
+    # A notice lies whole within two stretches of this many words, wherever it begins.
+    rows = rows.select("license", "words", F.coalesce("telling", F.array().cast("array<long>")).alias("telling"), (F.size("words") + WINDOW_WORDS).alias("stretch"))
     # Every run of five words of a notice is a piece; its bands retrieve the windows that may hold it.
-    pieces = _banded(_windows(rows, PIECE_WORDS, 1, "license"), PIECE_WORDS)
-    pieces = pieces.select("band", "license", F.array_distinct("shingles").alias("piece"))
+    pieces = _banded(_windows(rows, PIECE_WORDS, 1, "license", "telling", "stretch"), PIECE_WORDS)
+    pieces = pieces.select("band", "license", "telling", "stretch", F.array_distinct("shingles").alias("piece"))
     if sum(map(len, notices.values())) <= MOST_SENT_WHOLE:
         pieces = F.broadcast(pieces)
     texts = docs.select("doc_id", _words(F.col("text")).alias("words")).where(F.size("words") > 1)
     windows = _banded(_windows(texts, WINDOW_WORDS, STEP, "doc_id"), WINDOW_WORDS)
     found = windows.join(pieces, "band").withColumn("shared", F.array_intersect("piece", "shingles"))
     found = found.where(2 * F.size("shared") >= F.size("piece"))
-    found = found.select("doc_id", "license", (F.col("at") * STEP).alias("word"), F.explode("shared").alias("shingle"))
-    found = found.groupBy("doc_id", "license", "shingle").agg(F.min("word").alias("word"))
-    found = found.groupBy("doc_id", "license").agg(F.count("*").alias("n"), F.min("word").alias("first_word"))
-    sizes = _windows(rows, 2, 1, "license").groupBy("license").agg(F.count_distinct("s0").alias("size"))
-    found = found.join(sizes, "license").where(100 * F.col("n") >= percent * F.col("size"))
-    return found.select("doc_id", "license", (F.col("n") / F.col("size")).alias("containment"), F.col("first_word").cast("long").alias("first_word"))
+    found = found.select("doc_id", "license", "telling", "stretch", (F.col("at") * STEP).alias("word"), F.explode("shared").alias("shingle"))
+    stretch = F.floor(F.col("word") / F.col("stretch"))
+    tells = F.array_contains("telling", F.col("shingle")).cast("int").alias("tells")
+    found = found.select("doc_id", "license", "shingle", "word", tells, F.explode(F.array(stretch - 1, stretch)).alias("place"))
+    found = found.groupBy("doc_id", "license", "place", "shingle").agg(F.min("word").alias("word"), F.max("tells").alias("tells"))
+    found = found.groupBy("doc_id", "license", "place").agg(F.count("*").alias("n"), F.sum("tells").alias("tells"), F.min("word").alias("word"))
+    sizes = _windows(rows, 2, 1, "license", "telling").groupBy("license").agg(F.count_distinct("s0").alias("size"), F.max(F.size("telling")).alias("telling"))
+    found = found.join(sizes, "license").where((100 * F.col("n") >= percent * F.col("size")) & (F.col("tells") == F.col("telling")))
+    found = found.groupBy("doc_id", "license").agg(F.max(F.col("n") / F.col("size")).alias("containment"), F.min("word").cast("long").alias("first_word"))
+    return found.select("doc_id", "license", "containment", "first_word")
 
 
 def document_notices(spark: SparkSession, tables_dir: str) -> DataFrame:

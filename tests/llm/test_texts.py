@@ -59,13 +59,28 @@ def test_language_model_is_normalised(spark):
 def test_notices_are_found_in_other_layouts(spark):
     plain = made_up_texts(20)
     hidden = {i: name for i, name in enumerate(NOTICES)}
-    docs = [(i, f"{plain[i]}\n* {NOTICES[name].upper().replace(' ', chr(10), 2)}\n{plain[i]}") for i, name in hidden.items()]
+    docs = [(i, f"{plain[i]}\n* {re.sub(r'[][]', '', NOTICES[name]).upper().replace(' ', chr(10), 2)}\n{plain[i]}") for i, name in hidden.items()]
     docs += [(100 + i, t) for i, t in enumerate([*plain, None, "", "all", "rights"])]
     found = find_notices(spark.createDataFrame(docs, "doc_id long, text string"), NOTICES).collect()
-    assert {(i, name) for i, name in hidden.items()} <= {(r.doc_id, r.license) for r in found}
+    assert sorted((r.doc_id, r.license) for r in found) == sorted(hidden.items())
     assert all(r.doc_id < 100 and r.containment >= 0.8 for r in found)
 
 
+def test_similar_licenses_are_told_apart(spark):
+    lesser = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"
+    texts = {
+        "Licensed under the CC BY 4.0": {"CC-BY-4.0"},
+        "Licensed under CC BY-ND 4.0": set(),
+        "Licensed under CC BY-NC 4.0" + " word" * 90 + " Licensed under CC BY 4.0": {"CC-BY-NC-4.0", "CC-BY-4.0"},
+        "Licensed under the GNU General Public License, version 1": set(),
+        lesser + " word" * 90 + " compare the GNU General Public License": set(),
+    }
+    known = {name: text for name, text in NOTICES.items() if not name.startswith("LGPL")}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in find_notices(docs, known).collect()}
+    assert found == {(i, name) for i, names in enumerate(texts.values()) for name in names}
+
+
 def test_tokens_equal_the_library_and_decode(spark):
     texts = [None, "", " ", "  two  spaces ", "Ähre\n\n日本語 🙂", "a" * 5000, "▁x", "x1y2 <s> </s>", *made_up_texts(30)]
     library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
