@@ -11,18 +11,26 @@ from lakesync.session import table_path
 
 #: Opening words of widespread license notices; in brackets the words that tell a license from similar ones.
 NOTICES = {
+    "AGPL": "This program is free software: you can redistribute it and/or modify it under the terms of the [GNU Affero General Public License]",
     "All rights reserved": "All rights reserved.",
     "Apache-2.0": "Licensed under the [Apache License, Version 2].0",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted",
+    "BSL-1.0": "Distributed under the [Boost Software License], Version 1.0",
     "CC-BY-4.0": "Licensed under [CC BY 4].0",
     "CC-BY-NC-4.0": "Licensed under [CC BY-NC 4].0",
     "CC-BY-SA-4.0": "Licensed under [CC BY-SA 4].0",
+    "CC0-1.0": "has dedicated the work to the public domain by waiving all of his or her rights to the work worldwide under copyright law",
+    "EPL-2.0": "made available under the terms of the [Eclipse Public License] v. [2.0]",
+    "GPL-2.0": "licensed under the [GNU General Public License, version 2]",
     "GPL-3.0": "licensed under the [GNU General Public License, version 3]",
     "GPL": "This program is free software: you can redistribute it and/or modify it under the terms of the [GNU General Public License]",
     "ISC": "Permission to use, copy, modify, and/or distribute [this software for any purpose] with or without fee is hereby granted",
+    "LGPL": "This program is free software: you can redistribute it and/or modify it under the terms of the [GNU Lesser General Public License]",
     "MIT": "Released under the [MIT License]",
     "MIT (full text)": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     "MPL-2.0": "This Source Code Form is subject to the terms of the [Mozilla Public License], v. [2.0]",
+    "Unlicense": "This is free and unencumbered software released into the public domain",
+    "Zlib": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software",
 }
 #: Windows of 8 words every 4 words hold every run of 5 words whole; notices are cut into such runs.
 WINDOW_WORDS, STEP, PIECE_WORDS = 8, 4, 5

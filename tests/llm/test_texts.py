@@ -81,6 +81,20 @@ def test_similar_licenses_are_told_apart(spark):
     assert found == {(i, name) for i, names in enumerate(texts.values()) for name in names}
 
 
+def test_widespread_licenses_are_known(spark):
+    free = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU"
+    texts = {
+        "LGPL": f"{free} Lesser General Public License as published by the Free Software Foundation",
+        "AGPL": f"{free} Affero General Public License as published by the Free Software Foundation",
+        "GPL-2.0": "This file is licensed under the GNU General Public License, version 2.",
+        "EPL-2.0": "The accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "BSL-1.0": "Distributed under the Boost Software License, Version 1.0. (See accompanying file)",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    assert sorted((r.doc_id, r.license) for r in find_notices(docs, NOTICES).collect()) == list(enumerate(texts))
+
+
 def test_tokens_equal_the_library_and_decode(spark):
     texts = [None, "", " ", "  two  spaces ", "Ähre\n\n日本語 🙂", "a" * 5000, "▁x", "x1y2 <s> </s>", *made_up_texts(30)]
     library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
