@@ -47,6 +47,13 @@ def test_sources_meet_their_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_near_dedup_keeps_different_texts_of_one_doc_id(spark):
+    one, two = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
+    docs = [(7, one), (7, two), (7, two), (3, one), (5, ""), (5, ""), (6, ""), (None, one)]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(docs, "doc_id long, text string"), "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, one), (3, one), (5, ""), (6, ""), (7, two)]
+
+
 def test_pipeline_keeps_clean_documents(spark):
     words = [f"w{i}" for i in range(500)]
     rng = np.random.default_rng(9)
