@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.llm.batches import map_batches
@@ -29,6 +29,7 @@ MOST_DOCUMENTS = 3000
 LANDMARKS = 160
 RIDGE = 1e-3
 UNKNOWN = "und"
+_LETTER = r"text rlike r'\p{L}'"
 _BATCH = 64
 _CHUNK = 1 << 20
 
@@ -70,10 +71,10 @@ class LanguageModel:
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(lang, place, text) to (lang, place, packed n-grams)."""
+    """(lang, draw, text) to (lang, draw, packed n-grams)."""
     for batch in batches:
         packed = [np.packbits(ngrams_present(text.as_py())).tobytes() for text in batch.column(2)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(packed, pa.binary())], ["lang", "place", "ngrams"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(packed, pa.binary())], ["lang", "draw", "ngrams"])
 
 
 def learn_languages(docs: DataFrame, most: int = MOST_DOCUMENTS, landmarks: int = LANDMARKS) -> LanguageModel:
@@ -83,19 +84,23 @@ def learn_languages(docs: DataFrame, most: int = MOST_DOCUMENTS, landmarks: int
     of one language count once.  Only their packed n-grams (8 kB each) leave the tasks.  Texts without a letter teach nothing.
     Without any text to learn from, the model knows no language.
     """
-    known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("draw"))
-    # Texts are chosen by their hashes alone: only the chosen ones are gathered.
-    draws = known.select("lang", "draw").distinct()
-    languages = draws.select("lang").distinct().count()
-    each = max(2, most // max(1, languages))
-    draws = draws.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw"))).where(F.col("place") <= each)
-    picked = known.join(F.broadcast(draws), ["lang", "draw"]).select("lang", "place", "text")
-    rows = map_batches(picked, _profiles, "lang string, place int, ngrams binary").dropDuplicates(["lang", "place"]).toArrow().to_pylist()
+    known = docs.where("lang is not null").where(_LETTER).select("lang", F.xxhash64("text").alias("draw"))
+    # Each language's texts are drawn by their hashes, at a rate that its number of texts gives.
+    counts = known.distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
+    each = max(2, most // max(1, counts.count()))
+    drawn = F.pmod("draw", F.lit(1 << 30)) * F.col("texts") < each * (1 << 30)
+    picked = docs.select("lang", "text", F.xxhash64("text").alias("draw")).join(F.broadcast(counts), "lang").where(drawn)
+    picked = picked.where(_LETTER).groupBy("lang", "draw").agg(F.min("text").alias("text"))
+    rows = map_batches(picked, _profiles, "lang string, draw long, ngrams binary").toArrow().to_pylist()
+    order = {lang: 0 for lang in sorted({r["lang"] for r in rows})}
+    for r in sorted(rows, key=lambda r: r["draw"]):
+        r["place"] = order[r["lang"]]
+        order[r["lang"]] += 1
     rows.sort(key=lambda r: (r["place"], r["lang"]))
     if not rows:
         nothing = np.zeros((0, 0), dtype=np.float32)
         return LanguageModel([], np.zeros(0, dtype=np.int64), nothing, nothing)
-    names = sorted({r["lang"] for r in rows})
+    names = list(order)
     present = np.stack([np.unpackbits(np.frombuffer(r["ngrams"], dtype=np.uint8)) for r in rows]).astype(bool)
     marks = present[:landmarks]
     columns = np.flatnonzero(marks.any(axis=0))
