@@ -32,9 +32,10 @@ BYTE_FILE = "byte_bpe_50k.json"
 #: Bytes of a long text that one entry of the state vector merges.
 STRETCH = 1024
 #: Texts are tokenized in blocks of about this many characters.
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 19
 #: Stretches of text whose ids a worker keeps; a full table is emptied.
-KEPT_STRETCHES = 600_000
+KEPT_STRETCHES = 200_000
+_AT_ONCE = 5_000
 
 # Characters with the property White_Space.
 _WHITE = r"\t-\r \x85\xa0  -     　"
@@ -80,6 +81,13 @@ class TokenPairs(dict):
             self.changed.clear()
         cut = [_UNITS.findall(text) for text in texts]
         new = [unit for unit in set().union(*cut) if unit not in self]
+        for begin in range(0, len(new), _AT_ONCE):
+            self._learn(new[begin : begin + _AT_ONCE])
+        packed = [[self[unit] for unit in units] for units in cut]
+        sides = ([np.frombuffer(b"".join([pair[side] for pair in units]), dtype=np.int32) for units in packed] for side in (0, 1))
+        return *sides, [self.changed.isdisjoint(units) for units in cut]
+
+    def _learn(self, new: list[str]) -> None:
         a = self.a.encode_batch_fast(new, add_special_tokens=False)
         b = self.b.encode([unit[1:] for unit in new], num_threads=1)  # the piece model adds the space
         for unit, a_ids, b_ids in zip(new, (found.ids for found in a), b):
@@ -88,9 +96,6 @@ class TokenPairs(dict):
             data = unit.encode("utf-8", "surrogatepass")
             if b"".join([self.a_surface[i] for i in a_ids]) != data or len(unit) > 1 and b"".join([self.b_surface[i] for i in b_ids]) != data:
                 self.changed.add(unit)
-        packed = [[self[unit] for unit in units] for units in cut]
-        sides = ([np.frombuffer(b"".join([pair[side] for pair in units]), dtype=np.int32) for units in packed] for side in (0, 1))
-        return *sides, [self.changed.isdisjoint(units) for units in cut]
 
 
 def common_ends(a_ends: np.ndarray, b_ends: np.ndarray, text_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
