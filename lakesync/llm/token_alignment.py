@@ -32,10 +32,11 @@ BYTE_FILE = "byte_bpe_50k.json"
 #: Bytes of a long text that one entry of the state vector merges.
 STRETCH = 1024
 #: Texts are tokenized in blocks of about this many characters.
-BLOCK_CHARS = 1 << 19
-#: Stretches of text whose ids a worker keeps; a full table is emptied.
-KEPT_STRETCHES = 200_000
-_AT_ONCE = 5_000
+BLOCK_CHARS = 1 << 18
+#: Stretches of text whose ids a worker keeps.  A full table is put aside, and what is met again is taken from it.
+KEPT_STRETCHES = 50_000
+_AT_ONCE = 2_000
+TEXTS_PER_BATCH = 500
 
 # Characters with the property White_Space.
 _WHITE = r"\t-\r \x85\xa0  -     　"
@@ -71,31 +72,32 @@ class TokenPairs(dict):
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(SPACE, " ").encode() for i, piece in enumerate(pieces)
         ]
         self.space = array("i", [pieces.index(SPACE)]).tobytes()
-        #: Stretches that a tokenizer does not give back.
-        self.changed: set[str] = set()
+        self.older: dict[str, tuple[bytes, bytes, bool]] = {}
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray], list[bool]]:
         """Ids of both sides, and whether both give the text back, of texts that begin with a space."""
         if len(self) >= KEPT_STRETCHES:
+            self.older = dict(self)
             self.clear()
-            self.changed.clear()
         cut = [_UNITS.findall(text) for text in texts]
         new = [unit for unit in set().union(*cut) if unit not in self]
+        self.update((unit, self.older[unit]) for unit in new if unit in self.older)
+        new = [unit for unit in new if unit not in self.older]
         for begin in range(0, len(new), _AT_ONCE):
             self._learn(new[begin : begin + _AT_ONCE])
         packed = [[self[unit] for unit in units] for units in cut]
         sides = ([np.frombuffer(b"".join([pair[side] for pair in units]), dtype=np.int32) for units in packed] for side in (0, 1))
-        return *sides, [self.changed.isdisjoint(units) for units in cut]
+        return *sides, [all([pair[2] for pair in units]) for units in packed]
 
     def _learn(self, new: list[str]) -> None:
         a = self.a.encode_batch_fast(new, add_special_tokens=False)
         b = self.b.encode([unit[1:] for unit in new], num_threads=1)  # the piece model adds the space
         for unit, a_ids, b_ids in zip(new, (found.ids for found in a), b):
             b_packed = array("i", b_ids).tobytes() if len(unit) > 1 else self.space
-            self[unit] = array("i", a_ids).tobytes(), b_packed
             data = unit.encode("utf-8", "surrogatepass")
-            if b"".join([self.a_surface[i] for i in a_ids]) != data or len(unit) > 1 and b"".join([self.b_surface[i] for i in b_ids]) != data:
-                self.changed.add(unit)
+            same = b"".join([self.a_surface[i] for i in a_ids]) == data
+            same &= len(unit) == 1 or b"".join([self.b_surface[i] for i in b_ids]) == data
+            self[unit] = array("i", a_ids).tobytes(), b_packed, same
 
 
 def common_ends(a_ends: np.ndarray, b_ends: np.ndarray, text_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -241,6 +243,13 @@ def aligned_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     aligned = align_tokens(docs, byte_model, piece_model).select(
         "doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_groups"), "links",
         F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
-    aligned = materialize(aligned, "aligned-tokens")
+    # Whole texts reach the workers in small batches, which bounds what a worker and its executor hold.
+    rows_setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    rows = spark.conf.get(rows_setting)
+    spark.conf.set(rows_setting, TEXTS_PER_BATCH)
+    try:
+        aligned = materialize(aligned, "aligned-tokens")
+    finally:
+        spark.conf.set(rows_setting, rows)
     return rate_links(aligned, linked_ids(aligned)).select(
         "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
