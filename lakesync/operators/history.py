@@ -48,12 +48,15 @@ def build_segments(
     updated: Sequence[str] = UPDATED_COLUMNS,
     inserted: Sequence[str] = INSERTED_COLUMNS,
     classified: DataFrame | None = None,
+    changes_only: bool = False,
 ) -> DataFrame:
     """Segments of the history that starts at ``target`` (snapshot 0) and merges, for each
     value ``n >= 1`` of column ``order`` in ``kept``, the kept changes of snapshot ``n``.
 
     ``kept`` holds at most one row per (key, snapshot) among non-NULL keys.  Output: the
-    table's columns plus ``from_snap``, ``to_snap`` and ``copies``.
+    table's columns plus ``from_snap``, ``to_snap`` and ``copies``.  With ``changes_only`` the rows
+    of snapshot 0 are left out, and a key without rows after a change has a segment of no copies;
+    ``target`` then needs only the rows of the changed keys.
     """
     cols = target.columns
     types = {f.name: f.dataType for f in target.schema.fields}
@@ -77,17 +80,15 @@ def build_segments(
     states = materialize(states, "key-states")
     present = states.where(F.col("present_after"))
 
-    # Rows of keys never (re-)inserted: the original rows with the last update applied.
+    # Rows of keys never (re-)inserted: the original rows with the last update applied.  It overwrites
+    # all but a few columns, so a key's rows are counted by these before they meet its states.
     original_states = present.where(F.col("_ins").isNull()).select(key, order, "_upd", "_next")
-    originals = target.where(F.col(key).isNotNull()).join(original_states, key, "inner").select(
-        *[
-            (F.when(F.col("_upd").isNotNull(), F.col(f"_upd.{c}")).otherwise(F.col(c)) if c in payload_upd else F.col(c))
-            .cast(types[c])
-            .alias(c)
-            for c in cols
-        ],
+    lasting = target.where(F.col(key).isNotNull()).groupBy(*[c for c in cols if c not in payload_upd]).agg(F.count(F.lit(1)).alias("copies"))
+    originals = lasting.join(original_states, key, "inner").select(
+        *[F.col(f"_upd.{c}" if c in payload_upd else c).cast(types[c]).alias(c) for c in cols],
         F.col(order).alias("from_snap"),
         F.col("_next").alias("to_snap"),
+        "copies",
     )
 
     # Keys re-created by an insert: one row from the insert and any later update.
@@ -102,24 +103,33 @@ def build_segments(
             return F.col(f"_ins.{c}")
         return F.lit(None)
 
+    one = F.lit(1).cast("long").alias("copies")
     reborn = present.where(F.col("_ins").isNotNull()).select(
         *[_reborn(c).cast(types[c]).alias(c) for c in cols],
         F.col(order).alias("from_snap"),
         F.col("_next").alias("to_snap"),
+        one,
     )
 
-    # Snapshot 0 rows: until the key's first change, or for ever.
-    firsts = states.select(key, "_first").distinct()
-    initial = target.join(firsts, key, "left").select(
-        *[F.col(c) for c in cols], F.lit(0).alias("from_snap"), F.col("_first").alias("to_snap")
-    )
     null_inserts = kept.where(F.col(key).isNull() & F.coalesce(insert_cond, F.lit(False))).select(
         *[(F.col(c) if c in inserted else F.lit(None)).cast(types[c]).alias(c) for c in cols],
         F.col(order).alias("from_snap"),
         F.lit(None).cast("int").alias("to_snap"),
+        one,
     )
-    pieces = initial.unionByName(originals).unionByName(reborn).unionByName(null_inserts)
-    return pieces.groupBy(*cols, "from_snap", "to_snap").agg(F.count(F.lit(1)).alias("copies"))
+    pieces = originals.unionByName(reborn).unionByName(null_inserts)
+    if changes_only:
+        rest = states.where(~F.col("present_after")).select(
+            *[F.col(c) if c == key else F.lit(None).cast(types[c]).alias(c) for c in cols],
+            F.col(order).alias("from_snap"), F.col("_next").alias("to_snap"), F.lit(0).cast("long").alias("copies"),
+        )
+    else:
+        # Snapshot 0 rows: until the key's first change, or for ever.
+        firsts = states.select(key, "_first").distinct()
+        rest = target.join(firsts, key, "left").select(
+            *[F.col(c) for c in cols], F.lit(0).alias("from_snap"), F.col("_first").alias("to_snap"), one
+        )
+    return pieces.unionByName(rest).groupBy(*cols, "from_snap", "to_snap").agg(F.sum("copies").alias("copies"))
 
 
 def contains(snapshot: Column | int) -> Column:
@@ -135,13 +145,6 @@ def rows_at(segments: DataFrame, snapshot: int) -> DataFrame:
     return present.select(*cols, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy")).drop("_copy")
 
 
-def latest_rows(segments: DataFrame) -> DataFrame:
-    """The table after the last commit."""
-    cols = [c for c in segments.columns if c not in SEGMENT_COLUMNS]
-    present = segments.where(F.col("to_snap").isNull())
-    return present.select(*cols, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy")).drop("_copy")
-
-
 def snapshot_counts(segments: DataFrame, snapshots: DataFrame, key: str = "id") -> DataFrame:
     """Rows and distinct non-NULL keys of every snapshot in ``snapshots`` (column ``snap``).
 

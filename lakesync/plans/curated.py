@@ -2,10 +2,10 @@
 
 The curated table starts as the full-load dump and then takes one merge per change day.
 Each job works on a ``SnapshotStore`` under the shared folder: the load is snapshot 0,
-every merge commits a new snapshot and a load-log entry, and reads as of an instant go
-through the log.  Multi-day jobs (replays and the run history) do not rewrite the table
-once per day: they fold all days per key in one plan (``operators.replay``) and commit
-the resulting history as one segments table with one log entry per day.
+every merge commits the rows of the keys it changed as a new snapshot with a load-log entry,
+and reads as of an instant go through the log.  Multi-day jobs (replays and the run history)
+do not merge once per day: they fold all days per key in one plan (``operators.replay``) and
+commit the resulting history at once, with one log entry per day.
 """
 
 from __future__ import annotations
@@ -24,13 +24,13 @@ from lakesync.operators.changes import (
     op_day_source,
     parse_envelope,
 )
-from lakesync.operators.history import build_segments, row_value_intervals, snapshot_counts
+from lakesync.operators.history import build_segments, row_value_intervals, rows_at, snapshot_counts
 from lakesync.operators.merge import merge_envelope_changes, merge_op_changes
 from lakesync.operators.replay import classify_changes, envelope_feed_conditions, op_feed_conditions
 from lakesync.operators.text_lines import classify_lines, parsed_rows
 from lakesync.schemas import CURATED_COLUMNS
 from lakesync.session import apply_job_settings, materialize, new_work_dir
-from lakesync.sources.snapshots import SnapshotStore
+from lakesync.sources.snapshots import CommitConflict, SnapshotStore
 from lakesync.sources.tables import read_table
 
 DEFAULT_DAY = "2022-09-01"
@@ -63,6 +63,23 @@ def _ensure_loaded(spark: SparkSession, tables_dir: str, store: SnapshotStore) -
 # Load and single-day merges.
 
 
+def _merge_day(store: SnapshotStore, day: str, kept: DataFrame, merge) -> None:
+    """Merge one day's kept changes into the latest snapshot, unless the log has the day.
+
+    Only the table's rows of the changed ids take part, and only they are written.  If another job
+    commits meanwhile, the merge starts again from that job's result."""
+    if day in store.logged_days():
+        return
+    kept = materialize(kept, "kept-changes")
+    ids = kept.where(F.col("id").isNotNull()).select("id")
+    while day not in store.logged_days():
+        touched = store.read().join(ids, "id", "left_semi")
+        try:
+            store.commit_changes(merge(touched, kept), ids, "merge", day)
+        except CommitConflict:
+            store.refresh()
+
+
 def load_full_dump(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Load the full-load dump as the curated table's first snapshot and return its rows.
 
@@ -102,9 +119,7 @@ def merge_op_day(
     """
     store = open_store(spark, store_root)
     _ensure_loaded(spark, tables_dir, store)
-    if day not in store.logged_days():
-        kept = op_day_source(read_table(spark, tables_dir, "op_changes"), day)
-        store.commit(merge_op_changes(store.read(), kept), "merge", day)
+    _merge_day(store, day, op_day_source(read_table(spark, tables_dir, "op_changes"), day), merge_op_changes)
     return store.read()
 
 
@@ -118,9 +133,7 @@ def merge_envelope_day(
     """
     store = open_store(spark, store_root)
     _ensure_loaded(spark, tables_dir, store)
-    if day not in store.logged_days():
-        kept = envelope_day_source(read_table(spark, tables_dir, "envelope_changes"), day)
-        store.commit(merge_envelope_changes(store.read(), kept), "merge", day)
+    _merge_day(store, day, envelope_day_source(read_table(spark, tables_dir, "envelope_changes"), day), merge_envelope_changes)
     return store.read()
 
 
@@ -182,23 +195,31 @@ def _replay(spark, tables_dir, store, feed, day_of, kept_by_day, conditions, day
         feed = feed.where(day_of.isin(days))
     elif logged:
         feed = feed.where(~day_of.isin(sorted(logged)))
-    kept = kept_by_day(feed)
     # The kept changes feed the day list and several branches of the fold; they are
     # computed once and written to the shared folder.
-    kept = materialize(kept, "kept-changes")
+    kept = materialize(kept_by_day(feed), "kept-changes")
     days = days or _feed_days(kept)
-    if not days:
-        return store.read()
+    if days:
+        commit_days(store, kept, days, conditions)
+    return store.read()
+
+
+def commit_days(store: SnapshotStore, kept: DataFrame, days: list[str], conditions, base: int | None = None) -> None:
+    """Merge the kept changes of ``days``, in this order, and commit one snapshot per day.
+
+    They start from the latest snapshot, and only the changed ids are written; or from snapshot
+    ``base``, for days that come late, and the table is written anew without what followed it."""
     numbered = _number_days(kept, days)
     delete_cond, insert_cond = conditions
-    segments = build_segments(store.read(), numbered, delete_cond, insert_cond, order="snap")
-    # Segment snapshot 0 is the current table; only snapshots 1.. are new commits.
-    new = segments.where(F.col("to_snap").isNull() | (F.col("to_snap") > 1)).withColumn(
-        "from_snap", F.greatest(F.col("from_snap"), F.lit(1))
-    ).withColumn("from_snap", F.col("from_snap") - 1).withColumn("to_snap", F.col("to_snap") - 1)
+    target = store.read(base)
+    if base is None:
+        target = target.join(numbered.where(F.col("id").isNotNull()).select("id").distinct(), "id", "left_semi")
+    segments = build_segments(target, numbered, delete_cond, insert_cond, order="snap", changes_only=base is None)
+    # Segment snapshot 0 is the table before; only snapshots 1.. are new commits.
+    new = segments.where(F.col("to_snap").isNull() | (F.col("to_snap") > 1)).withColumns(
+        {"from_snap": F.greatest("from_snap", F.lit(1)) - 1, "to_snap": F.col("to_snap") - 1})
     now = _now()
-    store.commit_history(new, [(now, "merge", d) for d in days])
-    return store.read()
+    store.commit_history(new, [(now, "merge", d) for d in days], complete=base is not None)
 
 
 def merge_op_days(spark: SparkSession, tables_dir: str, store: SnapshotStore, days=None) -> DataFrame:
@@ -267,24 +288,35 @@ def run_commits(spark: SparkSession, tables_dir: str) -> list[tuple[int, dt.date
     return out
 
 
-def run_history_segments(spark: SparkSession, tables_dir: str, commits=None) -> tuple[DataFrame, DataFrame, list]:
-    """Segments of the run history, the classified kept changes, and the commit list."""
+def run_history_segments(spark: SparkSession, tables_dir: str, commits=None, ids=None) -> tuple[DataFrame, DataFrame, list]:
+    """Segments of the run history, the classified kept changes, and the commit list.
+
+    An id's rows depend on its own changes alone, so with ``ids`` only theirs are read."""
     commits = commits or run_commits(spark, tables_dir)
+    wanted = F.lit(True) if ids is None else F.col("id").isin(ids)
     order = spark.createDataFrame([(c[3], c[0]) for c in commits[1:]], "day_key string, snap int")
-    kept = materialize(op_changes_by_day(read_table(spark, tables_dir, "op_changes")).join(
+    kept = materialize(op_changes_by_day(read_table(spark, tables_dir, "op_changes").where(wanted)).join(
         F.broadcast(order), "day_key", "inner"), "kept-changes")
-    target = curated_table(spark, tables_dir)
+    target = curated_table(spark, tables_dir).where(wanted)
     d, i = op_feed_conditions()
     classified = classify_changes(target, kept, d, i, order="snap")
     segments = build_segments(target, kept, d, i, order="snap", classified=classified)
     return segments, classified, commits
 
 
-def run_history(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> SnapshotStore:
-    """A store holding the curated table's history as the recorded job runs built it."""
+def run_history(spark: SparkSession, tables_dir: str, store_root: str | None = None,
+                until: dt.datetime | None = None) -> SnapshotStore:
+    """A store holding the curated table's history as the recorded job runs built it.
+
+    A new store for one read (no ``store_root``) can stop at the commits made by ``until``."""
     store = open_store(spark, store_root, "history")
     if not store.commits(include_expired=True):
-        segments, _, commits = run_history_segments(spark, tables_dir)
+        commits = run_commits(spark, tables_dir)
+        if until is not None and store_root is None:
+            commits = [c for c in commits if c[1] <= until]
+            if not commits or commits[0][0] != 0:
+                raise ValueError(f"no snapshot was committed at or before {until}")
+        segments, _, commits = run_history_segments(spark, tables_dir, commits)
         store.commit_history(segments, [(c[1], c[2], c[3]) for c in commits])
     return store
 
@@ -292,7 +324,7 @@ def run_history(spark: SparkSession, tables_dir: str, store_root: str | None = N
 def read_as_of(spark: SparkSession, tables_dir: str, instant: str = "2022-09-20 12:00:00",
                store_root: str | None = None) -> DataFrame:
     """The curated table as last committed at or before ``instant``; fails before the load."""
-    return run_history(spark, tables_dir, store_root).read_as_of(_ts(instant))
+    return run_history(spark, tables_dir, store_root, _ts(instant)).read_as_of(_ts(instant))
 
 
 PREVIOUS_STATE_VIEW = "curated_previous_state"
@@ -300,34 +332,19 @@ PREVIOUS_STATE_VIEW = "curated_previous_state"
 
 def view_previous_state(spark: SparkSession, tables_dir: str, minutes: int = 55,
                         now: str | None = "2022-09-21 05:00:00", store_root: str | None = None) -> DataFrame:
-    """Register a view of the curated table as it was ``minutes`` before each query.
+    """Define a lasting view of the curated table as it was ``minutes`` before each query.
 
-    The view joins the history's segments with the commit log at query time, so a later
-    query instant may show a later snapshot.  With ``now`` None the instant is the query's
-    own local timestamp.  start_date_time is rounded to whole milliseconds, half up.
+    The view reads the table's log at query time, so a later query may show a later snapshot, and it
+    follows merges, restores and rewrites made after it, from any session that shares the catalog.
+    With ``now`` None the instant is the query's own local timestamp.  start_date_time is rounded to
+    whole milliseconds, half up.
     """
     store = run_history(spark, tables_dir, store_root)
-    commits = store.commits()
-    store.log().createOrReplaceTempView("curated_log")
-    spark.read.parquet(commits[-1].location).createOrReplaceTempView("curated_segments")
     instant = f"TIMESTAMP_NTZ '{_ts(now).isoformat(sep=' ')}'" if now is not None else "localtimestamp()"
-    columns = ", ".join(
-        "timestamp_micros(floor((unix_micros(cast(s.start_date_time AS timestamp)) + 500) / 1000) * 1000)"
-        "::timestamp_ntz AS start_date_time" if c == "start_date_time" else f"s.{c}"
-        for c in CURATED_COLUMNS
-    )
-    # The snapshot current N minutes before the query: a scalar subquery over the small
-    # commit log, evaluated at each query of the view.
-    current = (f"SELECT max(snapshot) FROM curated_log WHERE NOT expired "
-               f"AND committed_at <= {instant} - make_dt_interval(0, 0, {int(minutes)}, 0)")
-    spark.sql(f"""
-        CREATE OR REPLACE TEMP VIEW {PREVIOUS_STATE_VIEW} AS
-        SELECT {columns}
-        FROM curated_segments s
-        LATERAL VIEW explode(sequence(1, CAST(s.copies AS int))) copies AS copy
-        WHERE s.from_snap <= ({current})
-          AND (s.to_snap IS NULL OR s.to_snap > ({current}))
-    """)
+    millis = "timestamp_micros(floor((unix_micros(CAST(start_date_time AS timestamp)) + 500) / 1000) * 1000)::timestamp_ntz AS start_date_time"
+    columns = ", ".join(millis if c == "start_date_time" else c for c in CURATED_COLUMNS)
+    query = store.select_as_of(f"{instant} - make_dt_interval(0, 0, {int(minutes)}, 0)", columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {PREVIOUS_STATE_VIEW} AS {query}")
     return spark.table(PREVIOUS_STATE_VIEW)
 
 
@@ -336,8 +353,12 @@ DEFAULT_IDS = (68719476738, 68719476744, 68719476750, 68719476800, None)
 
 def lookup_current_ids(spark: SparkSession, tables_dir: str, ids=DEFAULT_IDS, store_root: str | None = None) -> DataFrame:
     """Rows of the latest snapshot whose id is in ``ids`` (NULL matches nothing)."""
-    wanted = [int(i) for i in ids if i is not None]
-    return run_history(spark, tables_dir, store_root).read().where(F.col("id").isin(wanted))
+    wanted = sorted({int(i) for i in ids if i is not None})
+    if store_root is not None:
+        return run_history(spark, tables_dir, store_root).read().where(F.col("id").isin(wanted))
+    apply_job_settings(spark)
+    segments, _, commits = run_history_segments(spark, tables_dir, ids=wanted)
+    return rows_at(segments, commits[-1][0])
 
 
 def id_presence_history(spark: SparkSession, tables_dir: str, ids=DEFAULT_IDS) -> DataFrame:
@@ -346,10 +367,10 @@ def id_presence_history(spark: SparkSession, tables_dir: str, ids=DEFAULT_IDS) -
     The listed ids and the commit list are both small; their product meets the history's
     segments of just those ids."""
     wanted = sorted({int(i) for i in ids if i is not None})
-    segments, _, commits = run_history_segments(spark, tables_dir)
+    segments, _, commits = run_history_segments(spark, tables_dir, ids=wanted)
     grid = spark.createDataFrame([(c[0], c[1], i) for c in commits for i in wanted],
                                  "snapshot int, committed_at timestamp_ntz, id bigint")
-    segs = segments.where(F.col("id").isin(wanted)).select("id", "from_snap", "to_snap", "copies")
+    segs = segments.select("id", "from_snap", "to_snap", "copies")
     joined = grid.join(
         segs.alias("s"),
         (grid["id"] == F.col("s.id")) & (F.col("s.from_snap") <= grid["snapshot"])
@@ -373,37 +394,25 @@ def snapshot_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def curated_table_profile(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """Storage behind each live snapshot of the curated table: the kind of data folder it
-    reads ('full' or 'segments'), and that folder's files, bytes and stored rows.
+    """Storage behind each live snapshot of the curated table: whether its commit wrote the whole
+    table ('full') or only changes, and the files, bytes and stored rows that reading it takes.
 
-    A segments folder holds many snapshots, so they report the same storage.  The data
-    folders are few (one per commit that wrote data); they are scanned in one job through
-    Spark's hidden ``_metadata`` column, so file sizes come from the tasks, not the driver."""
+    Snapshots share folders, so they report the same storage more than once.  The folders are scanned
+    in one job through Spark's hidden ``_metadata`` column, so file sizes come from the tasks."""
     store = run_history(spark, tables_dir, store_root)
-    commits = store.commits()
-    locations = sorted({c.location for c in commits})
-    scans = [spark.read.parquet(loc).select(F.lit(loc).alias("location"),
-                                            F.col("_metadata.file_path").alias("file"),
-                                            F.col("_metadata.file_size").alias("size")) for loc in locations]
-    files = scans[0]
-    for scan in scans[1:]:
-        files = files.unionByName(scan)
-    per_file = files.groupBy("location", "file").agg(F.count(F.lit(1)).alias("rows"), F.max("size").alias("bytes"))
-    per_folder = per_file.groupBy("location").agg(
-        F.count(F.lit(1)).cast("long").alias("files"),
-        F.sum("bytes").cast("long").alias("bytes"),
-        F.sum("rows").cast("long").alias("stored_rows"),
-    )
-    log = spark.createDataFrame([(c.snapshot, c.committed_at, c.operation, c.day_key, c.kind, c.location) for c in commits],
-                                "snapshot int, committed_at timestamp_ntz, operation string, day_key string, "
-                                "storage_kind string, location string")
-    # A folder whose files hold no rows yields nothing in the scan and reports zeros.
-    return log.join(per_folder, "location", "left").select(
-        "snapshot", "committed_at", "operation", "day_key", "storage_kind",
-        F.coalesce("files", F.lit(0)).cast("long").alias("files"),
-        F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes"),
-        F.coalesce("stored_rows", F.lit(0)).cast("long").alias("stored_rows"),
-    )
+    read = [(c, *store.folders_of(c.snapshot)) for c in store.commits()]
+    folder = F.regexp_extract("_metadata.file_path", "/(folder=[^/]+)/", 1)
+    per_file = spark.read.parquet(*sorted({f for _, _, folders in read for f in folders})).groupBy(
+        folder.alias("folder"), "_metadata.file_path").agg(F.count(F.lit(1)).alias("rows"), F.max("_metadata.file_size").alias("bytes"))
+    per_folder = per_file.groupBy("folder").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes"), F.sum("rows").alias("stored_rows"))
+    log = spark.createDataFrame(
+        [(c.snapshot, c.committed_at, c.operation, c.day_key, "full" if len(folders) == 1 else "changes", f.rsplit("/", 1)[1])
+         for c, _, folders in read for f in folders],
+        "snapshot int, committed_at timestamp_ntz, operation string, day_key string, storage_kind string, folder string")
+    # A folder whose files hold no rows yields nothing in the scan and counts as zero.
+    return log.join(per_folder, "folder", "left").groupBy("snapshot", "committed_at", "operation", "day_key", "storage_kind").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("files", "bytes", "stored_rows")])
 
 
 def multiset_difference(a: DataFrame, b: DataFrame, a_label: str, b_label: str) -> DataFrame:
@@ -440,20 +449,26 @@ def restore_snapshot(spark: SparkSession, tables_dir: str, instant: str = "2022-
 
 
 def expire_old_snapshots(spark: SparkSession, tables_dir: str, keep: int = 3, store_root: str | None = None) -> DataFrame:
-    """Expire all but the ``keep`` newest snapshots and list those that stay readable."""
+    """Expire all but the ``keep`` newest snapshots and list those that stay readable.
+
+    The rows they show are written to a new folder; the data behind it goes."""
     store = run_history(spark, tables_dir, store_root)
-    store.expire(keep)
-    kept = store.commits()
-    rows = [(c.snapshot, c.committed_at, c.day_key) for c in kept]
-    listing = spark.createDataFrame(rows, "snapshot int, committed_at timestamp_ntz, day_key string")
-    segments = spark.read.parquet(kept[-1].location) if kept and kept[-1].kind == "segments" else None
-    if segments is not None and all(c.location == kept[-1].location for c in kept):
-        # Counts accumulate deltas over every snapshot, expired ones included.
-        every = spark.range(0, kept[-1].snapshot + 1).select(F.col("id").cast("int").alias("snap"))
-        counts = snapshot_counts(segments, every)
-        return listing.join(counts.select(F.col("snap").alias("snapshot"), "rows"), "snapshot")
-    counted = [(c.snapshot, store.read(c.snapshot).count()) for c in kept]
-    return listing.join(spark.createDataFrame(counted, "snapshot int, rows bigint"), "snapshot")
+    store.rewrite(keep)
+    store.remove_unused()
+    rows = [(c.snapshot, c.committed_at, c.day_key) for c in store.commits()]
+    listing = spark.createDataFrame(rows, "snap int, committed_at timestamp_ntz, day_key string")
+    counts = snapshot_counts(spark.read.parquet(*store.folders_of(rows[-1][0])[1]), listing)
+    return listing.join(counts, "snap").select(F.col("snap").alias("snapshot"), "committed_at", "day_key", "rows")
+
+
+def compact_curated_table(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Lay the files that daily merges left in the curated table together into fewer, sorted by id.
+
+    Returns the latest snapshot as read afterwards; every snapshot shows the same rows as before."""
+    store = open_store(spark, store_root)
+    merge_op_days(spark, tables_dir, store)
+    store.rewrite()
+    return store.read()
 
 
 def key_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:

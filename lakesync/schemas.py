@@ -1,6 +1,7 @@
 """Declared schemas.  Raw data is always read with these, never inferred."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     IntegerType,
     LongType,
@@ -176,19 +177,18 @@ MERGE_RUNS = StructType(
     ]
 )
 
-# One entry per commit of a versioned table (see sources.snapshots).  ``location`` is
-# 'full:<folder>' or 'segments:<folder>'; an 'expire' entry lists dropped snapshots in
-# ``dropped`` as comma-separated numbers.
+# One entry per snapshot of a versioned table, and per rewrite of its files (see sources.snapshots).
 LOAD_LOG = StructType(
     [
+        StructField("version", LongType()),
+        StructField("generation", IntegerType()),
         StructField("snapshot_id", IntegerType()),
-        StructField("committed_at", TimestampNTZType()),
+        StructField("committed_at", StringType()),
         StructField("operation", StringType()),
         StructField("day_key", StringType()),
-        StructField("rows", LongType()),
-        StructField("location", StringType()),
-        StructField("note", StringType()),
-        StructField("dropped", StringType()),
+        StructField("folder", StringType()),
+        StructField("complete", BooleanType()),
+        StructField("restored", IntegerType()),
     ]
 )
 

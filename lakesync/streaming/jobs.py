@@ -9,8 +9,8 @@ input row is counted exactly once whatever the restarts.
 The merge streams keep the curated table as a snapshot store.  A batch may carry rows of
 days already merged (late files); the batch is then re-folded from the earliest day it
 touches, starting at the snapshot of the day before, over every row landed so far for the
-later days.  In order arrival touches only the newest day, so the usual batch costs one
-day's fold.
+later days, and the table is written anew.  A batch of later days only, the usual case, reads
+its own rows and writes the ids that they change.
 """
 
 from __future__ import annotations
@@ -23,10 +23,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from lakesync.functions.expressions import day_key_from_parts, day_key_from_string_parts
 from lakesync.operators.changes import compact_changes, latest_per_key
-from lakesync.operators.history import build_segments
 from lakesync.operators.replay import envelope_feed_conditions, op_feed_conditions
 from lakesync.operators.text_lines import classify_lines, parsed_rows, rejected_lines
-from lakesync.plans.curated import _ensure_loaded, _number_days, envelope_changes_by_day, op_changes_by_day
+from lakesync.plans.curated import _ensure_loaded, commit_days, envelope_changes_by_day, op_changes_by_day
 from lakesync.schemas import CHANGE_LINES, ENVELOPE_FEED, OBJECT_LISTING, OP_FEED
 from lakesync.session import apply_job_settings, is_folder, new_work_dir, table_path
 from lakesync.sources.listing import classify_objects
@@ -138,23 +137,17 @@ class StreamingMerge:
         first = days_in_batch[0]
         load, merged = self._day_snapshots()
         earlier = [d for d in merged if d < first]
-        base = self.store.read(merged[max(earlier)] if earlier else load)
+        if len(earlier) == len(merged):
+            commit_days(self.store, batch_days, days_in_batch, self.conditions)
+            write_batch(log, self.batches, batch_id)
+            return
         landed_since = self._landed(self.landed).where(F.col("_day") >= F.lit(first))
         kept = self.kept_by_day(landed_since.select(*raw_cols)).where(F.col("day_key") >= F.lit(first))
         # The days to re-merge are the landed day partitions from the first one on (the kept
         # changes hold a row for every day that has a landed row); reading the partition
         # column alone reads no column data.
         days = sorted(r[0] for r in landed_since.select("_day").distinct().collect())
-        numbered = _number_days(kept, days)
-        delete_cond, insert_cond = self.conditions
-        segments = build_segments(base, numbered, delete_cond, insert_cond, order="snap")
-        new = (
-            segments.where(F.col("to_snap").isNull() | (F.col("to_snap") > 1))
-            .withColumn("from_snap", F.greatest(F.col("from_snap"), F.lit(1)) - 1)
-            .withColumn("to_snap", F.col("to_snap") - 1)
-        )
-        now = _now()
-        self.store.commit_history(new, [(now, "merge", d) for d in days])
+        commit_days(self.store, kept, days, self.conditions, merged[max(earlier)] if earlier else load)
         write_batch(log, self.batches, batch_id)
 
     def run(self, folder: str, pattern: str | None, files_per_batch: int) -> DataFrame:
