@@ -11,6 +11,11 @@ commit the resulting history at once, with one log entry per day.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from itertools import takewhile
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +33,8 @@ from lakesync.operators.history import build_segments, row_value_intervals, rows
 from lakesync.operators.merge import merge_envelope_changes, merge_op_changes
 from lakesync.operators.replay import classify_changes, envelope_feed_conditions, op_feed_conditions
 from lakesync.operators.text_lines import classify_lines, parsed_rows
-from lakesync.schemas import CURATED_COLUMNS
+from lakesync.plans.raw import stage_text_changes, staged_lines, write_quarantine
+from lakesync.schemas import CURATED_COLUMNS, FULL_LOAD_COLUMNS, OP_FEED
 from lakesync.session import apply_job_settings, materialize, new_work_dir
 from lakesync.sources.snapshots import CommitConflict, SnapshotStore
 from lakesync.sources.tables import read_table
@@ -228,6 +234,75 @@ def merge_op_days(spark: SparkSession, tables_dir: str, store: SnapshotStore, da
     return _replay(spark, tables_dir, store, feed, day, op_changes_by_day, op_feed_conditions(), days)
 
 
+def merge_days_in_place(spark: SparkSession, tables_dir: str, store: SnapshotStore, days: list[str]) -> DataFrame:
+    """Merge the op-feed days among ``days`` that have changes and are not in the log, each at its place.
+
+    When a later day was merged before, the table goes back to the day before the first new one, and all
+    days from there on are merged again: the result never depends on the order in which days arrive."""
+    _ensure_loaded(spark, tables_dir, store)
+    load, merged = store.day_snapshots()
+    day = day_key_from_parts("year", "month", "day")
+    feed = read_table(spark, tables_dir, "op_changes").withColumn("day_key", day)
+    new = _feed_days(feed.where(day.isin(sorted(set(days) - set(merged)))))
+    if not new:
+        return store.read()
+    earlier = {d: s for d, s in merged.items() if d < new[0]}
+    if len(earlier) == len(merged):
+        return merge_op_days(spark, tables_dir, store, new)
+    again = sorted({*new, *merged} - set(earlier))
+    kept = materialize(op_changes_by_day(feed.where(day.isin(again)).drop("day_key")), "kept-changes")
+    commit_days(store, kept, again, op_feed_conditions(), earlier[max(earlier)] if earlier else load)
+    return store.read()
+
+
+def merge_concurrent_days(spark: SparkSession, tables_dir: str, store_root: str | None = None, at_once: int = 16) -> DataFrame:
+    """Merge every op-feed day with a job of its own, all submitted at once.
+
+    A job reads its day and keeps one change per id; that is most of the work and runs side by side.
+    Days take effect in order: the job that makes the next day ready commits it with all following
+    days that are ready by then, one snapshot and log entry each.  A failed job is reported, and no day after its own is merged."""
+    store = open_store(spark, store_root)
+    _ensure_loaded(spark, tables_dir, store)
+    feed = read_table(spark, tables_dir, "op_changes")
+    days = _feed_days(feed.select(day_key_from_parts("year", "month", "day").alias("day_key")).where("day_key is not null"))
+    ready: dict[str, DataFrame] = {}
+    turn = Lock()
+
+    def merge_day(day: str) -> None:
+        ready[day] = materialize(op_day_source(feed, day).withColumn("day_key", F.lit(day)), "kept-changes")
+        with turn:
+            while run := list(takewhile(ready.__contains__, sorted(set(days) - store.logged_days()))):
+                try:
+                    commit_days(store, reduce(DataFrame.unionByName, map(ready.get, run)), run, op_feed_conditions())
+                except CommitConflict:  # another process merged meanwhile
+                    store.refresh()
+
+    with ThreadPoolExecutor(at_once) as pool:
+        for job in [pool.submit(merge_day, day) for day in sorted(set(days) - store.logged_days())]:
+            job.result()
+    return store.read()
+
+
+def build_curated_from_text(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Build the curated table from text alone: the headerless dump, then the text change files by day.
+
+    A line's day is the directory it lies in.  Per day one change per id takes part (newest
+    cdc_timestamp, then the greatest fields), wherever in the files it is; lines that cannot be loaded
+    are set aside under the store.  One snapshot and log entry per day; a rerun skips logged days."""
+    store = open_store(spark, store_root)
+    load_full_dump_csv(spark, tables_dir, store.root)
+    store.refresh()
+    staged = stage_text_changes(spark, read_table(spark, tables_dir, "change_lines"), f"{store.root}/text-changes-{uuid.uuid4().hex[:8]}")
+    write_quarantine(spark, staged)
+    changes = parsed_rows(staged_lines(spark, staged)).select(
+        *[F.col(f.name).cast(f.dataType) for f in OP_FEED if f.name in FULL_LOAD_COLUMNS], F.col("partition_date").alias("day_key"))
+
+    def newest_by_day(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, ["id", "day_key"], ["cdc_timestamp"])
+
+    return _replay(spark, tables_dir, store, changes, F.col("day_key"), newest_by_day, op_feed_conditions())
+
+
 def replay_op_feed(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Rebuild the curated table by merging every op-feed day in ascending order.
 

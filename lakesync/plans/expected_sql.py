@@ -562,3 +562,41 @@ SELECT id, sport_type_name, home_team_id, away_team_id, CAST(location_id AS INT)
        start_date, CAST(sold_out AS INT) AS sold_out
 FROM ({PARSED_LINES.replace("FROM change_lines", "FROM (SELECT *, NULL AS partition_date FROM dump_lines)")})
 """
+
+# First sell-out per event not sold out in the dump, over all changes but deletes.
+SELL_OUT_TIMES = """
+WITH sold AS (
+    SELECT id, cdc_timestamp AS sold_out_at, start_date_time AS begins FROM op_changes
+    WHERE sold_out = 1 AND id IS NOT NULL AND cdc_timestamp IS NOT NULL AND op IS DISTINCT FROM 'D'
+      AND id NOT IN (SELECT id FROM event_dump WHERE sold_out = 1 AND id IS NOT NULL)),
+first AS (SELECT id, min(sold_out_at) AS sold_out_at FROM sold GROUP BY id)
+SELECT id, sold_out_at, max(begins) AS start_date_time,
+       date_diff('microsecond', sold_out_at, max(begins)) / 3600000000.0 AS hours_before_start
+FROM first JOIN sold USING (id, sold_out_at) GROUP BY id, sold_out_at
+"""
+
+# Text partitions once {day} points to {location}, with the parsed rows that lie there.
+TEXT_PARTITIONS_HELD = f"""
+WITH parsed AS ({PARSED_LINES}),
+pointed AS (
+    SELECT partition_values, location FROM catalog_partitions
+    WHERE table_name = 'ticket_changes_text' AND partition_values != '{{day}}' UNION ALL SELECT '{{day}}', '{{location}}')
+SELECT partition_values, location, count(file_name) AS rows
+FROM pointed LEFT JOIN parsed ON starts_with(file_name, replace(location, 'objstore://cdc-landing/', ''))
+GROUP BY ALL
+"""
+
+# What each declared table and registered partition shows, by its location.
+DECLARED_TABLE_COUNTS = f"""
+WITH parsed AS ({PARSED_LINES}),
+places AS (SELECT DISTINCT table_name, partition_values, replace(location, 'objstore://cdc-landing/', '') AS place FROM catalog_partitions),
+landed AS (
+    SELECT id, 'topics/tix.events.ticket_event/year=' || year || '/month=' || month || '/day=' || day || '/' AS place FROM envelope_changes)
+SELECT 'full_load' AS table_name, NULL AS partition_values, count(*) AS rows, count(DISTINCT id) AS distinct_ids FROM event_dump
+UNION ALL
+SELECT 'text_changes', partition_values, count(file_name), count(DISTINCT id)
+FROM places LEFT JOIN parsed ON starts_with(file_name, place) WHERE table_name = 'ticket_changes_text' GROUP BY partition_values
+UNION ALL
+SELECT 'envelope_feed', partition_values, count(landed.place), count(DISTINCT id)
+FROM places LEFT JOIN landed USING (place) WHERE table_name = 'ticket_changes' GROUP BY partition_values
+"""

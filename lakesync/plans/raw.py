@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lakesync.operators.changes import day_filter_int, day_filter_padded
 from lakesync.operators.text_lines import classify_lines, parsed_rows, rejected_lines
-from lakesync.schemas import CURATED, ENVELOPE_FEED, FULL_LOAD, FULL_LOAD_COLUMNS, PARTITION_COLUMNS
+from lakesync.schemas import CHANGE_LINES, CURATED, ENVELOPE_FEED, FULL_LOAD, FULL_LOAD_COLUMNS, PARTITION_COLUMNS
 from lakesync.session import apply_job_settings, new_work_dir, shared_root
 from lakesync.sources.catalog import TEXT_TABLE
 from lakesync.sources.tables import read_table
@@ -26,6 +27,9 @@ DEFAULT_DAY = "2022-09-05"
 LANDING_ROOT = "objstore://cdc-landing/"
 
 
+CLASSIFIED_LINES = StructType([*CHANGE_LINES.fields, StructField("status", StringType()), *FULL_LOAD.fields])
+
+
 def read_op_day(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Every op-feed row of ``day``; partition values compare as integers ('9' = '09')."""
     return read_table(spark, tables_dir, "op_changes").where(day_filter_int(day))
@@ -91,15 +95,17 @@ def stage_text_changes(spark: SparkSession, lines: DataFrame, out_dir: str | Non
     return out_dir
 
 
-def _staged(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/lines")
+def staged_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The classified lines that ``stage_text_changes`` wrote; none give an empty frame."""
+    return spark.read.schema(CLASSIFIED_LINES).parquet(f"{out_dir}/lines")
 
 
 def write_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Write the rejected lines of a staged run to its quarantine table and read it back."""
     target = f"{out_dir}/quarantine"
-    rejected_lines(_staged(spark, out_dir)).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    rejected = rejected_lines(staged_lines(spark, out_dir))
+    rejected.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(rejected.schema).parquet(target)
 
 
 def parse_change_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -107,7 +113,7 @@ def parse_change_lines(spark: SparkSession, tables_dir: str, out_dir: str | None
     Rejected lines are set aside in the run's quarantine table."""
     out_dir = stage_text_changes(spark, read_table(spark, tables_dir, "change_lines"), out_dir)
     write_quarantine(spark, out_dir)
-    return parsed_rows(_staged(spark, out_dir))
+    return parsed_rows(staged_lines(spark, out_dir))
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -172,17 +178,25 @@ def _column_ddl(name: str, data_type: str) -> str:
     return f"`{name}` {data_type} COMMENT '{comment}'"
 
 
+def _escaped(text: str) -> str:
+    for plain, written in (("\\", "\\\\"), ("'", "\\'"), ("\n", "\\n"), ("\0", "\\0")):
+        text = text.replace(plain, written)
+    return text
+
+
 def declare_table(spark: SparkSession, namespace: str, table: str, columns: list[tuple[str, str]],
-                  partitions: list[str], location: str, properties: dict[str, str], comment: str) -> None:
-    """Declare ``namespace.table`` as an external Parquet table at ``location``.
+                  partitions: list[str], location: str, properties: dict[str, str], comment: str,
+                  file_format: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """Declare ``namespace.table`` as an external table over the files at ``location``.
 
     An earlier declaration is dropped first; an external table's files stay on drop."""
     spark.sql(f"DROP TABLE IF EXISTS {namespace}.{table}")
     cols = ", ".join(_column_ddl(n, t) for n, t in columns)
     parts = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
     props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+    reading = f"OPTIONS ({', '.join(f"'{k}' = '{_escaped(v)}'" for k, v in options.items())})" if options else ""
     spark.sql(
-        f"CREATE TABLE {namespace}.{table} ({cols}) USING parquet {parts} "
+        f"CREATE TABLE {namespace}.{table} ({cols}) USING {file_format} {reading} {parts} "
         f"LOCATION '{location}' COMMENT '{comment}' TBLPROPERTIES ({props})"
     )
 

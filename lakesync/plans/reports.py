@@ -317,3 +317,22 @@ def merge_with_custom_clauses(spark: SparkSession, tables_dir: str, day: str = "
 
 
 __all__ = ["ENVELOPE_FEED"]
+
+
+def sell_out_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each event first sold out after the full load, and how many hours before its start.
+
+    A change that is not a delete ('D') and says sold out counts; events already sold out in the dump are
+    left out.  Of changes at the same time, the latest start counts.  The earliest change per id is a
+    partial aggregate, so an id with many changes leaves one row per task."""
+    apply_job_settings(spark)
+    sold = read_table(spark, tables_dir, "op_changes").where(
+        (F.col("sold_out") == 1) & F.col("id").isNotNull() & F.col("cdc_timestamp").isNotNull() & ~F.col("op").eqNullSafe("D"))
+    latest_start = -F.unix_micros(F.col("start_date_time").cast("timestamp"))
+    first = sold.groupBy("id").agg(F.min(F.struct(
+        F.col("cdc_timestamp").alias("sold_out_at"), F.col("start_date_time").isNull().alias("no_start"),
+        latest_start.alias("latest"), "start_date_time")).alias("first"))
+    loaded = read_table(spark, tables_dir, "event_dump").where("sold_out = 1").select("id").distinct()
+    hours = F.timestamp_diff("MICROSECOND", F.col("first.sold_out_at"), F.col("first.start_date_time")) / F.lit(3_600_000_000.0)
+    return first.join(loaded, "id", "left_anti").select(
+        "id", "first.sold_out_at", "first.start_date_time", hours.alias("hours_before_start"))

@@ -15,17 +15,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakesync.functions.expressions import day_key_from_parts
-from lakesync.plans.curated import _ensure_loaded, curated_table, merge_op_days, op_changes_by_day, open_store, run_history
+from lakesync.plans.curated import _ensure_loaded, merge_op_days, open_store, run_history
 from lakesync.plans.partitions import discover_feed_days
-from lakesync.operators.replay import fold_replay, op_feed_conditions
 from lakesync.session import apply_job_settings, new_work_dir
 from lakesync.sources.catalog import (
-    FEED_TABLE,
     ManifestStore,
     PartitionCatalog,
     catalog_rows,
-    feed_location,
-    feed_partition_values,
     integer_day,
     manifest_days,
 )
@@ -126,16 +122,6 @@ def sync_new_days(spark: SparkSession, tables_dir: str, instant: str = "2022-09-
     return merge_op_days(spark, tables_dir, store, [r.day_key for r in new.join(changed, "day_key", "left_semi").collect()])
 
 
-def sync_new_days_table(spark: SparkSession, tables_dir: str, instant: str = "2022-09-15 00:00:00") -> DataFrame:
-    """What ``sync_new_days`` returns, computed as one plan without a store."""
-    at = dt.datetime.fromisoformat(instant)
-    listed = manifest_days_as_of(read_table(spark, tables_dir, "manifest_versions"), at)
-    new = discover_feed_days(spark, tables_dir).select("day_key").join(listed, "day_key", "left_anti")
-    kept = op_changes_by_day(read_table(spark, tables_dir, "op_changes")).join(F.broadcast(new), "day_key", "left_semi")
-    d, i = op_feed_conditions()
-    return fold_replay(curated_table(spark, tables_dir), kept, d, i, order="day_key")
-
-
 def plan_sync(feed: DataFrame, catalog: DataFrame, merged: DataFrame) -> DataFrame:
     """'register' F - R, 'unregister' R - F and 'merge' F - S over day keys."""
     f = feed.select("day_key").distinct()
@@ -176,16 +162,8 @@ def sync_plan(spark: SparkSession, tables_dir: str, state_root: str | None = Non
     if not steps:
         return fixed
     manifest.publish(feed)
-    register = [d for a, d in steps if a == "register"]
-    unregister = [d for a, d in steps if a == "unregister"]
-    if register:
-        days = spark.createDataFrame([(d,) for d in register], "day_key string")
-        catalog.register(days.select(F.lit(FEED_TABLE).alias("table_name"),
-                                     feed_partition_values(F.col("day_key")).alias("partition_values"),
-                                     feed_location(F.col("day_key")).alias("location")))
-    if unregister:
-        doomed = catalog_rows(catalog.partitions()).where(integer_day().isin(unregister))
-        catalog.unregister(doomed)
+    catalog.register_days([d for a, d in steps if a == "register"])
+    catalog.unregister_days([d for a, d in steps if a == "unregister"])
     # The table starts as the successful runs left it.
     store = run_history(spark, tables_dir, store.root)
     merge_op_days(spark, tables_dir, store, [d for a, d in steps if a == "merge"])

@@ -136,6 +136,37 @@ class PartitionCatalog:
         )
         self._append(marked, "drop")
 
+    def feed_days(self) -> set[str]:
+        """Days of the feed's partitions, their values read as integers.  One row per partition."""
+        return {r[0] for r in catalog_rows(self.partitions()).select(integer_day()).collect() if r[0]}
+
+    def register_days(self, days: list[str]) -> None:
+        """Add a feed partition at its own directory for each day key."""
+        if days:
+            keys = self.spark.createDataFrame([(d,) for d in days], "day_key string")
+            self.register(keys.select(F.lit(FEED_TABLE).alias("table_name"), feed_partition_values(F.col("day_key")).alias("partition_values"),
+                                      feed_location(F.col("day_key")).alias("location")))
+
+    def unregister_days(self, days: list[str]) -> None:
+        """Drop every feed partition of the given day keys."""
+        if days:
+            self.unregister(catalog_rows(self.partitions()).where(integer_day().isin(days)))
+
+
+# Locations.
+
+
+def files_at_locations(files: DataFrame, locations: DataFrame) -> DataFrame:
+    """``file_name, location`` for every file whose name starts with a location.
+
+    Names are cut at the locations' lengths, of which there are few, so that both sides meet by
+    equality however many files there are."""
+    lengths = [r[0] for r in locations.select(F.length("location")).distinct().collect() if r[0]]
+    if not lengths:
+        return files.select("file_name", F.lit(None).cast("string").alias("location")).where(F.lit(False))
+    cut = F.transform(F.array(*map(F.lit, lengths)), lambda n: F.substring(F.col("file_name"), F.lit(1), n))
+    return files.select("file_name", F.explode(F.array_distinct(cut)).alias("location")).join(locations.distinct(), "location", "left_semi").select("file_name", "location")
+
 
 # Manifest.
 

@@ -111,6 +111,12 @@ class SnapshotStore:
             at[c.snapshot] = days
         return days
 
+    def day_snapshots(self) -> tuple[int, dict[str, int]]:
+        """The load's snapshot and, for each merged day, its newest one."""
+        commits, merged = self.commits(True), self.logged_days()
+        load = min(c.snapshot for c in commits if c.operation == "load")
+        return load, {c.day_key: c.snapshot for c in commits if c.operation == "merge" and c.day_key in merged}
+
     def _append_log(self, entries: list[dict]) -> None:
         """Write ``entries`` as the next version of the log, or raise ``CommitConflict``."""
         version = self._log()[-1]["version"] + 1 if self._log() else 0

@@ -104,16 +104,6 @@ class StreamingMerge:
         self.landed = f"{self.root}/landed"
         self.batches = f"{self.root}/batches"
 
-    def _day_snapshots(self) -> tuple[int, dict[str, int]]:
-        """The load snapshot and, per merged day, its newest snapshot."""
-        commits = self.store.commits()
-        load = min(c.snapshot for c in commits if c.operation == "load")
-        days: dict[str, int] = {}
-        for c in commits:
-            if c.operation == "merge" and c.day_key is not None:
-                days[c.day_key] = max(days.get(c.day_key, -1), c.snapshot)
-        return load, days
-
     def _landed(self, path: str) -> DataFrame:
         """Landed rows under ``path``; ``_day`` and ``batch`` are partition directories."""
         schema = StructType(self.feed_schema.fields + [StructField("_day", StringType()),
@@ -135,7 +125,7 @@ class StreamingMerge:
             write_batch(log, self.batches, batch_id)
             return
         first = days_in_batch[0]
-        load, merged = self._day_snapshots()
+        load, merged = self.store.day_snapshots()
         earlier = [d for d in merged if d < first]
         if len(earlier) == len(merged):
             commit_days(self.store, batch_days, days_in_batch, self.conditions)

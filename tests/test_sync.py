@@ -33,4 +33,3 @@ def test_sync_new_days(spark, tiny):
     assert new
     want = snapshots_by_sql(tiny, new)[-1]
     assert rows_of(runs.sync_new_days(spark, tiny, at)) == want
-    assert rows_of(runs.sync_new_days_table(spark, tiny, at)) == want
