@@ -23,7 +23,7 @@ def test_a_partition_is_corrected_once(spark, which, request):
     day, location = "2022-09-22", "objstore://cdc-landing/cdc/2022-09-22/"
     for _ in range(2):
         found = declared.register_partition_location(spark, tables, day, location, root)
-        assert_same_rows(found, tables, q.TEXT_PARTITIONS_HELD.format(day=day, location=location))
+        assert_same_rows(found, tables, q.TEXT_PARTITIONS_HELD.replace("{day}", day).replace("{location}", location))
     assert len(spark.read.parquet(f"{root}/events").collect()) == 1
     added = declared.register_partition_location(spark, tables, "2022-10-01", "objstore://cdc-landing/cdc/2022-09-2", root)
     rows = {r.partition_values: r.rows for r in added.collect()}
