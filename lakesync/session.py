@@ -6,6 +6,7 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,14 +77,33 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def remove_intermediates(spark: SparkSession) -> int:
-    """Delete every table that ``materialize`` wrote in this application; returns how many.
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], purpose: str, *done: DataFrame) -> DataFrame:
+    """``materialize(build(), purpose)``; then delete the tables that ``build`` wrote on the way, and ``done``.
 
-    Call it once the results that were built on them have been read or written.
-    """
-    paths = _written.pop(spark.sparkContext.applicationId, [])
+    For steps of several rounds whose own tables nothing else reads, so that disk use does not add up.
+    ``done`` are tables that ``materialize`` returned and that only ``build`` still needed."""
+    written = _written.setdefault(spark.sparkContext.applicationId, [])
+    before = set(written)
+    result = materialize(build(), purpose)
+    # Each folder's name is unique, however its address is written.
+    names = {f.rsplit("/", 2)[1] for df in done for f in df.inputFiles()}
+    _delete(spark, [p for p in written[:-1] if p not in before or p.rsplit("/", 1)[1] in names])
+    return result
+
+
+def _delete(spark: SparkSession, paths: list[str]) -> None:
     jvm = spark.sparkContext._jvm
     for path in paths:
         target = jvm.org.apache.hadoop.fs.Path(path)
         target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+        _written[spark.sparkContext.applicationId].remove(path)
+
+
+def remove_intermediates(spark: SparkSession) -> int:
+    """Delete every table that ``materialize`` wrote in this application; returns how many.
+
+    Call it once the results that were built on them have been read or written.
+    """
+    paths = list(_written.get(spark.sparkContext.applicationId, []))
+    _delete(spark, paths)
     return len(paths)
