@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesync.session import materialize
+from lakesync.session import materialize, materialize_alone
 
 
 def _state(edges: DataFrame) -> tuple:
@@ -98,26 +98,30 @@ def link_buckets(
     leave the bucket.  A large group of copies is one component after the first step, so
     nothing of it is left to compare.  ``confirm`` keeps the pairs ``(a, b)`` that are links.
     """
+    spark = buckets.sparkSession
     crowded = buckets.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
     left = materialize(buckets.join(crowded, "bucket").select("bucket", "id", "pivot"), "buckets")
     shared = left.where("id <> pivot").groupBy("id", "pivot").agg(F.count("*").alias("n"))
     nearest = shared.groupBy("id").agg(F.max(F.struct("n", (-F.col("pivot")).alias("p"))).alias("best"))
-    links = materialize(confirm(nearest.select(F.col("id").alias("a"), (-F.col("best.p")).alias("b"))), "links")
-    left, found, pivots = left.select("bucket", "id"), components(links), 1
+    links = materialize_alone(spark, lambda: confirm(nearest.select(F.col("id").alias("a"), (-F.col("best.p")).alias("b"))), "links")
+    found = materialize_alone(spark, lambda: components(links), "components")
+    done, left, pivots = [left], left.select("bucket", "id"), 1
     while True:
         labelled = left.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed = labelled.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-        labelled = materialize(labelled.join(mixed.where("lo < hi").select("bucket"), "bucket"), "mixed-buckets")
+        mixed = labelled.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+        labelled = materialize_alone(spark, lambda: labelled.join(mixed.select("bucket"), "bucket"), "mixed-buckets", *done)
         if labelled.isEmpty():
             return found
-        slot = F.pmod(F.xxhash64("id", F.lit(pivots)), F.lit(pivots))
+        # A component's ids share a slot: a link to any of them joins the two.
+        slot = F.pmod(F.xxhash64("component", F.lit(pivots)), F.lit(pivots))
         chosen = labelled.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("component", "id")).alias("p"))
         chosen = materialize(chosen.select("bucket", F.col("p.id").alias("b"), F.col("p.component").alias("c")), "pivots")
         pairs = labelled.join(chosen, "bucket").where("component <> c")
         pairs = pairs.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
-        new = materialize(confirm(pairs), "links")
+        new = materialize_alone(spark, lambda: confirm(pairs), "links")
         left = labelled.join(chosen.withColumnRenamed("b", "id"), ["bucket", "id"], "left_anti").select("bucket", "id")
-        pivots *= 2
+        done, pivots = [labelled, chosen], 2 * pivots
         if not new.isEmpty():
             links = links.union(new)
-            found = materialize(components(links), "components")
+            done.append(found)
+            found = materialize_alone(spark, lambda: components(links), "components")

@@ -15,14 +15,14 @@ from lakesync.llm.text import mix, word_shingles
 from lakesync.session import materialize, table_path
 
 MINIMA = 128
-ROWS_PER_BAND = 4
-#: Of 128 minima, pairs at similarity 0.8 agree on 102 with a deviation of 4.5: seven of them below.
-SIGNATURE_SLACK = 7
+ROWS_PER_BAND = 5
+#: Of 128 minima, pairs at similarity 0.8 agree on 102 with a deviation of 4.5: as many of these below.
+SIGNATURE_SLACK = 4.5
 _STEP = 1 << 15
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """The lowest 16 of 32 bits of 128 universal hash minima, four minima to a 64-bit band."""
+    """The lowest 16 of 32 bits of 128 universal hash minima, four side by side in 64 bits."""
     seeds = mix(np.arange(1, 2 * MINIMA + 1, dtype=np.uint64))
     factor, shift = seeds[:MINIMA] | np.uint64(1), seeds[MINIMA:]
     lowest = np.full(MINIMA, np.uint64((1 << 64) - 1))
@@ -32,6 +32,23 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (lowest >> np.uint64(32)).astype(np.uint16).view(np.int64)
 
 
+def band_hashes(signed: np.ndarray) -> np.ndarray:
+    """One hash for every five minima of a signature, each with its band's number."""
+    minima = signed.view(np.uint16).astype(np.uint64)
+    bands = minima[: MINIMA // ROWS_PER_BAND * ROWS_PER_BAND].reshape(-1, ROWS_PER_BAND)
+    hashed = np.arange(1, len(bands) + 1, dtype=np.uint64)
+    for column in bands.T:
+        hashed = mix(hashed * np.uint64(0x9E3779B97F4A7C15) + column)
+    return hashed.view(np.int64)
+
+
+def _bucketed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, signature) to (id, one bucket per band)."""
+    for batch in batches:
+        buckets = [band_hashes(np.array(s, dtype=np.int64)) for s in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(buckets, pa.list_(pa.int64()))], ["id", "buckets"])
+
+
 def _signatures(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,9 +90,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     reached by links, and whether the document is that one.  Repeated doc_ids are rows of
     the same document; rows with a NULL doc_id stand alone and are kept.
 
-    Equal shingle sets are one class from the start.  Classes that agree on four of 128
-    minima in any of 32 bands are candidates (a pair at similarity 0.8 is missed once in
-    twenty million), then the whole signatures and last the full shingle sets decide.
+    Equal shingle sets are one class from the start.  Classes that agree on all five minima of any of
+    25 bands are candidates (a pair at similarity 0.8 is missed once in twenty thousand, a closer one
+    hardly ever), then the whole signatures and last the full shingle sets decide.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = materialize(
@@ -88,7 +105,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     shingled = signed.where("n_shingles > 0 and doc_id is not null")
     classes = shingled.groupBy(content).agg(F.min("doc_id").alias("id"), F.min("bands").alias("bands"))
     classes = materialize(classes, "shingle-classes")
-    buckets = classes.select("id", F.posexplode("bands")).select(F.xxhash64("pos", "col").alias("bucket"), "id")
+    buckets = map_batches(classes.select("id", "bands"), _bucketed, "id long, buckets array<long>")
+    buckets = buckets.select(F.explode("buckets").alias("bucket"), "id")
 
     minima = MINIMA * percent / 100
     least = int(minima - SIGNATURE_SLACK * (minima * (1 - percent / 100)) ** 0.5)
