@@ -16,6 +16,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -166,6 +167,12 @@ class _Aligner:
             yield len(a[k]), len(b[k]), text[:-1], links[cuts[k] : cuts[k + 1]]
 
 
+@lru_cache(maxsize=1)
+def load_aligner(byte_model: str, piece_model: bytes) -> _Aligner:
+    """The one aligner of a worker, which keeps what it has met from task to task."""
+    return _Aligner(byte_model, piece_model)
+
+
 _ALIGNED = "n_a long, n_b long, groups string, links array<long>"
 
 
@@ -178,18 +185,16 @@ def align_tokens(docs: DataFrame, byte_model: str, piece_model: bytes) -> DataFr
     both tokenizers (the piece model reads U+2581 as a space) has no tokens: zeros, an empty string, no
     links.  Every row gives one row, also where a doc_id repeats or is NULL.
     """
-    aligners: list[_Aligner] = []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not aligners:
-            aligners.append(_Aligner(byte_model, piece_model))
+        aligner = load_aligner(byte_model, piece_model)
         for batch in batches:
             ends = np.cumsum(pa.compute.utf8_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False))
             cuts = [0, *np.flatnonzero(np.diff(ends // BLOCK_CHARS)) + 1, len(ends)]
             for begin, end in zip(cuts, cuts[1:]):
                 if begin == end:
                     continue
-                rows = aligners[0].align(batch.column(1)[begin:end].to_pylist())
+                rows = aligner.align(batch.column(1)[begin:end].to_pylist())
                 offsets = pa.array(np.cumsum([0, *(len(r[3]) for r in rows)]), pa.int32())
                 links = np.concatenate([np.asarray(r[3], dtype=np.int64) for r in rows])
                 yield pa.RecordBatch.from_arrays(
