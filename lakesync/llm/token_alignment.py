@@ -35,7 +35,7 @@ STRETCH = 1024
 #: Texts are tokenized in blocks of about this many characters.
 BLOCK_CHARS = 1 << 18
 #: Stretches of text whose ids a worker keeps.  A full table is put aside, and what is met again is taken from it.
-KEPT_STRETCHES = 50_000
+KEPT_STRETCHES = 80_000
 _AT_ONCE = 2_000
 TEXTS_PER_BATCH = 500
 
@@ -123,9 +123,12 @@ def common_ends(a_ends: np.ndarray, b_ends: np.ndarray, text_ends: np.ndarray) -
         links.append(state[:2, a == b])
         state[0] += a <= b
         state[1] += b <= a
-    found = np.concatenate(links, axis=1) if links else np.zeros((2, 0), dtype=np.int64)
-    found = found[:, np.argsort(found[0])]
-    return found[0], found[1]
+    # Links never cross, so either side's positions in order are the pairs in order.
+    linked = [np.zeros(len(ends), dtype=bool) for ends in (a_ends, b_ends)]
+    for step in links:
+        for side, at in zip(linked, step):
+            side[at] = True
+    return np.flatnonzero(linked[0]), np.flatnonzero(linked[1])
 
 
 class _Aligner:
@@ -152,8 +155,7 @@ class _Aligner:
         a_ends, b_ends = np.cumsum(self.a_bytes[a_ids]), np.cumsum(self.b_bytes[b_ids])
         a_cut, b_cut = common_ends(a_ends, b_ends, a_ends[a_from[1:] - 1])
         # A group's tokens of the first side are written before those of the second.
-        a_group = np.searchsorted(a_cut, np.arange(len(a_ids)))
-        b_group = np.searchsorted(b_cut, np.arange(len(b_ids)))
+        a_group, b_group = (np.repeat(np.arange(len(cut)), np.diff(cut, prepend=-1)) for cut in (a_cut, b_cut))
         size = len(self.written) // 3
         written = np.empty(len(a_ids) + len(b_ids), dtype=np.int64)
         a_mark, b_mark = np.zeros(len(a_ids), dtype=np.int64), np.zeros(len(b_ids), dtype=np.int64)
