@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesync.llm.batches import map_batches
@@ -40,34 +40,49 @@ def fingerprint(shingles: np.ndarray) -> bytes:
     return bytes_.tobytes()
 
 
-def add_fingerprints(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Append a fingerprint, as hexadecimal text, for each text column named in ``columns``.
+def likeness(a: Sequence[str], b: Sequence[str]) -> np.ndarray:
+    """Estimated Jaccard similarity, 0 to 1, of the texts behind two lists of fingerprints.
 
-    ``columns`` maps a text column to the new column's name, which replaces one of that name.
-    Texts count as their distinct shingles of five lower-cased words, a shorter text as one
-    shingle.  NULL, empty and blank texts have the empty fingerprint.
+    Bytes of different minima agree once in 256, which the estimate takes off.  Two empty
+    fingerprints are alike, an empty one and another are not.
     """
-    df = df.drop(*columns.values())
-    places = [df.columns.index(c) for c in columns]
+    known = [i for i, (x, y) in enumerate(zip(a, b, strict=True)) if x and y]
+    found = np.array([float(x == y) for x, y in zip(a, b, strict=True)])
+    one, other = (np.frombuffer(bytes.fromhex("".join(c[i] for i in known)), np.uint8).reshape(-1, BINS) for c in (a, b))
+    chance = 1 / 256
+    found[known] = np.maximum(((one == other).mean(axis=1) - chance) / (1 - chance), 0.0)
+    return found
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [
-                pa.array([fingerprint(s).hex() for s in word_shingles(batch.column(at).to_pylist(), SHINGLE_WORDS)], pa.string())
-                for at in places
-            ]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *found], [*batch.schema.names, *columns.values()])
 
-    return map_batches(df, run, df.select("*", *(F.lit("").alias(c) for c in columns.values())).schema)
+def add_likeness(df: DataFrame, pairs: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Append the ``likeness`` of two fingerprint columns for each new column named in ``pairs``."""
+    return add_fingerprints(df, {}, pairs)
 
 
-def likeness(a: str, b: str) -> Column:
-    """Estimated Jaccard similarity of the texts behind two fingerprint columns, 0 to 1.
+def add_fingerprints(df: DataFrame, columns: Mapping[str, str], pairs: Mapping[str, tuple[str, str]] | None = None) -> DataFrame:
+    """Append a fingerprint, as hexadecimal text, for each text column named in ``columns``.
 
-    Bytes of different minima agree once in 256, which the estimate takes off.  Two empty
-    fingerprints are alike, an empty one and another are not.
+    ``columns`` maps a text column to the new column's name, which replaces one of that name.
+    Texts count as their distinct shingles of five lower-cased words, a shorter text as one
+    shingle.  NULL, empty and blank texts have the empty fingerprint.  ``pairs`` maps further new
+    columns to the two fingerprint columns whose ``likeness`` they hold; NULL ones count as empty.
     """
-    equal = F.expr(f"aggregate(sequence(1, {2 * BINS}, 2), 0, (n, i) -> n + int(substring({a}, i, 2) = substring({b}, i, 2)))")
-    chance = 1 / 256
-    estimate = F.greatest((equal / BINS - chance) / (1 - chance), F.lit(0.0))
-    return F.when(F.col(a) == F.col(b), 1.0).when((F.col(a) == "") | (F.col(b) == ""), 0.0).otherwise(estimate)
+    pairs = dict(pairs or {})
+    added = [*columns.values(), *pairs]
+    df = df.drop(*added)
+    names = df.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = {name: batch.column(names.index(name)).to_pylist() for name in columns}
+            # Texts that occur again in a batch, in whatever column, are read once.
+            distinct = list(dict.fromkeys(t for column in texts.values() for t in column))
+            known = dict(zip(distinct, (fingerprint(s).hex() for s in word_shingles(distinct, SHINGLE_WORDS)), strict=True))
+            found = {new: [known[t] for t in texts[name]] for name, new in columns.items()}
+            prints = lambda c: found[c] if c in found else [x or "" for x in batch.column(names.index(c)).to_pylist()]
+            alike = [pa.array(likeness(prints(a), prints(b)), pa.float64()) for a, b in pairs.values()]
+            arrays = [*batch.columns, *(pa.array(f, pa.string()) for f in found.values()), *alike]
+            yield pa.RecordBatch.from_arrays(arrays, [*names, *added])
+
+    new = [*(F.lit("").alias(c) for c in columns.values()), *(F.lit(0.0).alias(c) for c in pairs)]
+    return map_batches(df, run, df.select("*", *new).schema)

@@ -10,7 +10,7 @@ import re
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from lakesync.llm.fingerprints import add_fingerprints, likeness
+from lakesync.llm.fingerprints import add_fingerprints, add_likeness
 from lakesync.llm.language_model import learn_model, score_texts
 from lakesync.llm.license_notices import NOTICES, find_notices
 from lakesync.llm.piece_tokens import MODEL_FILE, decode_ids, encode_texts, read_model
@@ -138,7 +138,9 @@ def test_fingerprints_estimate_similarity(spark):
     half = " ".join(texts[1].split()[:600])
     rows = [(texts[1], texts[1].upper()), (texts[1], half), (texts[1], texts[0]), (None, ""), ("", texts[0]), ("one", "one")]
     table = spark.createDataFrame([(i, *r, "old") for i, r in enumerate(rows)], "i int, a string, b string, x string")
-    found = add_fingerprints(table, {"a": "x", "b": "y"}).select("i", likeness("x", "y").alias("s")).collect()
-    s = {r.i: r.s for r in found}
+    found = add_fingerprints(table, {"a": "x", "b": "y"}, {"s": ("x", "y")})
+    s = {r.i: r.s for r in found.collect()}
+    assert s == {r.i: r.s for r in add_likeness(found, {"s": ("x", "y")}).collect()}
+    assert add_fingerprints(table.limit(0), {"a": "x"}, {"s": ("x", "x")}).count() == 0
     assert (s[0], s[3], s[4], s[5]) == (1, 1, 0, 1)
     assert abs(s[1] - 596 / 896) < 0.15 and s[2] < 0.1
