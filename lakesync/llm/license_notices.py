@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesync.session import table_path
+from lakesync.session import materialize, table_path
 
 #: Opening words of widespread license notices; in brackets the words that tell a license from similar ones.
 NOTICES = {
@@ -47,15 +47,32 @@ def _words(text: Column) -> Column:
     return F.split(F.btrim(F.regexp_replace(F.lower(text), _NOT_WORDS, " ")), " ")
 
 
-def _windows(rows: DataFrame, size: int, step: int, *keep: str) -> DataFrame:
-    """``rows(..., words)`` as one row per window, with its number ``at`` and shingle hashes ``s0, s1, ...``.
+def _all_starts(step: int) -> Column:
+    """First words, counted from 0, of windows every ``step`` words."""
+    return F.sequence(F.lit(0), F.greatest(F.size("words") - 2, F.lit(0)), F.lit(step))
+
+
+def _starts_near(known: list[int]) -> Column:
+    """As ``_all_starts(STEP)``, but only of windows that hold one of the ``known`` shingles.
+
+    No other window can agree with a notice in any band, and most texts have none.
+    """
+    pair = lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1))
+    places = F.filter(_all_starts(1), lambda i: pair(i).isin(known))
+    # A shingle lies in the window that starts last before it, and mostly in the one before that.
+    last = lambda i: (F.floor(i / STEP) * STEP).cast("int")
+    before = F.transform(F.filter(places, lambda i: (i >= STEP) & (i % STEP < WINDOW_WORDS - STEP - 1)), lambda i: last(i) - STEP)
+    return F.array_distinct(F.concat(F.transform(places, last), before))
+
+
+def _windows(rows: DataFrame, size: int, starts: Column, *keep: str) -> DataFrame:
+    """``rows(..., words)`` as one row per window, with its first word ``at`` and shingle hashes ``s0, s1, ...``.
 
     A window at a text's end has fewer shingles; its last ones are NULL.
     """
-    last = F.greatest(F.size("words") - 2, F.lit(0))
-    starts = F.sequence(F.lit(0), last, F.lit(step))
-    windows = F.transform(starts, lambda i: F.slice("words", i + 1, size))
-    rows = rows.select(*keep, F.posexplode(windows).alias("at", "w"))
+    windows = F.transform(starts, lambda i: F.struct(i.alias("at"), F.slice("words", i + 1, size).alias("w")))
+    # An outer explode: for an inner one, Spark would compute the windows once more to find rows without any.
+    rows = rows.select(*keep, F.explode_outer(windows).alias("window")).where("window is not null").select(*keep, "window.*")
     word = [F.get("w", F.lit(i)) for i in range(size)]
     shingles = [F.when(word[i + 1].isNotNull(), F.xxhash64(word[i], word[i + 1])).alias(f"s{i}") for i in range(size - 1)]
     return rows.select(*keep, "at", *shingles)
@@ -90,37 +107,49 @@ def find_notices(docs: DataFrame, notices: Mapping[str, str], percent: int = 80)
     Returns ``doc_id, license, containment, first_word``: the share of the notice's distinct
     two-word shingles found close together, at least ``percent`` hundredths, and about where it
     begins.  Phrases that a notice has in [brackets] must be there whole.  Case, punctuation and
-    line ends do not matter.  Shingles count where at least half of those of five consecutive
-    words of the notice stand together.  Texts that are NULL or hold no two
-    words have no notices; rows that repeat a doc_id are one document, as are those without.
+    line ends do not matter.  A notice is looked for where at least half of the shingles of five
+    of its consecutive words stand together; its shingles are then counted in the text around.
+    Texts that are NULL or hold no two words have no notices; rows that repeat a doc_id are one
+    document, as are those without.
     """
     spark = docs.sparkSession
     given = spark.createDataFrame(list(notices.items()), "license string, text string")
     phrases = given.select("license", F.explode(F.expr(r"regexp_extract_all(text, '\\[([^\\]]+)\\]', 1)")).alias("text"))
-    phrases = _windows(phrases.select("license", _words(F.col("text")).alias("words")), 2, 1, "license")
-    telling = phrases.groupBy("license").agg(F.collect_set("s0").alias("telling"))
-    rows = given.select("license", _words(F.col("text")).alias("words")).join(telling, "license", "left")
+    phrases = _windows(phrases.select("license", _words(F.col("text")).alias("words")), 2, _all_starts(1), "license")
+    telling = phrases.select("license", "s0").distinct().withColumn("tells", F.lit(1))
+    rows = given.select("license", _words(F.col("text")).alias("words"))
     # A notice lies whole within two stretches of this many words, wherever it begins.
-    rows = rows.select("license", "words", F.coalesce("telling", F.array().cast("array<long>")).alias("telling"), (F.size("words") + WINDOW_WORDS).alias("stretch"))
+    rows = rows.select("license", "words", (F.size("words") + WINDOW_WORDS).alias("stretch"))
+    shingles = _windows(rows, 2, _all_starts(1), "license", "stretch").select("license", "stretch", "s0").distinct()
+    shingles = shingles.join(telling, ["license", "s0"], "left").fillna(0, "tells").withColumnRenamed("s0", "shingle")
+    # The notices came from the caller's memory, and so fit there.
+    held = shingles.collect()
+    shingles = spark.createDataFrame(held, shingles.schema)
+    sizes = shingles.groupBy("license").agg(F.count("*").alias("size"), F.sum("tells").alias("telling"))
     # Every run of five words of a notice is a piece; its bands retrieve the windows that may hold it.
-    pieces = _banded(_windows(rows, PIECE_WORDS, 1, "license", "telling", "stretch"), PIECE_WORDS)
-    pieces = pieces.select("band", "license", "telling", "stretch", F.array_distinct("shingles").alias("piece"))
+    pieces = _banded(_windows(rows, PIECE_WORDS, _all_starts(1), "license", "stretch"), PIECE_WORDS)
+    pieces = pieces.select("band", "license", "stretch", F.array_distinct("shingles").alias("piece"))
     if sum(map(len, notices.values())) <= MOST_SENT_WHOLE:
-        pieces = F.broadcast(pieces)
-    texts = docs.select("doc_id", _words(F.col("text")).alias("words")).where(F.size("words") > 1)
-    windows = _banded(_windows(texts, WINDOW_WORDS, STEP, "doc_id"), WINDOW_WORDS)
-    found = windows.join(pieces, "band").withColumn("shared", F.array_intersect("piece", "shingles"))
-    found = found.where(2 * F.size("shared") >= F.size("piece"))
-    found = found.select("doc_id", "license", "telling", "stretch", (F.col("at") * STEP).alias("word"), F.explode("shared").alias("shingle"))
-    stretch = F.floor(F.col("word") / F.col("stretch"))
-    tells = F.array_contains("telling", F.col("shingle")).cast("int").alias("tells")
-    found = found.select("doc_id", "license", "shingle", "word", tells, F.explode(F.array(stretch - 1, stretch)).alias("place"))
-    found = found.groupBy("doc_id", "license", "place", "shingle").agg(F.min("word").alias("word"), F.max("tells").alias("tells"))
-    found = found.groupBy("doc_id", "license", "place").agg(F.count("*").alias("n"), F.sum("tells").alias("tells"), F.min("word").alias("word"))
-    sizes = _windows(rows, 2, 1, "license", "telling").groupBy("license").agg(F.count_distinct("s0").alias("size"), F.max(F.size("telling")).alias("telling"))
-    found = found.join(sizes, "license").where((100 * F.col("n") >= percent * F.col("size")) & (F.col("tells") == F.col("telling")))
-    found = found.groupBy("doc_id", "license").agg(F.max(F.col("n") / F.col("size")).alias("containment"), F.min("word").cast("long").alias("first_word"))
-    return found.select("doc_id", "license", "containment", "first_word")
+        pieces, shingles = F.broadcast(pieces), F.broadcast(shingles)
+
+    texts = docs.select("doc_id", _words(F.col("text")).alias("words"))
+    near = _starts_near(sorted({r.shingle for r in held}))
+    windows = materialize(_windows(texts, WINDOW_WORDS, near, "doc_id"), "notice-windows")
+    stretch = F.floor(F.col("at") / F.col("stretch"))
+    places = F.explode(F.array(stretch - 1, stretch)).alias("place")
+    found = _banded(windows, WINDOW_WORDS).join(pieces, "band")
+    found = found.where(2 * F.size(F.array_intersect("piece", "shingles")) >= F.size("piece"))
+    found = found.select("doc_id", "license", places).distinct()
+
+    counted = windows.select("doc_id", "at", F.explode(F.array(*(f"s{i}" for i in range(WINDOW_WORDS - 1)))).alias("shingle"))
+    counted = counted.join(shingles, "shingle").select("doc_id", "license", "shingle", "at", "tells", places)
+    counted = counted.groupBy("doc_id", "license", "place", "shingle").agg(F.min("at").alias("at"), F.max("tells").alias("tells"))
+    counted = counted.groupBy("doc_id", "license", "place").agg(F.count("*").alias("n"), F.sum("tells").alias("tells"), F.min("at").alias("at"))
+    counted = counted.join(sizes, "license").where((100 * F.col("n") >= percent * F.col("size")) & (F.col("tells") == F.col("telling")))
+    same = [F.col(f"c.{k}").eqNullSafe(F.col(f"f.{k}")) for k in ("doc_id", "license", "place")]
+    counted = counted.alias("c").join(found.alias("f"), same, "left_semi")
+    counted = counted.groupBy("doc_id", "license").agg(F.max(F.col("n") / F.col("size")).alias("containment"), F.min("at").cast("long").alias("first_word"))
+    return counted.select("doc_id", "license", "containment", "first_word")
 
 
 def document_notices(spark: SparkSession, tables_dir: str) -> DataFrame:

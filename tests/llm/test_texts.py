@@ -144,3 +144,28 @@ def test_fingerprints_estimate_similarity(spark):
     assert add_fingerprints(table.limit(0), {"a": "x"}, {"s": ("x", "x")}).count() == 0
     assert (s[0], s[3], s[4], s[5]) == (1, 1, 0, 1)
     assert abs(s[1] - 596 / 896) < 0.15 and s[2] < 0.1
+
+
+def test_containment_agrees_with_brute_force(spark):
+    # Made-up notices hidden in made-up texts, some words of them changed.
+    rng = random.Random(12)
+    notices = {f"n{i}": " ".join(f"{w}{i}" if k % 3 else w for k, w in enumerate(rng.choices(WORDS, k=4 + 5 * i))) for i in range(6)}
+    docs = []
+    for i in range(120):
+        words = notices[f"n{i % 6}"].split()
+        for _ in range(rng.randint(0, len(words) // 6)):
+            words[rng.randrange(len(words))] = "changed"
+        before, after = made_up_texts(2, 100 + i)
+        docs.append((i, f"{before}, {' '.join(words).title()}.\n{after}"))
+    docs.append((500, "amber " * 30_000 + notices["n5"]))
+    pairs = lambda text: {p for w in [re.findall(r"\w+", text.lower())] for p in zip(w, w[1:])}
+    want = {}
+    for i, text in docs:
+        for name, notice in notices.items():
+            share = len(pairs(text) & pairs(notice)) / len(pairs(notice))
+            if share >= 0.8:
+                want[i, name] = pytest.approx(share)
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    assert {(r.doc_id, r.license): r.containment for r in find_notices(table, notices).collect()} == want
+    assert len(want) > 60
+    assert find_notices(table.limit(0), notices).count() == 0
