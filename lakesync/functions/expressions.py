@@ -18,6 +18,9 @@ ISO8601_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d
 # A date and time written with 'T' or a space, optional fraction, no offset.
 CHANGE_TIME_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
 
+# A date and time written with 'T' or a space, optional fraction and offset.
+WALL_CLOCK_TEXT = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(\.\d+)?)(Z|[+-]\d{2}:\d{2})?\z"
+
 # Text that reads as a decimal or scientific number once surrounding space is removed.
 NUMBER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
@@ -94,6 +97,18 @@ def change_time(text) -> Column:
     return F.when(t.rlike(CHANGE_TIME_TEXT), F.regexp_replace(t, "T", " ").try_cast("timestamp_ntz"))
 
 
+def wall_clock(text) -> Column:
+    """The wall-clock part of a time written as text ('T' or space, optional fraction and offset);
+    NULL if it does not read as a real date and time."""
+    t = _col(text)
+    return F.when(t.rlike(WALL_CLOCK_TEXT), F.regexp_replace(t, WALL_CLOCK_TEXT, "$1 $2").try_cast("timestamp_ntz"))
+
+
+def tidy_name(text) -> Column:
+    """A name in lower case without white space, Unicode's too, at its ends; NULL if nothing is left."""
+    return F.nullif(F.lower(F.regexp_replace(_col(text), r"(?U)^\s+|\s+\z", "")), F.lit(""))
+
+
 def epoch_millis(ts) -> Column:
     """Milliseconds since 1970-01-01 00:00:00 of a wall-clock timestamp, floored."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")

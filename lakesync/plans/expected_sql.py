@@ -600,3 +600,40 @@ UNION ALL
 SELECT 'envelope_feed', partition_values, count(landed.place), count(DISTINCT id)
 FROM places LEFT JOIN landed USING (place) WHERE table_name = 'ticket_changes' GROUP BY partition_values
 """
+
+# Events by their newest version up to {instant}.
+SOURCE_STATE = """
+WITH versions AS (
+    SELECT *, 0 AS changed FROM event_dump UNION ALL SELECT * EXCLUDE (year, month, day), 1 FROM op_changes),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY cdc_timestamp DESC NULLS LAST, changed DESC, op DESC NULLS LAST,
+        sport_type_name DESC NULLS LAST, home_team_id DESC NULLS LAST, away_team_id DESC NULLS LAST, location_id DESC NULLS LAST,
+        start_date_time DESC NULLS LAST, start_date DESC NULLS LAST, sold_out DESC NULLS LAST) AS place
+    FROM versions WHERE id IS NOT NULL AND (cdc_timestamp IS NULL OR cdc_timestamp <= TIMESTAMP '{instant}'))
+SELECT id, sport_type_name, home_team_id, away_team_id, location_id, start_date_time, start_date, sold_out
+FROM ranked WHERE place = 1 AND (changed = 0 OR op IS DISTINCT FROM 'D')
+"""
+
+# All feeds' changes in one log; times of the envelope feed lose their offset before they are read.
+UNIFIED_CHANGES = f"""
+WITH parsed AS ({PARSED_LINES}),
+envelope AS (
+    SELECT * REPLACE (
+        CASE WHEN regexp_full_match(cdc_timestamp, '{{time}}') THEN TRY_CAST(replace(cdc_timestamp[:19], 'T', ' ') || regexp_extract(cdc_timestamp, '[.][0-9]+') AS TIMESTAMP) END AS cdc_timestamp,
+        CASE WHEN regexp_full_match(start_date_time, '{{time}}') THEN TRY_CAST(replace(start_date_time[:19], 'T', ' ') || regexp_extract(start_date_time, '[.][0-9]+') AS TIMESTAMP) END AS start_date_time)
+    FROM envelope_changes),
+changes AS (
+    SELECT 'text' AS feed, partition_date AS day_key, CASE WHEN op = 'D' THEN 'delete' ELSE 'upsert' END AS action, cdc_timestamp,
+        NULL::BIGINT AS source_ts_ms, id, sport_type_name, home_team_id, away_team_id, location_id, start_date_time, start_date, sold_out
+    FROM parsed
+    UNION ALL
+    SELECT 'op', concat_ws('-', year, lpad(month, 2, '0'), lpad(day, 2, '0')), CASE WHEN op = 'D' THEN 'delete' ELSE 'upsert' END, cdc_timestamp,
+        NULL, id, sport_type_name, home_team_id, away_team_id, location_id, start_date_time, start_date, sold_out
+    FROM op_changes
+    UNION ALL
+    SELECT 'envelope', concat_ws('-', year, lpad(month, 2, '0'), lpad(day, 2, '0')),
+        CASE WHEN __op = 'd' THEN 'delete' WHEN __op = 'c' THEN 'upsert' ELSE 'update' END, cdc_timestamp,
+        __source_ts_ms, id, sport_type_name, home_team_id, away_team_id, location_id, start_date_time, start_date_time::DATE, sold_out
+    FROM envelope)
+SELECT *, count(*) AS deliveries FROM changes GROUP BY ALL
+""".replace("{time}", "[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?")
