@@ -29,8 +29,8 @@ EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pond scum", "sore loser b
 STEM_LETTERS = range(4, 9)
 #: Nats by which a stem's share of toxic documents must exceed chance.
 EVIDENCE = 12.0
-#: Labelled documents used for learning, and stems kept; more add nothing to a lexicon.
-MOST_DOCUMENTS, MOST_STEMS = 20_000, 2_000
+#: Labelled documents used for learning; more add nothing to a lexicon.
+MOST_DOCUMENTS = 20_000
 
 
 class _Folding(dict):
@@ -81,15 +81,15 @@ def text_weight(text: str | None, lexicon: Lexicon) -> float:
     """
     folded = fold(text)
     words: dict[int, float] = {}
-    spared: list[tuple[int, int]] = []
+    spared: set[int] = set()
     if lexicon.stems:
         for end, (length, weight) in _automaton(lexicon).iter(folded):
             start = end + 1 - length
             if weight is None:
-                spared.append((start, end))
+                spared.update(range(start, end + 1))
             elif weight:
                 words[start] = max(weight, words.get(start, 0.0))
-    total = sum(w for at, w in words.items() if not any(a <= at <= b for a, b in spared))
+    total = sum(w for at, w in words.items() if at not in spared)
     return float(np.log1p(1000 * total / (folded.count(" ") + 100))) if total else 0.0
 
 
@@ -121,15 +121,17 @@ def _stem_counts(docs: DataFrame) -> DataFrame:
     return found.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: Sequence[str] = EXCEPTIONS) -> Lexicon:
+def learn_lexicon(
+    docs: DataFrame, labels: DataFrame, exceptions: Sequence[str] = EXCEPTIONS, most_documents: int = MOST_DOCUMENTS
+) -> Lexicon:
     """Learn stems and their weights from ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``.
 
-    Equal texts count once.  Three quarters of at most ``MOST_DOCUMENTS`` labelled documents, picked by
+    Equal texts count once.  Three quarters of at most ``most_documents`` labelled documents, picked by
     a hash, give the stems; the last quarter fits the score, so that a stem which is toxic by
     chance gains no trust.  Rows with a NULL label or doc_id are left out.  Without toxic
     examples the lexicon is empty and every score practically 0.
     """
-    picked = labelled_texts(docs, labels, "toxic", MOST_DOCUMENTS)
+    picked = labelled_texts(docs, labels, "toxic", most_documents)
     picked = picked.select("text", "toxic", (F.pmod(F.xxhash64("text"), F.lit(4)) == 0).alias("fits"))
     picked = picked.persist()
     known = {r.toxic: r.n for r in picked.where("not fits").groupBy("toxic").agg(F.count("*").alias("n")).collect()}
@@ -143,7 +145,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: Sequence[str]
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     stems = _stem_counts(picked.where("not fits")).where("toxic > 0").withColumn("evidence", n * (share * F.log(share / chance) + other))
     stems = stems.where((share > chance) & (F.col("evidence") > EVIDENCE)).select("stem", odds.alias("weight"), "evidence")
-    stems = stems.orderBy(F.desc("evidence"), F.desc(F.length("stem")), "stem").limit(MOST_STEMS).collect()
+    stems = stems.orderBy(F.desc("evidence"), F.desc(F.length("stem")), "stem").collect()
     lexicon = Lexicon(tuple((r.stem, r.weight) for r in stems), exceptions=tuple(exceptions))
     fitted = _weights(picked.where("fits"), lexicon).collect()
     picked.unpersist()

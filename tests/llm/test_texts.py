@@ -15,7 +15,7 @@ from lakesync.llm.language_model import learn_model, score_texts
 from lakesync.llm.license_notices import NOTICES, find_notices
 from lakesync.llm.piece_tokens import MODEL_FILE, decode_ids, encode_texts, read_model
 from lakesync.llm.quality import learn_quality, score_quality
-from lakesync.llm.toxicity import learn_lexicon, with_toxicity
+from lakesync.llm.toxicity import Lexicon, learn_lexicon, text_weight, with_toxicity
 
 WORDS = "amber birch cedar delta ember fjord grove haven islet jetty knoll larch mesa north ocean plain quarry ridge".split()
 
@@ -169,3 +169,10 @@ def test_containment_agrees_with_brute_force(spark):
     assert {(r.doc_id, r.license): r.containment for r in find_notices(table, notices).collect()} == want
     assert len(want) > 60
     assert find_notices(table.limit(0), notices).count() == 0
+
+
+def test_exception_phrases_spare_only_their_words():
+    lexicon = Lexicon((("trash", 2.0),))
+    assert text_weight("the trash can", lexicon) == 0 < text_weight("the trash can is trash", lexicon)
+    # A very long text with as many insults as exceptions.
+    assert text_weight("trash can trash " * 200_000, lexicon) == pytest.approx(math.log1p(1000 * 2 * 200_000 / 600_100), rel=1e-3)
