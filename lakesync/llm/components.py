@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from lakesync.session import materialize, materialize_alone
 
+#: Ids up to which a bucket's ids are all compared in one round, each with fewer than this many others.
+SMALL_BUCKET = 16
+
 
 def _state(edges: DataFrame) -> tuple:
     """Size and content sum of an edge table; equal for equal tables."""
@@ -84,6 +87,18 @@ def union_find(links: DataFrame) -> DataFrame:
     return found.union(found.select("component", "component").distinct())
 
 
+def _joined(found: DataFrame, links: DataFrame, components: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``found(id, component)`` after ``links(a, b)`` joined some of its components.
+
+    Only the components that the links touch are searched, each as one id.
+    """
+    for end in ("a", "b"):
+        links = links.join(found.toDF(end, "component"), end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    roots = components(links)
+    moved = found.join(roots.toDF("component", "root"), "component", "left").select("id", F.coalesce("root", "component").alias("component"))
+    return moved.union(roots.join(found, "id", "left_anti").select("id", "component"))
+
+
 def link_buckets(
     buckets: DataFrame,
     confirm: Callable[[DataFrame], DataFrame],
@@ -94,9 +109,10 @@ def link_buckets(
     Finds the components that comparing every pair inside every bucket would give, without
     emitting those pairs.  First each id is compared with the smallest id it shares the most
     buckets with.  Then, as long as a bucket holds ids of different components, some of its
-    ids (twice as many in each round) are compared with all its ids of other components and
-    leave the bucket.  A large group of copies is one component after the first step, so
-    nothing of it is left to compare.  ``confirm`` keeps the pairs ``(a, b)`` that are links.
+    ids (four times as many in each round) are compared with all its ids of other components
+    and leave the bucket; all ids do at once in a bucket of at most ``SMALL_BUCKET``.  A large
+    group of copies is one component after the first steps, so nothing of it is left to
+    compare.  ``confirm`` keeps the pairs ``(a, b)`` that are links.
     """
     spark = buckets.sparkSession
     crowded = buckets.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
@@ -104,24 +120,24 @@ def link_buckets(
     shared = left.where("id <> pivot").groupBy("id", "pivot").agg(F.count("*").alias("n"))
     nearest = shared.groupBy("id").agg(F.max(F.struct("n", (-F.col("pivot")).alias("p"))).alias("best"))
     links = materialize_alone(spark, lambda: confirm(nearest.select(F.col("id").alias("a"), (-F.col("best.p")).alias("b"))), "links")
-    found = materialize_alone(spark, lambda: components(links), "components")
+    found = materialize_alone(spark, lambda: components(links), "components", links)
     done, left, pivots = [left], left.select("bucket", "id"), 1
     while True:
         labelled = left.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed = labelled.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-        labelled = materialize_alone(spark, lambda: labelled.join(mixed.select("bucket"), "bucket"), "mixed-buckets", *done)
+        mixed = labelled.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("n"))
+        mixed = mixed.where("lo < hi").select("bucket", "n")
+        labelled = materialize_alone(spark, lambda: labelled.join(mixed, "bucket"), "mixed-buckets", *done)
         if labelled.isEmpty():
             return found
         # A component's ids share a slot: a link to any of them joins the two.
-        slot = F.pmod(F.xxhash64("component", F.lit(pivots)), F.lit(pivots))
+        slot = F.when(F.col("n") <= max(SMALL_BUCKET, pivots), F.col("id")).otherwise(F.pmod(F.xxhash64("component"), F.lit(pivots)))
         chosen = labelled.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("component", "id")).alias("p"))
         chosen = materialize(chosen.select("bucket", F.col("p.id").alias("b"), F.col("p.component").alias("c")), "pivots")
         pairs = labelled.join(chosen, "bucket").where("component <> c")
         pairs = pairs.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
-        new = materialize_alone(spark, lambda: confirm(pairs), "links")
+        links = materialize_alone(spark, lambda: confirm(pairs), "links")
         left = labelled.join(chosen.withColumnRenamed("b", "id"), ["bucket", "id"], "left_anti").select("bucket", "id")
-        done, pivots = [labelled, chosen], 2 * pivots
-        if not new.isEmpty():
-            links = links.union(new)
+        done, pivots = [labelled, chosen, links], 4 * pivots
+        if not links.isEmpty():
             done.append(found)
-            found = materialize_alone(spark, lambda: components(links), "components")
+            found = materialize_alone(spark, lambda: _joined(found, links, components), "components")
