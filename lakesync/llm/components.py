@@ -18,9 +18,11 @@ from lakesync.session import materialize, materialize_alone
 SMALL_BUCKET = 16
 
 
-def _state(edges: DataFrame) -> tuple:
-    """Size and content sum of an edge table; equal for equal tables."""
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every ``u`` of ``edges(u, v)`` has one ``v``, which is no ``u`` itself."""
+    ends = edges.select("u", F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("v", F.lit(0), F.lit(1)))
+    ends = ends.groupBy("u").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return ends.where("up > 1 or (up = 1 and down = 1)").isEmpty()
 
 
 def star_components(links: DataFrame) -> DataFrame:
@@ -34,8 +36,7 @@ def star_components(links: DataFrame) -> DataFrame:
     edges = materialize(
         links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links"
     )
-    before = _state(edges)
-    while before[0]:
+    while not _are_stars(edges):
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
         large = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
@@ -43,11 +44,7 @@ def star_components(links: DataFrame) -> DataFrame:
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v")
         edges = materialize(small.union(lowest.select("u", F.col("m").alias("v"))).distinct(), "small-star")
-        after = _state(edges)
-        if after == before:
-            break
-        before = after
-    stars = edges.groupBy("u").agg(F.min("v").alias("component")).withColumnRenamed("u", "id")
+    stars = edges.toDF("id", "component")
     return stars.union(stars.select("component", "component").distinct())
 
 

@@ -70,9 +70,12 @@ def _signatures(shingle_words: int):
 def _confirmed(shingle_words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(*(word_shingles(batch.column(c).to_pylist(), shingle_words) for c in (2, 3)), strict=True)
+            # Pairs of a group repeat its texts: each is cut into shingles once a batch.
+            a, b = (batch.column(c).to_pylist() for c in (0, 1))
+            texts = dict(zip(a, batch.column(2).to_pylist())) | dict(zip(b, batch.column(3).to_pylist()))
+            sets = dict(zip(texts, word_shingles(list(texts.values()), shingle_words), strict=True))
             keep = []
-            for x, y in pairs:
+            for x, y in zip(map(sets.get, a), map(sets.get, b)):
                 both = np.intersect1d(x, y, assume_unique=True).size
                 keep.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
@@ -116,8 +119,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        bands = classes.select("id", "bands")
-        close = pairs.join(bands.toDF("a", "x"), "a").join(bands.toDF("b", "y"), "b").where(agreeing >= least)
+        bands = classes.select("id", "bands", "n_shingles")
+        close = pairs.join(bands.toDF("a", "x", "n"), "a").join(bands.toDF("b", "y", "m"), "b")
+        # Sets of too different sizes can't be similar, whatever they share.
+        close = close.where(f"100 * least(n, m) >= {percent} * greatest(n, m)").where(agreeing >= least)
         close = materialize(close.select("a", "b"), "candidates")
         texts = docs.where("doc_id is not null").join(
             close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi"
