@@ -5,8 +5,11 @@ from collections import Counter, defaultdict
 import pytest
 
 from conftest import _norm, assert_same_rows, duck, rows_of, snapshots_by_sql
+from pyspark.sql import functions as F
 from lakesync.plans import curated
 from lakesync.plans import expected_sql as q
+from lakesync.schemas import OP_FEED
+from lakesync.session import new_work_dir
 
 
 def op_days(tables: str) -> list[str]:
@@ -97,3 +100,18 @@ def test_double_apply_differences(spark, which, request):
     once, twice = snapshots_by_sql(tables, ["2022-09-01", "2022-09-01"])[1:]
     assert rows_of(curated.double_apply_differences(spark, tables, "2022-09-01")) == multiset_diff(
         once, twice, "only_once", "only_twice")
+
+
+def test_kept_ops_come_in_parts_that_do_not_grow(spark, monkeypatch):
+    tables = new_work_dir(spark, "kept-ops")
+    rows = spark.range(4000).selectExpr("if(id % 5 = 0, 7, id) AS id", "if(id % 3 = 0, 'D', 'U') AS op", "'2022' AS year", "'9' AS month",
+                                        "CAST(1 + id % 4 AS string) AS day", "TIMESTAMP_NTZ'2022-09-05 00:00:00' AS cdc_timestamp")
+    for field in OP_FEED:
+        if field.name not in rows.columns:
+            rows = rows.withColumn(field.name, F.lit(None).cast(field.dataType))
+    rows.write.parquet(f"{tables}/op_changes.parquet")
+    monkeypatch.setattr(curated, "ROWS_PER_PART", 100)
+    kept = curated._kept_ops(spark, tables)
+    assert sorted(kept.columns) == ["cdc_timestamp", "day_key", "id", "op"]
+    parts = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(parts) == 3204 and max(parts) < 300
