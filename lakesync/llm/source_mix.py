@@ -51,14 +51,16 @@ def mix_sources(
     but none takes more than ``most_copies`` times its own size.  A source is read in a fixed
     random order, over and over until its target is met.  Its weight changes linearly over
     the run, by the factor ``1 - drift`` at the start to ``1 + drift`` at the end; integrated,
-    that gives the words demanded by any moment, and inverted, the moment of every word.
+    that gives the words demanded by any moment, and inverted, the moment of every word.  A
+    document is drawn each time that this demand reaches its middle word before the run ends.
 
-    Appends ``size, source_size, target, copies, taken, first_position``; columns of these
-    names are replaced.  ``first_position`` (0 to 1) is NULL for documents never taken.  A NULL text has size 0 and
+    Appends ``size, source_size, target, positions, copies, taken, first_position``; columns of these
+    names are replaced.  ``positions`` holds the moment (0 to 1) of every draw, and ``copies`` and ``taken``
+    count them; ``first_position`` is NULL for documents never taken.  A NULL text has size 0 and
     is taken as often as its neighbours; a NULL source is a source of its own; repeated rows
     are rows like others.
     """
-    added = ["size", "source_size", "target", "copies", "taken", "first_position", "drift", "part", "turn", "offset", "start"]
+    added = ["size", "source_size", "target", "positions", "copies", "taken", "first_position", "drift", "part", "turn", "offset", "start"]
     docs = docs.drop(*added).withColumn("size", F.coalesce(F.regexp_count("text", F.lit(_WORDS)), F.lit(0)).cast("long"))
     docs = docs.withColumn("turn", F.xxhash64("doc_id")).withColumn("part", F.pmod("turn", F.lit(_PARTS)))
     parts = docs.groupBy("source", "part").agg(F.sum("size").alias("words"))
@@ -71,14 +73,14 @@ def mix_sources(
     docs = docs.withColumn("start", F.sum("size").over(inside) - F.col("size"))
     offsets = offsets.withColumnsRenamed({"source": "s", "part": "p"})
     docs = docs.join(offsets, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p"))).drop("s", "p")
-    middle = F.col("offset") + F.col("start") + F.col("size") / 2
-    full = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(1))
-    again = (middle < F.col("target") - full * F.col("source_size")).cast("long")
-    docs = docs.withColumn("copies", F.least(full + again, F.lit(most_copies)).cast("long"))
-    docs = docs.withColumn("taken", F.col("copies") * F.col("size"))
     docs = docs.withColumn("start", F.col("offset") + F.col("start"))
-    first = F.when(F.col("copies") > 0, _moment(F.lit(0)))
-    return docs.withColumn("first_position", first).drop("turn", "part", "offset")
+    middle = F.least(F.col("start") + F.col("size") / 2, F.greatest(F.col("source_size") - 0.5, F.lit(0.0)))
+    # A source without words asks for none; its documents are read once.
+    asked = lambda copy: (copy * F.col("source_size") + middle < F.col("target")) | ((F.col("source_size") == 0) & F.lit(copy == 0))
+    draws = [F.when(asked(copy), _moment(F.lit(copy))) for copy in range(most_copies)]
+    docs = docs.withColumn("positions", F.array_compact(F.array(*draws)))
+    docs = docs.withColumn("copies", F.size("positions").cast("long")).withColumn("taken", F.col("copies") * F.col("size"))
+    return docs.withColumn("first_position", F.get("positions", F.lit(0))).drop("turn", "part", "offset")
 
 
 def _moment(copy):
@@ -90,14 +92,14 @@ def _moment(copy):
 
 def in_training_order(mixed: DataFrame) -> DataFrame:
     """The documents as the run reads them: each as often as it is taken, sorted by position."""
-    copies = mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    placed = copies.withColumn("position", _moment(F.col("copy")))
+    placed = mixed.withColumn("position", F.explode("positions"))
     placed = placed.repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id")
-    return placed.drop("copy", "copies", "size", "source_size", "target", "taken", "first_position", "drift", "start", "position")
+    return placed.drop("positions", "copies", "size", "source_size", "target", "taken", "first_position", "drift", "start", "position")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sizes, targets and words taken of all documents."""
+    """Sizes, targets and words taken of all documents, in the order in which the run first reads them."""
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text", "source")
-    mixed = mix_sources(docs)
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "first_position")
+    mixed = mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken", "first_position", "positions")
+    order = [F.col("first_position").asc_nulls_last(), F.col("doc_id")]
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order)

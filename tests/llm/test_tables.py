@@ -47,6 +47,17 @@ def test_sources_meet_their_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_sources_are_drawn_as_their_weights_drift(spark):
+    docs = spark.range(900).selectExpr("id AS doc_id", "repeat('w ', 1 + id % 9) AS text", "substr('aabbbc', 1 + id % 6, 1) AS source")
+    mixed = mix_sources(docs).collect()
+    for source, drift in zip("abc", (-0.5, 0.0, 0.5)):
+        rows = [r for r in mixed if r.source == source]
+        for moment in (0.25, 0.5, 0.75, 1.0):
+            drawn = sum(r.size for r in rows for p in r.positions if p < moment)
+            assert abs(drawn - rows[0].target * (drift * moment**2 + (1 - drift) * moment)) <= 9
+        assert all(r.taken == len(r.positions) * r.size for r in rows)
+
+
 def test_near_dedup_keeps_different_texts_of_one_doc_id(spark):
     one, two = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
     docs = [(7, one), (7, two), (7, two), (3, one), (5, ""), (5, ""), (6, ""), (None, one)]
