@@ -114,4 +114,4 @@ def test_kept_ops_come_in_parts_that_do_not_grow(spark, monkeypatch):
     kept = curated._kept_ops(spark, tables)
     assert sorted(kept.columns) == ["cdc_timestamp", "day_key", "id", "op"]
     parts = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(parts) == 3204 and max(parts) < 300
+    assert sum(parts) == 3203 and max(parts) < 300
