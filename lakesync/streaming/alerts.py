@@ -11,33 +11,44 @@ from lakesync.session import apply_job_settings, new_work_dir
 from lakesync.sources.tables import read_table
 from lakesync.streaming.jobs import DEFAULT_FILES_PER_BATCH, _source, file_stream, read_batches, run_to_end, write_batch
 
+#: Changes that one task compares, about.
+ROWS_PER_PART = 250_000
 ALERTS = "id long, alerted_at timestamp_ntz, alert string, start_date_time timestamp_ntz"
 
 
-def find_alerts(listed: DataFrame, changes: DataFrame) -> DataFrame:
-    """What ``changes`` mean to buyers of the events in ``listed``, which has one row per event.
+def find_alerts(listed: DataFrame, changes: DataFrame, changed: DataFrame) -> DataFrame:
+    """What ``changes`` mean to buyers of the events in ``changed(id)``; ``listed`` has one row per event.
 
     Changes apply in the order of their cdc_timestamp, then of their columns; those before the event
     was listed, without an id or without a time are left out, and equal ones count once.  Each change
     is compared with the one before it.  That is looked up within a day, and for a day's first change
-    among the last ones of the event's days, so that no task holds all changes of a busy event."""
+    among the last ones of the event's days.  Changes are only ever brought together by event and day,
+    so that no task holds all changes of a busy event."""
+    rest = [c for c in FULL_LOAD_COLUMNS if c not in ("cdc_timestamp", "id")]
     types = {f.name: f.dataType for f in OP_FEED}
-    changes = changes.where("id is not null and cdc_timestamp is not null").select(*FULL_LOAD_COLUMNS).distinct()
-    since = listed.select("id", F.col("cdc_timestamp").alias("listed_at"))
-    changes = changes.join(since, "id", "left").where("listed_at is null or cdc_timestamp >= listed_at").drop("listed_at")
-    first = listed.select(*(F.col(c).cast(types[c]).alias(c) for c in FULL_LOAD_COLUMNS), F.lit(0).alias("changed"))
-    rows = first.unionByName(changes.withColumn("changed", F.lit(1)))
-    there = ((F.col("changed") == 0) | ~F.col("op").eqNullSafe("D")).alias("there")
-    order = F.struct("cdc_timestamp", "changed", *(c for c in FULL_LOAD_COLUMNS if c not in ("cdc_timestamp", "id")))
-    rows = rows.select("id", F.to_date("cdc_timestamp").alias("date"), order.alias("now"), there)
-    state = F.struct("there", "now.sold_out", "now.start_date_time")
-    lasts = rows.groupBy("id", "date").agg(F.max_by(state, "now").alias("last"))
-    lasts = lasts.select("id", "date", F.lag("last").over(Window.partitionBy("id").orderBy("date")).alias("earlier"))
-    # A listing without a time is older than every change, and its date NULL.
-    lasts = lasts.withColumnsRenamed({"id": "of", "date": "on"})
-    rows = rows.withColumn("previous", F.lag(state).over(Window.partitionBy("id", "date").orderBy("now")))
-    rows = rows.where("now.changed = 1").join(lasts, (F.col("id") == F.col("of")) & (F.col("date") == F.col("on")), "left")
-    rows = rows.withColumn("before", F.coalesce("previous", "earlier"))
+    there = lambda now: ~now["op"].eqNullSafe("D")
+    state = lambda now, there: F.struct(there.alias("there"), now["sold_out"].alias("sold_out"), now["start_date_time"].alias("start_date_time"))
+    rows = changes.where("id is not null and cdc_timestamp is not null")
+    # The parts grow in number with the changes, not in size.
+    parts = max(changes.count() // ROWS_PER_PART + 1, changes.sparkSession.sparkContext.defaultParallelism)
+    rows = rows.select("id", F.to_date("cdc_timestamp").alias("date"), F.struct("cdc_timestamp", *rest).alias("now"))
+    rows = rows.repartition(parts, "id", "date")
+    values = F.struct(*(F.col(c).cast(types[c]).alias(c) for c in ("sold_out", "start_date_time")))
+    first = listed.select("id", F.col("cdc_timestamp").alias("listed_at"), state(values, F.lit(True)).alias("first"))
+
+    # An event's days: a day whose last change came before the listing has no change that counts.
+    last = F.max("now")
+    days = rows.groupBy("id", "date").agg(state(last, there(last)).alias("last"), F.max("now.cdc_timestamp").alias("last_at"))
+    days = days.repartition(parts, "id").join(changed, "id", "left_semi").join(first, "id", "left")
+    days = days.where("listed_at is null or last_at >= listed_at")
+    earlier = F.lag("last").over(Window.partitionBy("id").orderBy("date"))
+    days = days.select("id", "date", "listed_at", F.coalesce(earlier, "first").alias("earlier"))
+
+    rows = rows.join(days, ["id", "date"]).where("listed_at is null or now.cdc_timestamp >= listed_at")
+    rows = rows.withColumn("previous", F.lag("now").over(Window.partitionBy("id", "date").orderBy("now")))
+    rows = rows.where("previous is null or previous != now").withColumn("there", there(F.col("now")))
+    before = F.when(F.col("previous").isNull(), F.col("earlier")).otherwise(state(F.col("previous"), there(F.col("previous"))))
+    rows = rows.withColumn("before", before)
     was = F.coalesce("before.there", F.lit(False))
     was_sold = was & F.col("before.sold_out").eqNullSafe(1)
     alerts = F.array_compact(F.array(
@@ -62,12 +73,13 @@ def stream_ticket_alerts(spark: SparkSession, tables_dir: str, source: str | Non
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in OP_FEED if f.name in FULL_LOAD_COLUMNS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*FULL_LOAD_COLUMNS).where("id is not null").distinct(), f"{root}/changes", batch_id)
+        write_batch(batch.select(*FULL_LOAD_COLUMNS).where("id is not null"), f"{root}/changes", batch_id)
         changed = spark.read.schema(schema).parquet(f"{root}/changes/batch={batch_id:012d}").select("id").distinct()
         landed = read_batches(spark, f"{root}/changes", schema)
-        alerts = find_alerts(listed.join(changed, "id", "left_semi"), landed.join(changed, "id", "left_semi"))
-        # An event without alerts keeps a row, which takes back those it had.
-        write_batch(changed.join(alerts, "id", "left").withColumn("batch_id", F.lit(batch_id).cast("long")), f"{root}/alerts", batch_id)
+        alerts = find_alerts(listed, landed, changed)
+        # Every changed event has a row without an alert, which takes back the alerts it had.
+        rows = alerts.unionByName(changed, allowMissingColumns=True)
+        write_batch(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{root}/alerts", batch_id)
 
     folder, glob = _source(spark, tables_dir, source, pattern, "op_changes")
     stream = file_stream(spark, folder, OP_FEED, files_per_batch, glob)

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, rows_of, snapshots_by_sql, sql_rows
 from lakesync.plans import events
 from lakesync.plans import expected_sql as q
 from lakesync.schemas import OP_FEED
-from lakesync.session import new_work_dir
+from lakesync.session import materialize, new_work_dir
 from lakesync.sources.tables import read_table
+from lakesync.streaming import alerts
 from lakesync.streaming.alerts import stream_ticket_alerts
 from test_replay_reports import op_days
 
@@ -90,3 +92,17 @@ def test_alerts_hold_whatever_order_changes_arrive_in(spark, tables):
     stream_ticket_alerts(spark, tables, landing, "*.parquet", state, files_per_batch=1)
     late.coalesce(1).write.mode("append").parquet(landing)
     assert rows_of(stream_ticket_alerts(spark, tables, landing, "*.parquet", state, files_per_batch=1)) == want
+
+
+def test_no_task_holds_all_changes_of_a_busy_event(spark, monkeypatch):
+    monkeypatch.setattr(alerts, "ROWS_PER_PART", 50)
+    rows = spark.range(400).selectExpr("7L AS id", "if(id % 2 = 0, 'U', 'D') AS op",
+                                       "CAST(TIMESTAMP'2022-09-01 00:00:00' + make_interval(0, 0, 0, 0, CAST(id * 2 AS int)) AS timestamp_ntz) AS cdc_timestamp")
+    for field in OP_FEED:
+        if field.name not in rows.columns:
+            rows = rows.withColumn(field.name, F.lit(None).cast(field.dataType))
+    rows = materialize(rows, "busy-event")
+    found = alerts.find_alerts(rows.limit(0), rows, rows.select("id").distinct())
+    parts = found.groupBy("alert", F.spark_partition_id().alias("part")).count().collect()
+    assert sum(r["count"] for r in parts if r.alert == "New Ticket Listed") == 200 == sum(r["count"] for r in parts if r.alert == "Ticket Cancelled")
+    assert max(r["count"] for r in parts) < 120
