@@ -5,10 +5,14 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck, rows_of
+from lakesync.functions.expressions import day_key_from_parts
+from lakesync.operators.replay import op_feed_conditions
 from lakesync.plans import curated
 from lakesync.plans import expected_sql as q
+from lakesync.schemas import OP_FEED
 from lakesync.streaming import jobs
 
 FIRST_WAVE_LAST_DAY = "2022-09-10"
@@ -56,6 +60,21 @@ def test_stream_apply_op_changes_equals_replay(spark, which, request):
     assert rows_of(got) == rows_of(curated.final_curated(spark, tables))
 
 
+def test_a_batch_picks_the_newest_changes_once(spark, tiny):
+    picked = spark.sparkContext.accumulator(0)
+
+    def count(_):
+        picked.add(1)
+        return True
+
+    counted = F.udf(count, "boolean").asNondeterministic()
+    root = tempfile.mkdtemp(prefix="stream-state-")
+    job = jobs.StreamingMerge(spark, tiny, root, lambda feed: curated.op_changes_by_day(feed).where(counted("id")),
+                              day_key_from_parts("year", "month", "day"), op_feed_conditions(), OP_FEED)
+    job.run(tiny, "op_changes.parquet", 10).count()
+    assert picked.value == curated.op_changes_by_day(spark.read.parquet(f"{tiny}/op_changes.parquet")).count()
+
+
 def test_stream_apply_envelope_changes_equals_replay(spark, tiny):
     day = "CASE WHEN regexp_matches(month, '^\\d{2}$') AND regexp_matches(day, '^\\d{2}$') " \
           "THEN year || '-' || month || '-' || day ELSE '9999-99-99' END"
