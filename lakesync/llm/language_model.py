@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakesync.llm.batches import map_batches
 from lakesync.llm.labelled import held_out
 from lakesync.llm.text import Block, blocks, mix, span_hashes, words
-from lakesync.session import materialize, table_path
+from lakesync.session import materialize, materialize_alone, table_path
 
 #: Counts up to here are discounted by Good-Turing estimates; higher ones are taken as they are.
 DISCOUNTED = 5
@@ -132,7 +132,9 @@ def learn_model(docs: DataFrame) -> KatzModel:
     histories = histories.select("h", size.alias("size"), F.log10((1 - F.col("mass") / size) / rest).alias("backoff"))
     histories = materialize(histories, "histories")
     logp = F.log10(mass) - F.log10("size")
+    # Written before any text is scored, so that the shuffles of both never share the disk.
     model = known.join(histories.select("h", "size"), "h").select("h", "w", logp.alias("logp"), "c")
+    model = materialize_alone(docs.sparkSession, lambda: model, "pair-probabilities", pairs)
     return KatzModel(model, histories.select("h", "backoff"), words, unknown, tokens, total.v)
 
 
