@@ -8,6 +8,8 @@ import re
 from lakesync.llm.components import star_components, union_find
 from lakesync.llm.line_duplicates import remove_repeated_lines
 from lakesync.llm.near_duplicates import near_duplicates
+from lakesync.llm.text import char_shingles
+from lakesync.session import remove_intermediates
 
 
 def components(ids, linked):
@@ -89,6 +91,25 @@ def test_line_groups_keep_their_first_line(spark):
     assert remove_repeated_lines(table.limit(0)).count() == 0
 
 
+def test_line_tables_are_deleted_once_repeats_are_known(spark):
+    remove_intermediates(spark)
+    docs = spark.createDataFrame([(i, f"the same line of text\nand number {i}") for i in range(40)], "doc_id long, text string")
+    found = remove_repeated_lines(docs)
+    # What is left: the documents with their keys, and the numbers of the lines to remove.
+    assert remove_intermediates(spark) == 2
+    assert found.columns == ["doc_id", "text", "n_lines", "n_removed"]
+
+
+def test_character_shingles_are_told_apart():
+    rng = random.Random(8)
+    lines = ["".join(rng.choices("abc", k=rng.choice([1, 4, 5, 9, 10, 11, 40]))) for _ in range(500)]
+    want = [[x] if len(x) < 10 else [x[i : i + 5] for i in range(len(x) - 4)] for x in lines]
+    found = [h[i:j].tolist() for h, at in char_shingles(lines, 5, 10) for i, j in zip(at, at[1:])]
+    assert [len(x) for x in found] == [len(x) for x in want]
+    both = {(x, h) for xs, hs in zip(want, found) for x, h in zip(xs, hs)}
+    assert len(both) == len({x for x, _ in both}) == len({h for _, h in both})
+
+
 def test_one_changed_character_links_short_lines(spark):
     rng = random.Random(4)
     lines = [made_up_text(rng, 30)[:n].replace(" ", "_") for n in range(50, 91) for _ in range(5)]
