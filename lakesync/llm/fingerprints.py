@@ -9,12 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesync.llm.batches import map_batches
+from lakesync.llm.batches import map_batches, slices
 from lakesync.llm.text import mix, word_shingles
 
 SHINGLE_WORDS = 5
 #: One bin for each value of a hash's top byte; one byte is kept of each bin's minimum.
 BINS = 256
+#: Rows whose texts are read at a time.
+ROWS = 256
 
 
 def fingerprint(shingles: np.ndarray) -> bytes:
@@ -73,9 +75,9 @@ def add_fingerprints(df: DataFrame, columns: Mapping[str, str], pairs: Mapping[s
     names = df.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, ROWS):
             texts = {name: batch.column(names.index(name)).to_pylist() for name in columns}
-            # Texts that occur again in a batch, in whatever column, are read once.
+            # Texts that occur again among these rows, in whatever column, are read once.
             distinct = list(dict.fromkeys(t for column in texts.values() for t in column))
             known = dict(zip(distinct, (fingerprint(s).hex() for s in word_shingles(distinct, SHINGLE_WORDS)), strict=True))
             found = {new: [known[t] for t in texts[name]] for name, new in columns.items()}

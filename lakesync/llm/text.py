@@ -145,7 +145,7 @@ def char_shingles(lines: Sequence[str], size: int, least: int) -> Iterator[tuple
 
 def word_shingles(texts: Sequence[str | None], size: int) -> Iterator[np.ndarray]:
     """Each text's distinct word shingles as sorted hashes."""
-    for block in blocks(texts):
+    for block in blocks(texts, chars=SMALL_BLOCK_CHARS):
         begins, ends, offsets = words(block)
         hashes, runs = run_hashes(span_hashes(block.codes, begins, ends), offsets, size)
         for i in range(len(block)):

@@ -7,9 +7,11 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from lakesync.llm.batches import slices
 from lakesync.llm.fingerprints import add_fingerprints, add_likeness
 from lakesync.llm.language_model import learn_model, score_texts
 from lakesync.llm.license_notices import NOTICES, find_notices
@@ -146,6 +148,13 @@ def test_fingerprints_estimate_similarity(spark):
     assert abs(s[1] - 596 / 896) < 0.15 and s[2] < 0.1
 
 
+def test_large_batches_are_read_in_pieces():
+    batches = [pa.RecordBatch.from_pydict({"i": list(range(n))}) for n in (0, 5, 700)]
+    found = list(slices(iter(batches), 256))
+    assert [b.num_rows for b in found] == [5, 256, 256, 188]
+    assert [i for b in found for i in b["i"].to_pylist()] == [*range(5), *range(700)]
+
+
 def test_containment_agrees_with_brute_force(spark):
     # Made-up notices hidden in made-up texts, some words of them changed.
     rng = random.Random(12)
