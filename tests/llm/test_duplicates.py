@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
+
+from lakesync.llm import line_duplicates
 from lakesync.llm.components import star_components, union_find
 from lakesync.llm.line_duplicates import remove_repeated_lines
 from lakesync.llm.near_duplicates import near_duplicates
@@ -153,3 +156,23 @@ def test_near_copies_agree_with_brute_force(spark):
     odd = near_duplicates(spark.createDataFrame([(None, "a b"), (None, "a b"), (1, "a b"), (1, "a b")], "doc_id long, text string"))
     assert sorted((r.doc_id or 0, r.kept) for r in odd.collect()) == [(0, True), (0, True), (1, True), (1, True)]
     assert near_duplicates(table.limit(0)).count() == 0
+
+
+def test_lines_of_a_full_bucket_are_compared_across_places(spark, monkeypatch):
+    monkeypatch.setattr(line_duplicates, "PLACE_LINES", 3)
+    test_line_groups_keep_their_first_line(spark)
+
+
+def test_copies_in_a_bucket_give_as_many_links_as_lines():
+    rng = random.Random(6)
+    base = made_up_text(rng, 60)
+    lines = [f"{base} {made_up_text(rng, 1)}" for _ in range(300)]
+    minima = next(line_duplicates._minima(iter([pa.RecordBatch.from_arrays([pa.array(lines)], ["line"])])))
+    bands = list(map(list, zip(*(c.to_pylist() for c in minima.columns))))
+    numbers = [0] * len(lines)
+    columns = [pa.array(c, pa.int64()) for c in (numbers, numbers, range(len(lines)), numbers)]
+    batch = pa.RecordBatch.from_arrays([*columns, pa.array(bands, pa.list_(pa.int64())), pa.array(lines)], ["bucket", "part", "id", "number", "bands", "line"])
+    cut = [batch.slice(at, 70) for at in range(0, len(lines), 70)]
+    links = [pair for found in line_duplicates._linked_in_buckets(0, 80)(iter(cut)) for pair in zip(*(c.to_pylist() for c in found.columns))]
+    linked = {i for pair in links for i in pair}
+    assert len(links) < len(lines) and len(linked) > 280
