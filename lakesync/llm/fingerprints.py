@@ -9,14 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesync.llm.batches import map_batches, slices
+from lakesync.llm.batches import ROWS, map_batches, slices
 from lakesync.llm.text import mix, word_shingles
 
 SHINGLE_WORDS = 5
 #: One bin for each value of a hash's top byte; one byte is kept of each bin's minimum.
 BINS = 256
-#: Rows whose texts are read at a time.
-ROWS = 256
 
 
 def fingerprint(shingles: np.ndarray) -> bytes:

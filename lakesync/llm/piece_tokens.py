@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from lakesync.llm.batches import map_batches
+from lakesync.llm.batches import ROWS, map_batches, slices
 from lakesync.session import table_path
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -157,7 +157,7 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_model(model)
-        for batch in batches:
+        for batch in slices(batches, ROWS):
             packed = [encoder.encode(text.as_py()) for text in batch.column(at)]
             offsets = np.concatenate(([0], np.cumsum([len(p) // 4 for p in packed]))).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
@@ -173,7 +173,7 @@ def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = load_model(model)
-        for batch in batches:
+        for batch in slices(batches, ROWS):
             texts = pa.array([decoder.decode(ids.as_py() or []) for ids in batch.column(at)], pa.string())
             columns, names = list(batch.columns), list(batch.schema.names)
             del columns[at], names[at]

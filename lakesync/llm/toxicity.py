@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesync.llm.batches import map_batches
+from lakesync.llm.batches import ROWS, map_batches, slices
 from lakesync.llm.labelled import held_out, labelled_texts
 from lakesync.session import table_path
 
@@ -173,7 +173,7 @@ def with_toxicity(docs: DataFrame, lexicon: Lexicon, column: str = "score") -> D
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, ROWS):
             weights = np.array([text_weight(t.as_py(), lexicon) for t in batch.column(at)], dtype=float)
             scores = 1 / (1 + np.exp(-np.clip(lexicon.slope * weights + lexicon.intercept, -500, 500)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, column])

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from lakesync.llm import piece_tokens, toxicity
 from lakesync.llm.batches import slices
 from lakesync.llm.fingerprints import add_fingerprints, add_likeness
 from lakesync.llm.language_model import learn_model, score_texts
@@ -185,3 +186,18 @@ def test_exception_phrases_spare_only_their_words():
     assert text_weight("the trash can", lexicon) == 0 < text_weight("the trash can is trash", lexicon)
     # A very long text with as many insults as exceptions.
     assert text_weight("trash can trash " * 200_000, lexicon) == pytest.approx(math.log1p(1000 * 2 * 200_000 / 600_100), rel=1e-3)
+
+
+def test_large_batches_are_encoded_and_scored_in_pieces(spark, monkeypatch):
+    for module in (piece_tokens, toxicity):
+        monkeypatch.setattr(module, "map_batches", lambda df, function, schema: function)
+    docs = spark.createDataFrame([], "text string")
+    texts = pa.RecordBatch.from_pydict({"text": ["amber birch"] * 600})
+    ids = pa.RecordBatch.from_pydict({"ids": pa.array([[5, 6]] * 600, pa.list_(pa.int32()))})
+    model = read_model()
+    found = [
+        encode_texts(docs, model)(iter([texts])),
+        decode_ids(spark.createDataFrame([], "ids array<int>"), model)(iter([ids])),
+        with_toxicity(docs, Lexicon((("amber", 1.0),)))(iter([texts])),
+    ]
+    assert [[b.num_rows for b in batches] for batches in found] == [[256, 256, 88]] * 3
