merge_concurrent_days: merge all prepared days in one commit

Symptom: The table and the changes already merged were read again for every 16 days or so, so reads grew with days times table size.
Evidence: With 30 days and 2.84 million changes, three commits ran; each scanned the table twice and all changes committed before it, 48.6 million rows read in all.
Fix: The jobs still prepare their days side by side. The days then take effect in order in a single commit, still with one snapshot and log entry each; days before a failed one are merged, the failure is reported.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1902 -> 1492 s, shuffle 4.98 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 5.42 -> 3.37 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 856 -> 692 MB; at 6 GB of input CPU 7298 -> 4944 s, shuffle 33.62 -> 22.69 GB, spill 0.00 -> 0.00 GB, read 33.88 -> 19.76 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 1191 -> 872 MB; with hot keys, at 1 GB of input CPU 2054 -> 1292 s, shuffle 4.66 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 3.16 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 889 -> 738 MB.

@@ -15,7 +15,6 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import takewhile
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -262,30 +261,29 @@ def merge_concurrent_days(spark: SparkSession, tables_dir: str, store_root: str
     """Merge every op-feed day with a job of its own, all submitted at once.
 
     A job reads its day and keeps one change per id; that is most of the work and runs side by side.
-    Days take effect in order: the job that makes the next day ready commits it with all following
-    days that are ready by then, one snapshot and log entry each.  A failed job is reported, and no day after its own is merged."""
+    Then the days take effect in order, one snapshot and log entry each, in one commit: the table is
+    read once, however many days there are.  A failed job is reported, and no day after its own is merged."""
     store = open_store(spark, store_root)
     _ensure_loaded(spark, tables_dir, store)
     feed = with_day_key(read_table(spark, tables_dir, "op_changes")).where("day_key is not null")
     # Laid out by day once, so that a job reads the rows of its own day only.
     feed = materialize(feed, "feed-days", "day_key")
     days = _feed_days(feed)
-    ready: dict[str, DataFrame] = {}
-    turn = Lock()
 
-    def merge_day(day: str) -> None:
+    def kept_changes(day: str) -> DataFrame:
         rows = feed.where(F.col("day_key") == day).drop("day_key")
-        ready[day] = materialize(op_day_source(rows, day).withColumn("day_key", F.lit(day)), "kept-changes")
-        with turn:
-            while run := list(takewhile(ready.__contains__, sorted(set(days) - store.logged_days()))):
-                try:
-                    commit_days(store, reduce(DataFrame.unionByName, map(ready.get, run)), run, op_feed_conditions())
-                except CommitConflict:  # another process merged meanwhile
-                    store.refresh()
+        return materialize(op_day_source(rows, day).withColumn("day_key", F.lit(day)), "kept-changes")
 
     with ThreadPoolExecutor(at_once) as pool:
-        for job in [pool.submit(merge_day, day) for day in sorted(set(days) - store.logged_days())]:
-            job.result()
+        jobs = {day: pool.submit(kept_changes, day) for day in sorted(set(days) - store.logged_days())}
+    ready = {day: jobs[day].result() for day in takewhile(lambda day: jobs[day].exception() is None, jobs)}
+    while run := sorted(set(ready) - store.logged_days()):
+        try:
+            commit_days(store, reduce(DataFrame.unionByName, map(ready.get, run)), run, op_feed_conditions())
+        except CommitConflict:  # another process merged meanwhile
+            store.refresh()
+    for job in jobs.values():
+        job.result()
     return store.read()
 
 

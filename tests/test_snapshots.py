@@ -80,6 +80,14 @@ def test_concurrent_days_equal_the_replay(spark, which, request):
     assert days == sorted(days) and len(days) == len(set(days)) > 1
 
 
+def test_concurrent_days_are_laid_over_the_table_once(spark, tiny):
+    root = new_work_dir(spark, "concurrent")
+    curated.merge_concurrent_days(spark, tiny, root, at_once=2)
+    store = SnapshotStore(spark, root)
+    commits = store.commits()
+    assert len(commits) > 3 and len(store.folders_of(commits[-1].snapshot)[1]) == 2
+
+
 def test_a_failed_merge_is_reported(spark, tiny, monkeypatch):
     whole = curated.op_day_source
 
@@ -92,7 +100,7 @@ def test_a_failed_merge_is_reported(spark, tiny, monkeypatch):
     root = new_work_dir(spark, "failing")
     with pytest.raises(OSError, match="made-up"):
         curated.merge_concurrent_days(spark, tiny, root)
-    assert SnapshotStore(spark, root).logged_days() <= {DAYS[0]}
+    assert SnapshotStore(spark, root).logged_days() == {DAYS[0]}
     monkeypatch.undo()
     assert rows_of(curated.merge_concurrent_days(spark, tiny, root)) == rows_of(curated.final_curated(spark, tiny))
 
