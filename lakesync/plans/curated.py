build_curated_from_text: parse each line of the dump once

Symptom: Loading the text dump took most of the job's CPU, far more per line than reading the text changes.
Evidence: Two stages, setting lines aside and loading the rest, took 20 CPU seconds each for 303,000 lines. Their filter on the line's status was pushed below the parsing, where Spark splits and cleans the line anew for each of some hundred uses.
Fix: load_full_dump_csv writes the classified lines once, as is done for the text changes, and takes both the rejected lines and the table's rows from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1289 -> 605 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.58 GB, longest task 39 -> 14 s, peak JVM execution memory of a task 305 -> 305 MB; at 6 GB of input CPU 5919 -> 1901 s, shuffle 2.98 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 3.38 GB, longest task 143 -> 44 s, peak JVM execution memory of a task 721 -> 721 MB; with hot keys, at 1 GB of input CPU 1349 -> 614 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.58 GB, longest task 41 -> 14 s, peak JVM execution memory of a task 305 -> 305 MB.

@@ -108,7 +108,8 @@ def load_full_dump_csv(spark: SparkSession, tables_dir: str, store_root: str | N
     store = open_store(spark, store_root)
     if not store.commits(include_expired=True):
         lines = read_table(spark, tables_dir, "dump_lines").withColumn("partition_date", F.lit(None).cast("string"))
-        staged = classify_lines(lines, header=None)
+        # Written once: a filter on the status would parse every line again for each of its uses.
+        staged = materialize(classify_lines(lines, header=None), "dump-lines")
         rejected = staged.where(F.col("status") == "field_count").select("file_name", "line_no", "line")
         rejected.write.mode("append").parquet(f"{store.root}/rejected-lines")
         store.commit(curate(parsed_rows(staged)), "load")

@@ -171,3 +171,24 @@ def test_table_from_text_equals_merging_day_by_day(spark, tiny):
     expected = sorted(con.execute("SELECT * FROM cur").fetchall(), key=repr)
     con.close()
     assert rows_of(curated.build_curated_from_text(spark, tiny)) == expected
+
+
+def test_dump_lines_are_parsed_once(spark, monkeypatch):
+    # Made-up dump: an unreadable number, a repeated line, an empty id, and lines of too few and too many fields.
+    good = "I,2022-09-01 10:00:00,{},golf,3,4,5,2022-10-01 20:00:00,2022-10-01,0"
+    lines = [good.format(1), good.format("x"), good.format(2), good.format(2) + "\r", good.format(""), "", "I,7", good.format(3) + ",0"]
+    tables, root = new_work_dir(spark, "made-up"), new_work_dir(spark, "from-lines")
+    spark.createDataFrame([("a.csv", i, line) for i, line in enumerate(lines)], "file_name string, line_no long, line string").write.parquet(
+        f"{tables}/dump_lines.parquet")
+    plans, whole = [], SnapshotStore.commit
+
+    def noting(store, rows, *rest):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return whole(store, rows, *rest)
+
+    monkeypatch.setattr(SnapshotStore, "commit", noting)
+    found = curated.load_full_dump_csv(spark, tables, root)
+    assert sorted(r.id or 0 for r in found.collect()) == [0, 0, 1, 2, 2]
+    assert {r.sport_type_name for r in found.collect()} == {"golf"}
+    assert sorted(r.line_no for r in spark.read.parquet(f"{root}/rejected-lines").collect()) == [6, 7]
+    assert len(plans) == 1 and "regexp_replace" not in plans[0]
