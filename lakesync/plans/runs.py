@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakesync.functions.expressions import day_key_from_parts
-from lakesync.plans.curated import _ensure_loaded, merge_op_days, open_store, run_history
+from lakesync.plans.curated import _ensure_loaded, merge_op_days, op_changes_by_day, open_store, run_history
 from lakesync.plans.partitions import discover_feed_days
-from lakesync.session import apply_job_settings, new_work_dir
+from lakesync.session import apply_job_settings, materialize, new_work_dir
 from lakesync.sources.catalog import (
     ManifestStore,
     PartitionCatalog,
@@ -164,7 +164,11 @@ def sync_plan(spark: SparkSession, tables_dir: str, state_root: str | None = Non
     manifest.publish(feed)
     catalog.register_days([d for a, d in steps if a == "register"])
     catalog.unregister_days([d for a, d in steps if a == "unregister"])
+    kept = None
+    if not store.commits(include_expired=True):
+        # A first sync merges the days of the run history and the new ones: the feed is read once for both.
+        kept = materialize(op_changes_by_day(read_table(spark, tables_dir, "op_changes")), "kept-changes")
     # The table starts as the successful runs left it.
-    store = run_history(spark, tables_dir, store.root)
-    merge_op_days(spark, tables_dir, store, [d for a, d in steps if a == "merge"])
+    store = run_history(spark, tables_dir, store.root, kept=kept)
+    merge_op_days(spark, tables_dir, store, [d for a, d in steps if a == "merge"], kept)
     return fixed

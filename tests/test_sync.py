@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck, rows_of, snapshots_by_sql
 from lakesync.plans import expected_sql as q
-from lakesync.plans import runs
+from lakesync.plans import curated, runs
 from lakesync.session import new_work_dir
 from lakesync.sources.catalog import PartitionCatalog
 from lakesync.sources.snapshots import SnapshotStore
@@ -52,6 +52,23 @@ def test_sync_plan_leaves_every_feed_day_merged(spark, tiny):
     assert rows_of(store.read()) == snapshots_by_sql(tiny, order)[-1]
 
 
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_a_first_sync_works_out_the_kept_changes_once(spark, which, request, monkeypatch):
+    tables, reads, whole = request.getfixturevalue(which), [], curated.op_changes_by_day
+
+    def noting(feed):
+        reads.append(feed)
+        return whole(feed)
+
+    for module in (curated, runs):
+        monkeypatch.setattr(module, "op_changes_by_day", noting, raising=False)
+    root = new_work_dir(spark, "sync")
+    days = [r.day_key for r in runs.sync_plan(spark, tables, root).collect() if r.action == "merge"]
+    assert days and len(reads) == 1
+    apart = curated.run_history(spark, tables, new_work_dir(spark, "apart"))
+    assert rows_of(SnapshotStore(spark, f"{root}/curated").read()) == rows_of(curated.merge_op_days(spark, tables, apart, days))
+
+
 @pytest.mark.parametrize("stopped_at", [None, "register_days", "unregister_days", "merge"])
 def test_sync_stream_survives_a_stop_and_days_that_come_late(spark, tiny, monkeypatch, stopped_at):
     con = duck(tiny)
